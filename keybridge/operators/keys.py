@@ -31,7 +31,7 @@ def translate_keys(src: DataFrame, bridge: DataFrame, on: str, to: str) -> DataF
 
 def unmatched(src: DataFrame, bridge: DataFrame, on: str) -> DataFrame:
     """Rows of ``src`` whose key has no bridge entry (NOT EXISTS); repeats kept."""
-    return src.join(bridge.select(on), on, "left_anti")
+    return src.join(bridge.select(on), on, "left_anti").select(*src.columns)
 
 
 def unmatched_outer(src: DataFrame, bridge: DataFrame, on: str) -> DataFrame:

@@ -10,9 +10,11 @@ folder (``spark.checkpoint.dir``), in a new location per run.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from keybridge.plans import reports
-from keybridge.plans.food_specs import WAREHOUSE_TABLES
+from keybridge.operators import keys, profile
+from keybridge.plans import integrate, loads, quality, reports, staging
+from keybridge.plans.food_specs import LOAD_ORDER, UNMATCH_REASON, WAREHOUSE_TABLES
 from keybridge.plans.warehouse import Warehouse
 
 
@@ -76,3 +78,223 @@ def table_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Row count of each of the ten tables of the integrated warehouse."""
     w = Warehouse(spark, source_dir)
     return reports.row_counts({name: w.table(name) for name in WAREHOUSE_TABLES})
+
+
+# ------------------------------------------------------------------ profiles and audits
+
+def data_type_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Foods per data_type in the loaded food table, largest first."""
+    return quality.data_type_distribution(Warehouse(spark, source_dir).food)
+
+
+def data_type_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Foods per data_type with their percentage of all foods."""
+    return quality.data_type_share(Warehouse(spark, source_dir).food)
+
+
+def distinct_value_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Exact distinct counts of the key and class columns the checks rely on."""
+    w = Warehouse(spark, source_dir)
+    return quality.distinct_value_counts({
+        ("food", "data_type"): w.raw("food"),
+        ("food", "food_category_id"): w.raw("food"),
+        ("food_nutrient", "fdc_id"): w.raw("food_nutrient"),
+        ("food_nutrient", "nutrient_id"): w.raw("food_nutrient"),
+        ("survey_fndds_food", "food_code"): w.raw("survey_fndds_food"),
+        ("flavval", "food_code"): w.raw("flavval"),
+        ("branded_food", "brand_owner"): w.raw("branded_food"),
+        ("flavdesc", "flavonoid_class"): w.tmp_flavdesc,
+    })
+
+
+def amount_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows, NULL and zero amounts, extremes and mean of the loaded fact amount."""
+    return quality.amount_summary(Warehouse(spark, source_dir).fact)
+
+
+def fact_null_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """NULLs of the ten optional columns of the loaded fact, in one scan."""
+    return quality.fact_null_profile(Warehouse(spark, source_dir).fact)
+
+
+def duplicate_fact_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """(food, nutrient) pairs that occur under more than one fact id in the raw export."""
+    return quality.duplicate_fact_keys(Warehouse(spark, source_dir).raw("food_nutrient"))
+
+
+def repeated_fact_ids(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fact ids on more than one row of the raw export."""
+    return quality.repeated_fact_ids(Warehouse(spark, source_dir).raw("food_nutrient"))
+
+
+def duplicate_flavval_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Staged (food_code, compound) pairs on more than one row."""
+    w = Warehouse(spark, source_dir)
+    return quality.duplicate_flavval_pairs(staging.flavval_values(w.sheet("flavval")))
+
+
+def max_fact_id(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The highest fact id in use: the offset for new ids."""
+    return quality.max_fact_id(Warehouse(spark, source_dir).raw("food_nutrient"))
+
+
+def shared_food_codes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Workbook dictionary codes the bridge also knows."""
+    w = Warehouse(spark, source_dir)
+    return quality.shared_food_codes(w.raw("mainfooddesc"), w.raw("survey_fndds_food"))
+
+
+def retired_food_codes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Workbook dictionary codes missing from the bridge."""
+    w = Warehouse(spark, source_dir)
+    values = staging.flavval_values(w.sheet("flavval"))
+    return quality.retired_food_codes(w.tmp_mainfooddesc, values, w.raw("survey_fndds_food"))
+
+
+def new_bridge_codes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Bridge codes the workbook dictionary does not know."""
+    w = Warehouse(spark, source_dir)
+    return quality.new_bridge_codes(w.raw("survey_fndds_food"), w.raw("mainfooddesc"))
+
+
+def _raw_exports(w: Warehouse) -> dict[str, DataFrame]:
+    return {name: w.raw(name) for name in LOAD_ORDER}
+
+
+def _loaded_exports(w: Warehouse) -> dict[str, DataFrame]:
+    return {name: getattr(w, name if name != "food_nutrient" else "fact") for name in LOAD_ORDER}
+
+
+def reconcile_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Loaded rows per export against its source records."""
+    w = Warehouse(spark, source_dir)
+    return quality.reconcile_row_counts(_raw_exports(w), _loaded_exports(w))
+
+
+def fk_orphan_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orphan counts of the five foreign keys, in one row."""
+    return quality.fk_orphan_audit(_raw_exports(Warehouse(spark, source_dir)))
+
+
+def fk_orphan_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every orphan child row with the broken key."""
+    return quality.fk_orphan_rows(_raw_exports(Warehouse(spark, source_dir)))
+
+
+def subtype_consistency(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Foods of each subtype against the size of its subtype table."""
+    w = Warehouse(spark, source_dir)
+    food = loads.remove_junk(w.raw("food"))
+    return quality.subtype_consistency(
+        food, {n: w.raw(n) for n in ("survey_fndds_food", "sr_legacy_food", "branded_food")}
+    )
+
+
+def column_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per column of the raw branded export: blanks, longest text, numeric range, other text."""
+    return profile.column_profile(Warehouse(spark, source_dir).raw("branded_food"))
+
+
+def approx_column_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per column of the raw fact export: exact blanks and estimated distinct values."""
+    return profile.approx_column_profile(Warehouse(spark, source_dir).raw("food_nutrient"))
+
+
+def branded_date_parse_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per branded date column: blank, ISO, other accepted format and unparseable values."""
+    return quality.branded_date_parse_audit(Warehouse(spark, source_dir).raw("branded_food"))
+
+
+def conform_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Food and branded food rows that break their table spec, with every violated rule."""
+    w = Warehouse(spark, source_dir)
+    rejected = {
+        name: loads.conform_export(name, w.raw(name)).rejects for name in ("food", "branded_food")
+    }
+    return quality.conform_rejects(rejected)
+
+
+def core_load_verification(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Row counts, orphans, fact NULLs and the food type distribution of the six loads."""
+    w = Warehouse(spark, source_dir)
+    return quality.core_load_verification(_loaded_exports(w), _raw_exports(w))
+
+
+def description_collation_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Food descriptions equal ignoring case, accents and trailing spaces, spelled differently."""
+    return quality.description_collation_groups(Warehouse(spark, source_dir).food)
+
+
+# ------------------------------------------------------------------ integration checks
+
+def dimension_extension_checks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The nutrient dimension before and after adding the staged compounds."""
+    w = Warehouse(spark, source_dir)
+    after = integrate.extend_dimension(w.nutrient, w.tmp_flavdesc, check=False)
+    return quality.dimension_extension_checks(w.nutrient, w.tmp_flavdesc, after)
+
+
+def staging_cross_checks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The staged workbook against the dimension, the bridge and its dictionary."""
+    w = Warehouse(spark, source_dir)
+    values = staging.flavval_values(w.sheet("flavval"))
+    return quality.staging_cross_checks(values, w.tmp_flavdesc, w.tmp_mainfooddesc, w.raw("survey_fndds_food"), w.nutrient)
+
+
+def pre_insert_checks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Dry run of the flavonoid append."""
+    w = Warehouse(spark, source_dir)
+    return quality.pre_insert_checks(w.tmp_flavval, w.survey_fndds_food, w.fact, w.food, w.dimension)
+
+
+def post_insert_checks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Checks of the fact after the flavonoid append."""
+    w = Warehouse(spark, source_dir)
+    return quality.post_insert_checks(w.fact, w.fact_all, w.offset, w.food, w.dimension)
+
+
+def conservation_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """No workbook measurement lost or doubled by the integration."""
+    w = Warehouse(spark, source_dir)
+    return quality.conservation_check(w.tmp_flavval, w.survey_fndds_food, w.fact_all, w.dimension, w.unmatched_flavonoid)
+
+
+def total_equals_components(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per food: the stored flavonoid total against the exact sum of its components."""
+    w = Warehouse(spark, source_dir)
+    values = staging.flavval_values(w.sheet("flavval")).withColumn("id", F.lit(0).cast("bigint"))
+    return quality.total_equals_components(integrate.candidates(values, w.survey_fndds_food), w.tmp_flavdesc)
+
+
+def _audit_rows(w: Warehouse) -> DataFrame:
+    """Quarantined rows without their ids, for reports that only count them."""
+    values = staging.flavval_values(w.sheet("flavval"))
+    return keys.unmatched(values, w.survey_fndds_food, "food_code").withColumn("unmatch_reason", F.lit(UNMATCH_REASON))
+
+
+def unmatched_by_nutrient(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Quarantined workbook rows by reason and compound."""
+    return quality.unmatched_by_nutrient(_audit_rows(Warehouse(spark, source_dir)))
+
+
+def unmatched_code_prefixes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Quarantined rows by leading food-code digits, checked as full grids."""
+    return quality.unmatched_code_prefixes(_audit_rows(Warehouse(spark, source_dir)))
+
+
+def unmatched_top_food_codes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten food codes with the most quarantined rows."""
+    w = Warehouse(spark, source_dir)
+    return quality.unmatched_top_food_codes(_audit_rows(w), w.tmp_mainfooddesc)
+
+
+def recovery_analysis(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Unmatched codes each text strategy could recover; nothing is remapped."""
+    w = Warehouse(spark, source_dir)
+    return quality.recovery_analysis(_audit_rows(w), w.tmp_mainfooddesc, w.food)
+
+
+def recovery_candidates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Candidate (unmatched code, food) pairs whose descriptions match as text."""
+    w = Warehouse(spark, source_dir)
+    return quality.recovery_candidates(_audit_rows(w), w.tmp_mainfooddesc, w.food)
