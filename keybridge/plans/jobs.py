@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keybridge.operators import keys, profile
-from keybridge.plans import integrate, loads, quality, reports, staging
+from keybridge.plans import integrate, loads, quality, reports, runs, staging
 from keybridge.plans.food_specs import LOAD_ORDER, UNMATCH_REASON, WAREHOUSE_TABLES
 from keybridge.plans.warehouse import Warehouse
+from keybridge.session import new_run_dir
 
 
 # ------------------------------------------------------------------ reports
@@ -298,3 +299,82 @@ def recovery_candidates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Candidate (unmatched code, food) pairs whose descriptions match as text."""
     w = Warehouse(spark, source_dir)
     return quality.recovery_candidates(_audit_rows(w), w.tmp_mainfooddesc, w.food)
+
+
+# ------------------------------------------------------------------ jobs that write tables
+
+def extend_nutrient_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Add the staged compounds to the nutrient dimension; a key conflict fails the job."""
+    w = Warehouse(spark, source_dir)
+    return runs.extend_dimension_step(w.nutrient, w.tmp_flavdesc, new_run_dir(spark, "dimension")).rows
+
+
+def _fact_table(w: Warehouse, out_dir: str) -> str:
+    path = f"{out_dir}/food_nutrient"
+    w.fact.write.mode("overwrite").parquet(path)
+    return path
+
+
+def integrate_flavonoid_facts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Append translated workbook measurements to the fact table; return the appended rows."""
+    w = Warehouse(spark, source_dir)
+    out = new_run_dir(spark, "integrate")
+    dim = runs.extend_dimension_step(w.nutrient, w.tmp_flavdesc, out).rows
+    return runs.integrate_step(_fact_table(w, out), w.tmp_flavval, w.survey_fndds_food, w.food, dim).rows
+
+
+def quarantine_unmatched_flavonoids(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write staged measurements without a bridge entry to the audit table, with a reason."""
+    w = Warehouse(spark, source_dir)
+    return runs.quarantine_step(w.tmp_flavval, w.survey_fndds_food, new_run_dir(spark, "quarantine")).rows
+
+
+def rerun_flavonoid_integration(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Integrate twice; the second run replaces the first batch. Returns the compound fact rows."""
+    w = Warehouse(spark, source_dir)
+    out = new_run_dir(spark, "rerun")
+    dim = runs.extend_dimension_step(w.nutrient, w.tmp_flavdesc, out).rows
+    fact_path = _fact_table(w, out)
+    runs.integrate_step(fact_path, w.tmp_flavval, w.survey_fndds_food, w.food, dim)
+    runs.quarantine_step(w.tmp_flavval, w.survey_fndds_food, out)
+    step = runs.rerun_integration(fact_path, out, w.tmp_flavval, w.survey_fndds_food, w.food, dim, w.compound_codes)
+    fact = spark.read.parquet(step.path)
+    return fact.join(w.compound_codes.withColumnRenamed("nutrient_code", "nutrient_id"), "nutrient_id", "left_semi") \
+        .select(*fact.columns)
+
+
+def _loaded_tables(w: Warehouse) -> dict[str, DataFrame]:
+    return {
+        "food": w.food, "survey_fndds_food": w.survey_fndds_food, "sr_legacy_food": w.sr_legacy_food,
+        "branded_food": w.branded_food, "food_nutrient": w.fact,
+    }
+
+
+def cascade_delete_foods(spark: SparkSession, source_dir: str, data_type: str = "experimental_food") -> DataFrame:
+    """Delete the foods of one data_type and every subtype and fact row referring to them."""
+    w = Warehouse(spark, source_dir)
+    return runs.cascade_delete_step(_loaded_tables(w), F.col("data_type") == data_type, new_run_dir(spark, "delete"))
+
+
+def update_food_keys(spark: SparkSession, source_dir: str, key_map: DataFrame) -> DataFrame:
+    """Change food keys by ``key_map`` (old_key, new_key) and carry them into every child table."""
+    w = Warehouse(spark, source_dir)
+    return runs.cascade_update_step(_loaded_tables(w), key_map, new_run_dir(spark, "rekey"))
+
+
+def repair_food_load(spark: SparkSession, source_dir: str, partial_raw: DataFrame) -> DataFrame:
+    """Repair a partial food load from the source export; returns the repaired table."""
+    w = Warehouse(spark, source_dir)
+    return runs.repair_food_step(partial_raw, w.raw("food"), new_run_dir(spark, "repair")).rows
+
+
+def load_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows written, rows set aside and elapsed time of each load and staging job."""
+    metrics = runs.load_and_stage(spark, source_dir, new_run_dir(spark, "loads"))
+    rows = [(t, int(m["rows_loaded"]), int(m["warns"]), float(m["seconds"])) for t, m in metrics.items()]
+    return spark.createDataFrame(rows, "tbl string, rows_loaded bigint, warns bigint, seconds double")
+
+
+def run_full_integration(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The whole pipeline; returns the final row count of each of the ten tables."""
+    return runs.run_pipeline(spark, source_dir)
