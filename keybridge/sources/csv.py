@@ -100,7 +100,7 @@ def audit_csv(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFra
     line_stats = lines.agg(
         F.count(F.lit(1)).alias("physical_lines"),
         F.count_if(F.col("value").contains("\r")).alias("lines_with_cr"),
-        F.count_distinct(F.input_file_name()).alias("files"),
+        F.count_distinct(F.col("_metadata.file_path")).alias("files"),
     )
     recs = read_csv(spark, path, columns, multiline=True)
     text = [F.coalesce(F.col(c), F.lit("")) for c in columns]
