@@ -18,6 +18,7 @@ from keybridge.operators.profile import distribution, null_profile, summarize
 from keybridge.operators.topk import top_k
 from keybridge.plans.food_specs import BRANDED_DATE_FORMATS, JUNK_FOOD_KEY
 from keybridge.plans.integrate import candidates, key_conflicts
+from keybridge.plans.warehouse import WAREHOUSE_SQL, exact_mean_sql
 
 # ------------------------------------------------------------------ profiles
 
@@ -519,3 +520,145 @@ def core_load_verification(loaded: dict[str, DataFrame], raw: dict[str, DataFram
     )
     return head.unionByName(types)
 
+
+
+# ---------------------------------------------------------------- the same checks as DuckDB SQL
+# Reference SQL over the raw tables, used by the tests to check the jobs above.
+
+DATA_TYPE_DISTRIBUTION_SQL = WAREHOUSE_SQL + """
+SELECT data_type, CAST(count(*) AS BIGINT) AS cnt FROM food_l GROUP BY data_type
+"""
+
+DATA_TYPE_SHARE_SQL = WAREHOUSE_SQL + """
+SELECT data_type, CAST(count(*) AS BIGINT) AS cnt,
+       CAST(round(CAST(count(*) AS DECIMAL(20,0)) * 100 / (SELECT count(*) FROM food_l), 1) AS DECIMAL(5,1)) AS share_pct
+FROM food_l GROUP BY data_type
+"""
+
+MAX_FACT_ID_SQL = "SELECT CAST(coalesce(max(id), 0) AS BIGINT) AS max_id FROM food_nutrient"
+
+DUPLICATE_FACT_KEYS_SQL = """
+SELECT fdc_id, nutrient_id, CAST(count(DISTINCT id) AS BIGINT) AS id_cnt, CAST(count(*) AS BIGINT) AS row_cnt
+FROM food_nutrient GROUP BY fdc_id, nutrient_id HAVING count(DISTINCT id) > 1
+"""
+
+REPEATED_FACT_IDS_SQL = """
+SELECT id, CAST(sum(n) AS BIGINT) AS row_cnt, CAST(count(*) AS BIGINT) AS distinct_rows
+FROM (SELECT *, count(*) AS n FROM food_nutrient GROUP BY ALL) GROUP BY id HAVING sum(n) > 1
+"""
+
+SHARED_FOOD_CODES_SQL = """
+SELECT food_code, CAST(count(*) AS BIGINT) AS bridge_rows FROM survey_fndds_food
+WHERE food_code IN (SELECT food_code FROM mainfooddesc) GROUP BY food_code
+"""
+
+NEW_BRIDGE_CODES_SQL = """
+SELECT food_code, CAST(count(DISTINCT fdc_id) AS BIGINT) AS foods FROM survey_fndds_food
+WHERE food_code IS NOT NULL AND food_code NOT IN (SELECT food_code FROM mainfooddesc WHERE food_code IS NOT NULL)
+GROUP BY food_code
+"""
+
+FK_ORPHAN_AUDIT_SQL = """
+WITH fn AS (SELECT DISTINCT * FROM food_nutrient)
+SELECT
+  CAST((SELECT count(*) FROM survey_fndds_food c WHERE NOT EXISTS (SELECT 1 FROM food p WHERE p.fdc_id = c.fdc_id)) AS BIGINT) AS orphan_survey_fndds,
+  CAST((SELECT count(*) FROM sr_legacy_food c WHERE NOT EXISTS (SELECT 1 FROM food p WHERE p.fdc_id = c.fdc_id)) AS BIGINT) AS orphan_sr_legacy,
+  CAST((SELECT count(*) FROM branded_food c WHERE NOT EXISTS (SELECT 1 FROM food p WHERE p.fdc_id = c.fdc_id)) AS BIGINT) AS orphan_branded,
+  CAST((SELECT count(*) FROM fn c WHERE NOT EXISTS (SELECT 1 FROM food p WHERE p.fdc_id = c.fdc_id)) AS BIGINT) AS orphan_fn_food,
+  CAST((SELECT count(*) FROM fn c WHERE NOT EXISTS (SELECT 1 FROM nutrient p WHERE p.id = c.nutrient_id)) AS BIGINT) AS orphan_fn_nutrient
+"""
+
+AMOUNT_SUMMARY_SQL = WAREHOUSE_SQL + f"""
+SELECT CAST(count(*) AS BIGINT) AS row_cnt, CAST(count(*) FILTER (WHERE amount IS NULL) AS BIGINT) AS null_cnt,
+       CAST(count(*) FILTER (WHERE amount = 0) AS BIGINT) AS zero_cnt, min(amount) AS min_amount,
+       max(amount) AS max_amount, {exact_mean_sql('amount')} AS avg_amount
+FROM fact_l
+"""
+
+FACT_NULL_PROFILE_SQL = WAREHOUSE_SQL + """
+SELECT CAST(count(*) FILTER (WHERE amount IS NULL) AS BIGINT) AS null_amount,
+       CAST(count(*) FILTER (WHERE data_points IS NULL) AS BIGINT) AS null_data_points,
+       CAST(count(*) FILTER (WHERE derivation_id IS NULL) AS BIGINT) AS null_derivation_id,
+       CAST(count(*) FILTER (WHERE "min" IS NULL) AS BIGINT) AS null_min,
+       CAST(count(*) FILTER (WHERE "max" IS NULL) AS BIGINT) AS null_max,
+       CAST(count(*) FILTER (WHERE median IS NULL) AS BIGINT) AS null_median,
+       CAST(count(*) FILTER (WHERE loq IS NULL) AS BIGINT) AS null_loq,
+       CAST(count(*) FILTER (WHERE footnote IS NULL) AS BIGINT) AS null_footnote,
+       CAST(count(*) FILTER (WHERE min_year_acquired IS NULL) AS BIGINT) AS null_min_year,
+       CAST(count(*) FILTER (WHERE percent_daily_value IS NULL) AS BIGINT) AS null_pct_dv
+FROM fact_l
+"""
+
+SUBTYPE_CONSISTENCY_SQL = """
+WITH f AS (SELECT fdc_id, data_type FROM food WHERE fdc_id <> 0),
+t AS (
+  SELECT 'survey_fndds_food' AS data_type, fdc_id FROM survey_fndds_food
+  UNION ALL SELECT 'sr_legacy_food', fdc_id FROM sr_legacy_food
+  UNION ALL SELECT 'branded_food', fdc_id FROM branded_food
+),
+s AS (
+  SELECT n.data_type,
+    (SELECT count(*) FROM f WHERE f.data_type = n.data_type) AS food_cnt,
+    (SELECT count(*) FROM t WHERE t.data_type = n.data_type) AS subtype_cnt,
+    (SELECT count(*) FROM f WHERE f.data_type = n.data_type
+       AND NOT EXISTS (SELECT 1 FROM t WHERE t.data_type = n.data_type AND t.fdc_id = f.fdc_id)) AS missing_cnt,
+    (SELECT count(*) FROM t WHERE t.data_type = n.data_type
+       AND NOT EXISTS (SELECT 1 FROM f WHERE f.data_type = n.data_type AND t.fdc_id = f.fdc_id)) AS extra_cnt
+  FROM (VALUES ('survey_fndds_food'), ('sr_legacy_food'), ('branded_food')) AS n(data_type)
+)
+SELECT data_type, CAST(food_cnt AS BIGINT) AS food_cnt, CAST(subtype_cnt AS BIGINT) AS subtype_cnt,
+       CAST(missing_cnt AS BIGINT) AS missing_cnt, CAST(extra_cnt AS BIGINT) AS extra_cnt,
+       food_cnt = subtype_cnt AND missing_cnt = 0 AND extra_cnt = 0 AS passed
+FROM s
+"""
+
+UNMATCHED_BY_NUTRIENT_SQL = WAREHOUSE_SQL + """
+SELECT 'No matching food_code in survey_fndds_food (version mismatch)' AS unmatch_reason, nutrient_code,
+       CAST(count(*) AS BIGINT) AS row_cnt, CAST(count(*) FILTER (WHERE nutrient_value IS NULL) AS BIGINT) AS null_values,
+       CAST(count(*) FILTER (WHERE nutrient_value = 0) AS BIGINT) AS zero_values
+FROM audit GROUP BY nutrient_code
+"""
+
+UNMATCHED_CODE_PREFIXES_SQL = WAREHOUSE_SQL + """
+SELECT substr(CAST(food_code AS VARCHAR), 1, 2) AS code_prefix, CAST(count(DISTINCT food_code) AS BIGINT) AS codes,
+       CAST(count(DISTINCT nutrient_code) AS BIGINT) AS nutrients, CAST(count(*) AS BIGINT) AS row_cnt,
+       count(*) = count(DISTINCT food_code) * count(DISTINCT nutrient_code) AS full_grid
+FROM audit GROUP BY 1
+"""
+
+RETIRED_FOOD_CODES_SQL = WAREHOUSE_SQL + """
+SELECT d.food_code, d.main_food_description,
+       CAST((SELECT count(*) FROM vals v WHERE v.food_code = d.food_code) AS BIGINT) AS value_rows
+FROM dict_s d WHERE NOT EXISTS (SELECT 1 FROM survey_fndds_food b WHERE b.food_code = d.food_code)
+"""
+
+DUPLICATE_FLAVVAL_PAIRS_SQL = WAREHOUSE_SQL + """
+SELECT food_code, nutrient_code, CAST(count(*) AS BIGINT) AS row_cnt,
+       CAST(count(DISTINCT nutrient_value) AS BIGINT) AS distinct_values
+FROM vals GROUP BY food_code, nutrient_code HAVING count(*) > 1
+"""
+
+TOTAL_EQUALS_COMPONENTS_SQL = WAREHOUSE_SQL + """
+, r AS (
+  SELECT a.fdc_id, a.amount, d.flavonoid_class IS NULL AS is_total
+  FROM appended a JOIN desc_s d ON d.nutrient_code = a.nutrient_id
+)
+SELECT fdc_id, CAST(sum(amount) FILTER (WHERE is_total) AS DECIMAL(24,4)) AS total_amount,
+       CAST(coalesce(sum(amount) FILTER (WHERE NOT is_total), 0) AS DECIMAL(24,4)) AS component_sum,
+       coalesce(sum(amount) FILTER (WHERE is_total) = coalesce(sum(amount) FILTER (WHERE NOT is_total), 0), false) AS passed
+FROM r GROUP BY fdc_id HAVING count(*) FILTER (WHERE is_total) > 0
+"""
+
+STAGING_CROSS_CHECKS_SQL = WAREHOUSE_SQL + """
+SELECT * FROM (VALUES
+  ('value_rows', (SELECT count(*) FROM vals)),
+  ('dimension_conflicts', (SELECT count(*) FROM desc_s WHERE nutrient_code IN (SELECT id FROM nutrient_l))),
+  ('matched_rows', (SELECT count(*) FROM vals WHERE food_code IN (SELECT food_code FROM survey_fndds_food))),
+  ('unmatched_rows', (SELECT count(*) FROM vals v WHERE NOT EXISTS (SELECT 1 FROM survey_fndds_food b WHERE b.food_code = v.food_code))),
+  ('value_codes', (SELECT count(DISTINCT food_code) FROM vals)),
+  ('dictionary_codes', (SELECT count(DISTINCT food_code) FROM dict_s)),
+  ('undefined_codes', (SELECT count(DISTINCT food_code) FROM vals WHERE food_code NOT IN (SELECT food_code FROM dict_s WHERE food_code IS NOT NULL))),
+  ('codes_in_bridge', (SELECT count(DISTINCT food_code) FROM dict_s WHERE food_code IN (SELECT food_code FROM survey_fndds_food))),
+  ('duplicate_pairs', (SELECT count(*) FROM (SELECT 1 FROM vals GROUP BY food_code, nutrient_code HAVING count(*) > 1)))
+) AS t("check", observed)
+"""

@@ -18,6 +18,7 @@ from keybridge.operators.checks import count_of, panel
 from keybridge.operators.ids import number_within_groups
 from keybridge.operators.keys import broadcast_if_small
 from keybridge.operators.topk import top_k, top_k_per_group
+from keybridge.plans.warehouse import WAREHOUSE_SQL, exact_mean_sql
 
 TOTAL_LABEL = "(Total)"
 DIM_MAX_ROWS = 100_000
@@ -181,3 +182,76 @@ def row_counts(tables: dict[str, DataFrame]) -> DataFrame:
             for name in tables
         ]))
     )
+
+
+# ---------------------------------------------------------------- the same reports as DuckDB SQL
+# Reference SQL over the raw tables, used by the tests to check the reports above.
+
+MATCH_RATE_SQL = WAREHOUSE_SQL + """
+, c AS (
+  SELECT (SELECT count(*) FROM vals) AS total_flavval,
+         (SELECT count(*) FROM fact_all f JOIN dim d ON f.nutrient_id = d.id WHERE d.is_flavonoid = 1) AS matched,
+         (SELECT count(*) FROM audit) AS unmatched
+)
+SELECT CAST(total_flavval AS BIGINT) AS total_flavval, CAST(matched AS BIGINT) AS matched_in_food_nutrient,
+       CAST(unmatched AS BIGINT) AS unmatched,
+       CAST(round(CAST(unmatched AS DECIMAL(20,0)) * 100 / nullif(total_flavval, 0), 2) AS DECIMAL(10,2)) AS unmatched_pct,
+       CAST(round(CAST(matched AS DECIMAL(20,0)) * 100 / nullif(total_flavval, 0), 2) AS DECIMAL(10,2)) AS matched_pct
+FROM c
+"""
+
+CLASS_STATISTICS_SQL = WAREHOUSE_SQL + f"""
+SELECT coalesce(d.flavonoid_class, '(Total)') AS flavonoid_class, CAST(count(*) AS BIGINT) AS row_cnt,
+       {exact_mean_sql('f.amount')} AS avg_amount_mg, min(f.amount) AS min_amount_mg, max(f.amount) AS max_amount_mg
+FROM fact_all f JOIN dim d ON f.nutrient_id = d.id
+WHERE d.is_flavonoid = 1 AND f.amount IS NOT NULL
+GROUP BY d.flavonoid_class
+"""
+
+FOOD_SUMMARY_SQL = WAREHOUSE_SQL + """
+SELECT f.fdc_id, fo.description AS food_description,
+       CAST(count(*) FILTER (WHERE d.is_flavonoid = 0) AS BIGINT) AS normal_nutrients,
+       CAST(count(*) FILTER (WHERE d.is_flavonoid = 1) AS BIGINT) AS flavonoid_nutrients,
+       CAST(count(*) AS BIGINT) AS total_rows
+FROM fact_all f JOIN dim d ON f.nutrient_id = d.id JOIN food_l fo ON fo.fdc_id = f.fdc_id
+GROUP BY f.fdc_id, fo.description
+"""
+
+TOP_FOODS_PER_NUTRIENT_SQL = WAREHOUSE_SQL + """
+, ranked AS (
+  SELECT f.nutrient_id, f.fdc_id, fo.description, f.amount,
+         row_number() OVER (PARTITION BY f.nutrient_id ORDER BY f.amount DESC, f.fdc_id) AS position
+  FROM fact_all f JOIN food_l fo ON fo.fdc_id = f.fdc_id
+  WHERE f.amount IS NOT NULL AND f.nutrient_id IN (SELECT id FROM dim)
+)
+SELECT nutrient_id, CAST(position AS INTEGER) AS position, fdc_id, description, amount FROM ranked WHERE position <= 5
+"""
+
+TOP_FOODS_BY_NUTRIENT_SQL = WAREHOUSE_SQL + """
+, ranked AS (
+  SELECT f.fdc_id, fo.description, f.amount,
+         row_number() OVER (ORDER BY f.amount DESC NULLS LAST, f.fdc_id) AS position
+  FROM fact_all f JOIN food_l fo ON fo.fdc_id = f.fdc_id
+  WHERE f.nutrient_id = 710
+)
+SELECT CAST(position AS INTEGER) AS position, fdc_id, description, amount AS daidzein_mg FROM ranked WHERE position <= 5
+"""
+
+NUTRIENT_AMOUNT_STATS_SQL = WAREHOUSE_SQL + f"""
+SELECT f.nutrient_id, d.name, d.unit_name, CAST(count(*) AS BIGINT) AS row_cnt,
+       CAST(count(*) FILTER (WHERE f.amount IS NULL) AS BIGINT) AS null_cnt,
+       {exact_mean_sql('f.amount')} AS avg_amount, min(f.amount) AS min_amount, max(f.amount) AS max_amount
+FROM fact_all f JOIN dim d ON f.nutrient_id = d.id
+GROUP BY f.nutrient_id, d.name, d.unit_name
+"""
+
+TABLE_ROW_COUNTS_SQL = WAREHOUSE_SQL + """
+SELECT * FROM (VALUES
+  ('food', (SELECT count(*) FROM food_l)), ('nutrient', (SELECT count(*) FROM dim)),
+  ('survey_fndds_food', (SELECT count(*) FROM bridge_l)),
+  ('sr_legacy_food', (SELECT count(*) FROM sr_legacy_food WHERE fdc_id IS NOT NULL AND ndb_number IS NOT NULL)),
+  ('branded_food', (SELECT count(*) FROM branded_l)), ('food_nutrient', (SELECT count(*) FROM fact_all)),
+  ('tmp_flavdesc', (SELECT count(*) FROM desc_s)), ('tmp_mainfooddesc', (SELECT count(*) FROM dict_s)),
+  ('tmp_flavval', (SELECT count(*) FROM vals)), ('unmatched_flavonoid', (SELECT count(*) FROM audit))
+) AS t(table_name, row_cnt)
+"""

@@ -99,3 +99,122 @@ class Warehouse:
         """A warehouse table by name, final state (extended dimension, integrated fact)."""
         final = {"nutrient": self.dimension, "food_nutrient": self.fact_all}
         return final.get(name) or getattr(self, name)
+
+
+def exact_mean_sql(col: str) -> str:
+    """DuckDB text for the mean of a decimal(., 4) column, rounded half up to 4 places exactly."""
+    total = f"CAST(sum({col}) * 10000 AS HUGEINT)"
+    return (
+        f"CAST(CAST(sign({total}) * ((2 * abs({total}) + count({col})) // (2 * count({col}))) AS DECIMAL(38,0))"
+        " * 0.0001 AS DECIMAL(18,4))"
+    )
+
+
+def _strip_sql(col: str) -> str:
+    return f"nullif(regexp_replace({col}, '^\\s+|\\s+$', '', 'g'), '')"
+
+
+def _iso_ok(col: str) -> str:
+    return f"(regexp_full_match(coalesce({col}, ''), '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') AND try_strptime({col}, '%Y-%m-%d') IS NOT NULL)"
+
+
+def _parses(col: str, dtype: str) -> str:
+    return f"(nullif({col}, '') IS NULL OR TRY_CAST({col} AS {dtype}) IS NOT NULL)"
+
+
+def _branded_fits() -> str:
+    from keybridge.plans.food_specs import BRANDED_FOOD
+
+    return " AND ".join(
+        f"coalesce(length({c.name}), 0) <= {c.width}" for c in BRANDED_FOOD.columns if c.width is not None
+    )
+
+
+# The warehouse written as DuckDB SQL over the raw tables (registered as views under
+# their names): the loaded exports, the staged sheets, the extended dimension and the
+# integrated fact without new ids.  Query constants elsewhere start with this text.
+WAREHOUSE_SQL = f"""
+WITH food_l AS (
+  SELECT fdc_id, nullif(data_type, '') AS data_type, nullif(description, '') AS description,
+         nullif(food_category_id, '') AS food_category_id, TRY_CAST(publication_date AS DATE) AS publication_date
+  FROM food
+  WHERE fdc_id <> 0 AND nullif(data_type, '') IS NOT NULL AND {_iso_ok('publication_date')}
+    AND length(data_type) <= 40 AND coalesce(length(description), 0) <= 500
+    AND coalesce(length(food_category_id), 0) <= 80
+),
+nutrient_l AS (
+  SELECT id, name, unit_name, TRY_CAST(nullif(nutrient_nbr, '') AS DECIMAL(6,1)) AS nutrient_nbr,
+         TRY_CAST(nullif("rank", '') AS DECIMAL(8,2)) AS "rank", 0 AS is_flavonoid,
+         CAST(NULL AS VARCHAR) AS flavonoid_class
+  FROM nutrient
+  WHERE nullif(name, '') IS NOT NULL AND nullif(unit_name, '') IS NOT NULL
+    AND length(name) <= 255 AND length(unit_name) <= 20
+    AND {_parses('nutrient_nbr', 'DECIMAL(6,1)')} AND {_parses('"rank"', 'DECIMAL(8,2)')}
+),
+bridge_l AS (
+  SELECT fdc_id, food_code, wweia_category_code, CAST(start_date AS DATE) AS start_date,
+         CAST(end_date AS DATE) AS end_date
+  FROM survey_fndds_food
+  WHERE fdc_id IS NOT NULL AND food_code IS NOT NULL AND wweia_category_code IS NOT NULL
+    AND {_iso_ok('start_date')} AND {_iso_ok('end_date')}
+),
+fact_l AS (
+  SELECT DISTINCT id, fdc_id, nutrient_id,
+         TRY_CAST(nullif(amount, '') AS DECIMAL(14,4)) AS amount,
+         TRY_CAST(nullif(data_points, '') AS INTEGER) AS data_points,
+         TRY_CAST(nullif(derivation_id, '') AS INTEGER) AS derivation_id,
+         TRY_CAST(nullif("min", '') AS DECIMAL(14,4)) AS "min",
+         TRY_CAST(nullif("max", '') AS DECIMAL(14,4)) AS "max",
+         TRY_CAST(nullif(median, '') AS DECIMAL(14,4)) AS median,
+         TRY_CAST(nullif(loq, '') AS DECIMAL(14,4)) AS loq,
+         nullif(footnote, '') AS footnote,
+         TRY_CAST(nullif(min_year_acquired, '') AS INTEGER) AS min_year_acquired,
+         TRY_CAST(nullif(percent_daily_value, '') AS DECIMAL(6,2)) AS percent_daily_value
+  FROM food_nutrient
+  WHERE id IS NOT NULL AND fdc_id IS NOT NULL AND nutrient_id IS NOT NULL
+    AND {_parses('amount', 'DECIMAL(14,4)')} AND {_parses('data_points', 'INTEGER')}
+    AND {_parses('derivation_id', 'INTEGER')} AND {_parses('"min"', 'DECIMAL(14,4)')}
+    AND {_parses('"max"', 'DECIMAL(14,4)')} AND {_parses('median', 'DECIMAL(14,4)')}
+    AND {_parses('loq', 'DECIMAL(14,4)')} AND {_parses('min_year_acquired', 'INTEGER')}
+    AND {_parses('percent_daily_value', 'DECIMAL(6,2)')}
+),
+branded_l AS (
+  SELECT * FROM branded_food WHERE fdc_id IS NOT NULL AND {_branded_fits()}
+),
+vals AS (
+  SELECT food_code, nutrient_code, CAST(start_date AS DATE) AS start_date, CAST(end_date AS DATE) AS end_date,
+         CAST(nutrient_value AS DECIMAL(10,4)) AS nutrient_value
+  FROM flavval
+  WHERE NOT (food_code IS NULL AND nutrient_code IS NULL AND start_date IS NULL AND end_date IS NULL
+             AND nutrient_value IS NULL)
+),
+desc_s AS (
+  SELECT nutrient_code, {_strip_sql('flavonoid_description')} AS flavonoid_description,
+         {_strip_sql('flavonoid_class')} AS flavonoid_class, {_strip_sql('unit')} AS unit
+  FROM flavdesc
+  WHERE NOT (nutrient_code IS NULL AND coalesce(flavonoid_description, '') = '' AND coalesce(flavonoid_class, '') = ''
+             AND coalesce(tagname, '') = '' AND coalesce(unit, '') = '' AND decimals IS NULL)
+),
+dict_s AS (
+  SELECT food_code, {_strip_sql('main_food_description')} AS main_food_description
+  FROM mainfooddesc
+  WHERE NOT (food_code IS NULL AND start_date IS NULL AND end_date IS NULL AND coalesce(main_food_description, '') = '')
+),
+dim AS (
+  SELECT id, name, unit_name, is_flavonoid, flavonoid_class FROM nutrient_l
+  UNION ALL
+  SELECT nutrient_code, flavonoid_description, coalesce(unit, 'mg'), 1, flavonoid_class FROM desc_s
+),
+appended AS (
+  SELECT b.fdc_id, v.nutrient_code AS nutrient_id, CAST(v.nutrient_value AS DECIMAL(14,4)) AS amount
+  FROM vals v JOIN bridge_l b ON v.food_code = b.food_code
+),
+fact_all AS (
+  SELECT fdc_id, nutrient_id, amount FROM fact_l
+  UNION ALL
+  SELECT fdc_id, nutrient_id, amount FROM appended
+),
+audit AS (
+  SELECT v.* FROM vals v WHERE NOT EXISTS (SELECT 1 FROM bridge_l b WHERE b.food_code = v.food_code)
+)
+"""
