@@ -12,9 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keybridge.operators import keys, profile
+from keybridge.operators import profile
 from keybridge.plans import integrate, loads, quality, reports, runs, staging
-from keybridge.plans.food_specs import LOAD_ORDER, UNMATCH_REASON, WAREHOUSE_TABLES
+from keybridge.plans.food_specs import LOAD_ORDER, WAREHOUSE_TABLES
 from keybridge.plans.warehouse import Warehouse
 from keybridge.session import new_run_dir
 
@@ -24,61 +24,68 @@ from keybridge.session import new_run_dir
 def top_foods_by_nutrient(spark: SparkSession, source_dir: str, nutrient_id: int = 710, k: int = 5) -> DataFrame:
     """The foods richest in one nutrient (compound 710 by default) after integration."""
     w = Warehouse(spark, source_dir)
-    return reports.top_foods_by_nutrient(w.fact_all, w.food, nutrient_id, k)
+    return reports.top_foods_by_nutrient(w.measurements, w.food, nutrient_id, k)
 
 
 def match_rate(spark: SparkSession, source_dir: str) -> DataFrame:
     """Staged, matched and unmatched workbook rows with both percentages."""
     w = Warehouse(spark, source_dir)
-    return reports.match_rate(w.tmp_flavval, w.fact_all, w.dimension, w.unmatched_flavonoid)
+    return reports.match_rate(w.values, w.measurements, w.dimension, w.unmatched_rows)
 
 
 def class_statistics(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per flavonoid class: integrated measurements and their mean, minimum and maximum."""
     w = Warehouse(spark, source_dir)
-    return reports.class_statistics(w.fact_all, w.dimension)
+    return reports.class_statistics(w.measurements, w.dimension)
 
 
 def food_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per food: ordinary, flavonoid and all rows of the integrated fact."""
     w = Warehouse(spark, source_dir)
-    return reports.food_summary(w.fact_all, w.food, w.dimension)
+    return reports.food_summary(w.measurements, w.food, w.dimension)
 
 
 def food_top_nutrients(spark: SparkSession, source_dir: str, k: int = 15) -> DataFrame:
     """Per food: its fifteen largest ordinary nutrient amounts."""
     w = Warehouse(spark, source_dir)
-    return reports.food_top_nutrients(w.fact_all, w.dimension, k)
+    return reports.food_top_nutrients(w.measurements, w.dimension, k)
 
 
 def food_flavonoids(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per food: all its integrated flavonoid rows, richest first."""
     w = Warehouse(spark, source_dir)
-    return reports.food_flavonoids(w.fact_all, w.dimension)
+    return reports.food_flavonoids(w.measurements, w.dimension)
 
 
 def food_full_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per food: ordinary and flavonoid rows together, flagged."""
     w = Warehouse(spark, source_dir)
-    return reports.food_full_profile(w.fact_all, w.dimension)
+    return reports.food_full_profile(w.measurements, w.dimension)
 
 
 def top_foods_per_nutrient(spark: SparkSession, source_dir: str, k: int = 5) -> DataFrame:
     """Per nutrient and compound: the five foods with the largest amounts."""
     w = Warehouse(spark, source_dir)
-    return reports.top_foods_per_nutrient(w.fact_all, w.food, w.dimension, k)
+    return reports.top_foods_per_nutrient(w.measurements, w.food, w.dimension, k)
 
 
 def nutrient_amount_stats(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per nutrient: measurements, NULLs, mean, minimum and maximum over the integrated fact."""
     w = Warehouse(spark, source_dir)
-    return reports.nutrient_amount_stats(w.fact_all, w.dimension)
+    return reports.nutrient_amount_stats(w.measurements, w.dimension)
 
 
 def table_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Row count of each of the ten tables of the integrated warehouse."""
     w = Warehouse(spark, source_dir)
-    return reports.row_counts({name: w.table(name) for name in WAREHOUSE_TABLES})
+    # Counting needs no new ids, so the staged, appended and audit rows are taken unnumbered.
+    tables = {
+        "food": w.food, "nutrient": w.dimension, "survey_fndds_food": w.survey_fndds_food,
+        "sr_legacy_food": w.sr_legacy_food, "branded_food": w.branded_food, "food_nutrient": w.measurements,
+        "tmp_flavdesc": w.tmp_flavdesc, "tmp_mainfooddesc": w.tmp_mainfooddesc, "tmp_flavval": w.values,
+        "unmatched_flavonoid": w.unmatched_rows,
+    }
+    return reports.row_counts({name: tables[name] for name in WAREHOUSE_TABLES})
 
 
 # ------------------------------------------------------------------ profiles and audits
@@ -245,7 +252,8 @@ def staging_cross_checks(spark: SparkSession, source_dir: str) -> DataFrame:
 def pre_insert_checks(spark: SparkSession, source_dir: str) -> DataFrame:
     """Dry run of the flavonoid append."""
     w = Warehouse(spark, source_dir)
-    return quality.pre_insert_checks(w.tmp_flavval, w.survey_fndds_food, w.fact, w.food, w.dimension)
+    values = w.values.withColumn("id", F.lit(None).cast("bigint"))
+    return quality.pre_insert_checks(values, w.survey_fndds_food, w.fact, w.food, w.dimension)
 
 
 def post_insert_checks(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -257,20 +265,18 @@ def post_insert_checks(spark: SparkSession, source_dir: str) -> DataFrame:
 def conservation_check(spark: SparkSession, source_dir: str) -> DataFrame:
     """No workbook measurement lost or doubled by the integration."""
     w = Warehouse(spark, source_dir)
-    return quality.conservation_check(w.tmp_flavval, w.survey_fndds_food, w.fact_all, w.dimension, w.unmatched_flavonoid)
+    return quality.conservation_check(w.values, w.survey_fndds_food, w.measurements, w.dimension, w.unmatched_rows)
 
 
 def total_equals_components(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per food: the stored flavonoid total against the exact sum of its components."""
     w = Warehouse(spark, source_dir)
-    values = staging.flavval_values(w.sheet("flavval")).withColumn("id", F.lit(0).cast("bigint"))
+    values = w.values.withColumn("id", F.lit(None).cast("bigint"))
     return quality.total_equals_components(integrate.candidates(values, w.survey_fndds_food), w.tmp_flavdesc)
 
 
 def _audit_rows(w: Warehouse) -> DataFrame:
-    """Quarantined rows without their ids, for reports that only count them."""
-    values = staging.flavval_values(w.sheet("flavval"))
-    return keys.unmatched(values, w.survey_fndds_food, "food_code").withColumn("unmatch_reason", F.lit(UNMATCH_REASON))
+    return w.unmatched_rows
 
 
 def unmatched_by_nutrient(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -14,7 +14,12 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keybridge.operators.keys import broadcast_if_small
 from keybridge.plans import integrate, loads, staging
+from keybridge.plans.food_specs import UNMATCH_REASON
+
+# The nutrient dimension is a fixed list; above this many rows it is not broadcast.
+DIMENSION_BROADCAST_ROWS = 100_000
 
 
 class Warehouse:
@@ -63,6 +68,11 @@ class Warehouse:
     def tmp_mainfooddesc(self) -> DataFrame:
         return staging.stage_mainfooddesc(self.sheet("mainfooddesc"))
 
+    @cached_property
+    def values(self) -> DataFrame:
+        """Staged measurement rows without their ids, for jobs that only count or sum them."""
+        return staging.flavval_values(self.sheet("flavval")).drop("source_file", "row_no")
+
     @cached_property
     def tmp_flavval(self) -> DataFrame:
         return staging.stage_flavval(self.sheet("flavval"))
@@ -70,8 +80,13 @@ class Warehouse:
     # ---- integration
     @cached_property
     def dimension(self) -> DataFrame:
-        """The nutrient dimension extended with the staged compounds."""
-        return integrate.extend_dimension(self.nutrient, self.tmp_flavdesc)
+        """The nutrient dimension extended with the staged compounds.
+
+        Its size is checked once here; below ``DIMENSION_BROADCAST_ROWS`` it is
+        marked for broadcast wherever it is joined.
+        """
+        dim = integrate.extend_dimension(self.nutrient, self.tmp_flavdesc)
+        return broadcast_if_small(dim, DIMENSION_BROADCAST_ROWS)
 
     @cached_property
     def offset(self) -> int:
@@ -87,10 +102,28 @@ class Warehouse:
         """The loaded fact plus the appended rows."""
         return self.fact.unionByName(self.appended)
 
+    @cached_property
+    def measurements(self) -> DataFrame:
+        """The loaded fact plus the translated workbook rows, whose new ids are left NULL.
+
+        Reports that never show fact ids use this and skip numbering: when
+        two appended rows tie on every reported column, which one gets the
+        lower id cannot change a report.
+        """
+        new = integrate.as_fact(integrate.candidates(self.values.withColumn("id", F.lit(None).cast("bigint")),
+                                                     self.survey_fndds_food))
+        return self.fact.unionByName(new)
+
     @cached_property
     def unmatched_flavonoid(self) -> DataFrame:
         return integrate.quarantine(self.tmp_flavval, self.survey_fndds_food)
 
+    @cached_property
+    def unmatched_rows(self) -> DataFrame:
+        """Audit rows without their ids, for jobs that only count them."""
+        return integrate.unmatched(self.values, self.survey_fndds_food, "food_code").withColumn(
+            "unmatch_reason", F.lit(UNMATCH_REASON))
+
     @cached_property
     def compound_codes(self) -> DataFrame:
         return self.tmp_flavdesc.select("nutrient_code").where(F.col("nutrient_code").isNotNull())
