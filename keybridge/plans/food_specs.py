@@ -36,8 +36,8 @@ NUTRIENT = TableSpec(
         Col("id", "bigint", nullable=False),
         Col("name", nullable=False, width=255),
         Col("unit_name", nullable=False, width=20),
-        Col("nutrient_nbr", "decimal(6,1)"),
-        Col("rank", "decimal(8,2)"),
+        Col("nutrient_nbr", "decimal(6,1)", strict=False),
+        Col("rank", "decimal(8,2)", strict=False),
         Col("is_flavonoid", "int", nullable=False, in_source=False, default=0),
         Col("flavonoid_class", width=50, in_source=False),
     ),

@@ -2,7 +2,9 @@
 
 Inputs are DataFrames: the integrated fact (loaded plus appended rows), the
 extended dimension, the food table, the staged values and the audit table.
-The dimension is a fixed list; it is broadcast after its size is checked.
+The dimension is a fixed list; callers mark it for broadcast after checking its
+size (see :class:`keybridge.plans.warehouse.Warehouse`), and the mark carries
+through the projections here.
 Per-food listings number rows with :func:`number_within_groups`, so a food with
 very many rows is still spread over many tasks; top-k reports keep at most k
 rows per group in each task before shuffling.
@@ -16,16 +18,15 @@ from pyspark.sql import functions as F
 from keybridge.functions import exact_mean, fold_text, percent
 from keybridge.operators.checks import count_of, panel
 from keybridge.operators.ids import number_within_groups
-from keybridge.operators.keys import broadcast_if_small
 from keybridge.operators.topk import top_k, top_k_per_group
 from keybridge.plans.warehouse import WAREHOUSE_SQL, exact_mean_sql
 
 TOTAL_LABEL = "(Total)"
-DIM_MAX_ROWS = 100_000
 
 
 def _dim(dim: DataFrame, *cols: str) -> DataFrame:
-    return broadcast_if_small(dim.select(*cols), DIM_MAX_ROWS)
+    """Dimension columns for a join; a broadcast mark set where its size was checked is kept."""
+    return dim.select(*cols)
 
 
 def with_dimension(fact: DataFrame, dim: DataFrame, *cols: str) -> DataFrame:
@@ -119,7 +120,7 @@ def food_flavonoids(fact: DataFrame, dim: DataFrame) -> DataFrame:
         fold_text("flavonoid_class", rtrim=False).alias("_class_key"),
         fold_text("name", rtrim=False).alias("_name_key"),
     )
-    rows = fact.select("id", "fdc_id", "nutrient_id", "amount").join(broadcast_if_small(d, DIM_MAX_ROWS), "nutrient_id")
+    rows = fact.select("id", "fdc_id", "nutrient_id", "amount").join(d, "nutrient_id")
     numbered = number_within_groups(
         rows, ["fdc_id"],
         [F.desc_nulls_last("amount"), F.asc_nulls_first("_class_key"), F.asc_nulls_first("_name_key"), F.asc("id")],

@@ -182,7 +182,6 @@ nutrient_l AS (
   FROM nutrient
   WHERE nullif(name, '') IS NOT NULL AND nullif(unit_name, '') IS NOT NULL
     AND length(name) <= 255 AND length(unit_name) <= 20
-    AND {_parses('nutrient_nbr', 'DECIMAL(6,1)')} AND {_parses('"rank"', 'DECIMAL(8,2)')}
 ),
 bridge_l AS (
   SELECT fdc_id, food_code, wweia_category_code, CAST(start_date AS DATE) AS start_date,
