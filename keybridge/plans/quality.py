@@ -662,3 +662,81 @@ SELECT * FROM (VALUES
   ('duplicate_pairs', (SELECT count(*) FROM (SELECT 1 FROM vals GROUP BY food_code, nutrient_code HAVING count(*) > 1)))
 ) AS t("check", observed)
 """
+
+
+def _column_profile_sql(columns: list[str]) -> str:
+    parts = []
+    for c in columns:
+        v = f'CAST("{c}" AS VARCHAR)'
+        blank = f"({v} IS NULL OR {v} = '')"
+        numeric = f"(NOT {blank} AND regexp_full_match({v}, '-?[0-9]+(\\.[0-9]+)?'))"
+        parts.append(
+            f"SELECT '{c}' AS column_name, CAST(count(*) FILTER (WHERE {blank}) AS BIGINT) AS blank_cnt, "
+            f"CAST(coalesce(max(length({v})), 0) AS INTEGER) AS max_length, "
+            f"CAST(count(*) FILTER (WHERE {numeric}) AS BIGINT) AS numeric_cnt, "
+            f"CAST(count(*) FILTER (WHERE NOT {blank} AND NOT {numeric}) AS BIGINT) AS other_cnt, "
+            f"min(CASE WHEN {numeric} THEN CAST({v} AS DOUBLE) END) AS min_numeric, "
+            f"max(CASE WHEN {numeric} THEN CAST({v} AS DOUBLE) END) AS max_numeric FROM branded_food"
+        )
+    return "\nUNION ALL\n".join(parts)
+
+
+def _branded_columns() -> list[str]:
+    from keybridge.plans.food_specs import BRANDED_FOOD
+
+    return BRANDED_FOOD.names
+
+
+COLUMN_PROFILE_SQL = _column_profile_sql(_branded_columns())
+
+
+def _date_audit_sql(col: str) -> str:
+    v = f"nullif({col}, '')"
+    iso = f"(regexp_full_match({v}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') AND try_strptime({v}, '%Y-%m-%d') IS NOT NULL)"
+    other = (
+        f"((regexp_full_match({v}, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}') AND try_strptime({v}, '%m/%d/%Y') IS NOT NULL)"
+        f" OR (regexp_full_match({v}, '[0-9]{{4}}/[0-9]{{2}}/[0-9]{{2}}') AND try_strptime({v}, '%Y/%m/%d') IS NOT NULL)"
+        f" OR (regexp_full_match({v}, '[0-9]{{2}}-[A-Za-z]{{3}}-[0-9]{{4}}') AND try_strptime({v}, '%d-%b-%Y') IS NOT NULL))"
+    )
+    return (
+        f"SELECT '{col}' AS column_name, CAST(count(*) FILTER (WHERE {v} IS NULL) AS BIGINT) AS blank_cnt, "
+        f"CAST(count(*) FILTER (WHERE coalesce({iso}, false)) AS BIGINT) AS iso_cnt, "
+        f"CAST(count(*) FILTER (WHERE NOT coalesce({iso}, false) AND coalesce({other}, false)) AS BIGINT) AS other_format_cnt, "
+        f"CAST(count(*) FILTER (WHERE {v} IS NOT NULL AND NOT coalesce({iso}, false) AND NOT coalesce({other}, false)) AS BIGINT)"
+        " AS failed_cnt FROM branded_food"
+    )
+
+
+BRANDED_DATE_PARSE_AUDIT_SQL = "\nUNION ALL\n".join(
+    _date_audit_sql(c) for c in ("modified_date", "available_date", "discontinued_date")
+)
+
+DESCRIPTION_COLLATION_GROUPS_SQL = WAREHOUSE_SQL + """
+, k AS (SELECT description, rtrim(strip_accents(lower(description)), ' ') AS key FROM food_l WHERE description IS NOT NULL)
+SELECT min(description) AS representative, CAST(count(DISTINCT description) AS BIGINT) AS spellings,
+       CAST(count(*) AS BIGINT) AS foods
+FROM k GROUP BY key HAVING count(DISTINCT description) >= 2
+"""
+
+RECOVERY_ANALYSIS_SQL = WAREHOUSE_SQL + """
+, codes AS (
+  SELECT DISTINCT a.food_code, d.main_food_description FROM audit a LEFT JOIN dict_s d ON d.food_code = a.food_code
+  WHERE a.food_code IS NOT NULL
+),
+foods AS (
+  SELECT rtrim(strip_accents(lower(description)), ' ') AS eq, lower(trim(description)) AS norm
+  FROM food_l WHERE description IS NOT NULL
+),
+rec AS (
+  SELECT 'equal_text' AS strategy, count(*) FILTER (WHERE EXISTS (
+           SELECT 1 FROM foods WHERE foods.eq = rtrim(strip_accents(lower(codes.main_food_description)), ' '))) AS recovered
+  FROM codes
+  UNION ALL
+  SELECT 'normalized_text', count(*) FILTER (WHERE EXISTS (
+           SELECT 1 FROM foods WHERE foods.norm = lower(trim(codes.main_food_description))))
+  FROM codes
+)
+SELECT strategy, CAST(recovered AS BIGINT) AS recovered, CAST((SELECT count(*) FROM codes) AS BIGINT) AS total,
+       CAST(round(CAST(recovered AS DECIMAL(20,0)) * 100 / nullif((SELECT count(*) FROM codes), 0), 2) AS DECIMAL(5,2)) AS pct
+FROM rec
+"""

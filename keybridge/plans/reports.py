@@ -256,3 +256,34 @@ SELECT * FROM (VALUES
   ('tmp_flavval', (SELECT count(*) FROM vals)), ('unmatched_flavonoid', (SELECT count(*) FROM audit))
 ) AS t(table_name, row_cnt)
 """
+
+FOOD_TOP_NUTRIENTS_SQL = WAREHOUSE_SQL + """
+, ranked AS (
+  SELECT f.fdc_id, f.nutrient_id, d.name AS nutrient_name, d.unit_name, f.amount, d.is_flavonoid, d.flavonoid_class,
+         row_number() OVER (PARTITION BY f.fdc_id ORDER BY f.amount DESC, f.nutrient_id) AS position
+  FROM fact_all f JOIN dim d ON f.nutrient_id = d.id
+  WHERE d.is_flavonoid = 0 AND f.amount IS NOT NULL
+)
+SELECT fdc_id, CAST(position AS INTEGER) AS position, nutrient_id, nutrient_name, unit_name, amount,
+       CAST(is_flavonoid AS INTEGER) AS is_flavonoid, flavonoid_class
+FROM ranked WHERE position <= 15
+"""
+
+FOOD_FLAVONOIDS_SQL = WAREHOUSE_SQL + """
+SELECT f.fdc_id,
+       CAST(row_number() OVER (PARTITION BY f.fdc_id ORDER BY f.amount DESC NULLS LAST,
+            strip_accents(lower(d.flavonoid_class)) ASC NULLS FIRST, strip_accents(lower(d.name))) AS INTEGER) AS position,
+       f.nutrient_id, d.name AS nutrient_name, d.unit_name, f.amount, CAST(d.is_flavonoid AS INTEGER) AS is_flavonoid,
+       d.flavonoid_class
+FROM fact_all f JOIN dim d ON f.nutrient_id = d.id
+WHERE d.is_flavonoid = 1
+"""
+
+FOOD_FULL_PROFILE_SQL = WAREHOUSE_SQL + """
+SELECT f.fdc_id,
+       CAST(row_number() OVER (PARTITION BY f.fdc_id ORDER BY d.is_flavonoid, f.amount DESC NULLS LAST, f.nutrient_id)
+            AS INTEGER) AS position,
+       f.nutrient_id AS id, d.name, d.unit_name, f.amount, CAST(d.is_flavonoid AS INTEGER) AS is_flavonoid,
+       d.flavonoid_class
+FROM fact_all f JOIN dim d ON f.nutrient_id = d.id
+"""

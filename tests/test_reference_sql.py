@@ -26,6 +26,13 @@ CASES = {
     "duplicate_flavval_pairs": quality.DUPLICATE_FLAVVAL_PAIRS_SQL,
     "total_equals_components": quality.TOTAL_EQUALS_COMPONENTS_SQL,
     "staging_cross_checks": quality.STAGING_CROSS_CHECKS_SQL,
+    "column_profile": quality.COLUMN_PROFILE_SQL,
+    "branded_date_parse_audit": quality.BRANDED_DATE_PARSE_AUDIT_SQL,
+    "description_collation_groups": quality.DESCRIPTION_COLLATION_GROUPS_SQL,
+    "recovery_analysis": quality.RECOVERY_ANALYSIS_SQL,
+    "food_top_nutrients": reports.FOOD_TOP_NUTRIENTS_SQL,
+    "food_flavonoids": reports.FOOD_FLAVONOIDS_SQL,
+    "food_full_profile": reports.FOOD_FULL_PROFILE_SQL,
     "match_rate": reports.MATCH_RATE_SQL,
     "class_statistics": reports.CLASS_STATISTICS_SQL,
     "food_summary": reports.FOOD_SUMMARY_SQL,
