@@ -2,7 +2,6 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
-from pyspark.sql import functions as F
 
 from keybridge.functions import (
     blank_to_null, cell_date, cell_number, cell_text, exact_mean, fold_text, lenient_date, match_key, percent,
