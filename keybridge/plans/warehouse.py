@@ -134,6 +134,89 @@ class Warehouse:
         return final.get(name) or getattr(self, name)
 
 
+
+class PublishedWarehouse:
+    """The tables of a completed pipeline run, read back from where the run wrote them.
+
+    Reports over a published run read typed Parquet tables instead of
+    re-deriving them from the raw exports, which is how a warehouse this size
+    is meant to be queried day to day.  Attribute names match
+    :class:`Warehouse`, so the report functions take either.
+    """
+
+    def __init__(self, spark: SparkSession, run_dir: str):
+        self.spark = spark
+        self.run_dir = run_dir.rstrip("/")
+        self.spark.read.text(f"{self.run_dir}/_published")  # fails unless the run was published
+
+    def _loaded(self, name: str) -> DataFrame:
+        stored = self.spark.read.parquet(f"{self.run_dir}/loads/{name}")
+        return stored.where(F.col("load_status") == "loaded").drop("reasons", "source_row", "load_status")
+
+    def _table(self, name: str) -> DataFrame:
+        return self.spark.read.parquet(f"{self.run_dir}/tables/{name}")
+
+    @cached_property
+    def food(self) -> DataFrame:
+        return self._loaded("food")
+
+    @cached_property
+    def nutrient(self) -> DataFrame:
+        return self._loaded("nutrient")
+
+    @cached_property
+    def survey_fndds_food(self) -> DataFrame:
+        return self._loaded("survey_fndds_food")
+
+    @cached_property
+    def sr_legacy_food(self) -> DataFrame:
+        return self._loaded("sr_legacy_food")
+
+    @cached_property
+    def branded_food(self) -> DataFrame:
+        return self._loaded("branded_food")
+
+    @cached_property
+    def fact(self) -> DataFrame:
+        return self._loaded("food_nutrient")
+
+    @cached_property
+    def dimension(self) -> DataFrame:
+        return broadcast_if_small(self._table("nutrient"), DIMENSION_BROADCAST_ROWS)
+
+    @cached_property
+    def fact_all(self) -> DataFrame:
+        return self._table("food_nutrient")
+
+    @property
+    def measurements(self) -> DataFrame:
+        return self.fact_all
+
+    @cached_property
+    def tmp_flavdesc(self) -> DataFrame:
+        return self._table("tmp_flavdesc")
+
+    @cached_property
+    def tmp_mainfooddesc(self) -> DataFrame:
+        return self._table("tmp_mainfooddesc")
+
+    @cached_property
+    def tmp_flavval(self) -> DataFrame:
+        return self._table("tmp_flavval")
+
+    @property
+    def values(self) -> DataFrame:
+        return self.tmp_flavval
+
+    @cached_property
+    def unmatched_flavonoid(self) -> DataFrame:
+        return self._table("unmatched_flavonoid")
+
+    @property
+    def unmatched_rows(self) -> DataFrame:
+        return self.unmatched_flavonoid
+
+
 def exact_mean_sql(col: str) -> str:
     """DuckDB text for the mean of a decimal(., 4) column, rounded half up to 4 places exactly."""
     total = f"CAST(sum({col}) * 10000 AS HUGEINT)"

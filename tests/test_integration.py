@@ -94,3 +94,21 @@ def test_odd_tables_conserve_workbook_rows(spark, data_dir):
     assert matched_once + w.unmatched_rows.count() == staged
     checks = {r.check: r for r in jobs.conservation_check(spark, f"{data_dir}/odd").collect()}
     assert checks["anti_join_agree"].passed is True and checks["audit_before"].observed == 0
+
+
+def test_published_run_gives_the_same_reports(spark, data_dir):
+    from keybridge.plans import reports
+    from keybridge.plans.warehouse import PublishedWarehouse
+    from keybridge.session import new_run_dir
+
+    src = f"{data_dir}/sf0.001"
+    run_dir = new_run_dir(spark, "published-test")
+    counts = {r.table_name: r.row_cnt for r in runs.run_pipeline(spark, src, run_dir).collect()}
+    assert counts == {r.table_name: r.row_cnt for r in jobs.table_row_counts(spark, src).collect()}
+    # A restart of a completed run repeats nothing and gives the same counts.
+    again = {r.table_name: r.row_cnt for r in runs.run_pipeline(spark, src, run_dir).collect()}
+    assert again == counts
+    p, w = PublishedWarehouse(spark, run_dir), Warehouse(spark, src)
+    a = reports.class_statistics(p.measurements, p.dimension)
+    b = reports.class_statistics(w.measurements, w.dimension)
+    assert sorted(a.collect()) == sorted(b.collect())
