@@ -85,3 +85,28 @@ def test_conform_collects_every_reason_in_order(spark):
 def test_check_suite(spark):
     suite = check_suite(spark, {"a": F.lit(3), "b": F.lit(1)}, {"b": F.col("a") - 2}).collect()
     assert [(r.check, r.observed, r.expected, r.passed) for r in suite] == [("a", 3, None, None), ("b", 1, 1, True)]
+
+
+def test_approx_profile_within_five_percent_and_exact_when_small(spark):
+    from keybridge.operators import approx_column_profile
+
+    df = spark.range(0, 60000).select(
+        F.col("id").alias("big"), (F.col("id") % 700).cast("string").alias("small"),
+        F.when(F.col("id") % 3 == 0, F.lit("")).otherwise(F.lit("x")).alias("blanky"),
+    )
+    got = {r.column_name: r for r in approx_column_profile(df).collect()}
+    assert abs(got["big"].approx_distinct - 60000) <= 0.05 * 60000
+    assert got["small"].approx_distinct == 700 and got["small"].blank_cnt == 0
+    assert got["blanky"].approx_distinct == 1 and got["blanky"].blank_cnt == 20000
+
+
+def test_collation_groups_and_recovery_keys(spark):
+    from keybridge.plans import quality
+
+    # Descriptions made up for the test: case, accent and trailing-space variants of one text.
+    food = spark.createDataFrame(
+        [(1, "Crème brûlée"), (2, "creme brulee  "), (3, "CREME BRULEE"), (4, " creme brulee"), (5, None)],
+        "fdc_id long, description string",
+    )
+    rows = quality.description_collation_groups(food).collect()
+    assert [(r.representative, r.spellings, r.foods) for r in rows] == [("CREME BRULEE", 3, 3)]
