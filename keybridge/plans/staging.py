@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, NumericType, StringType, TimestampNTZType, TimestampType
 
-from keybridge.functions import cell_date, cell_number, cell_text
+from keybridge.functions import apply_converters, cell_date, cell_number, cell_text
 from keybridge.operators.ids import assign_ids
 
 CELLS = "cells"
@@ -56,43 +56,65 @@ def drop_blank_rows(sheet: DataFrame) -> DataFrame:
     return sheet.where(filled)
 
 
-def _at(i: int) -> Column:
-    return F.get(F.col(CELLS), i)
+def _integer(c: Column) -> Column:
+    return cell_number(c, "bigint")
+
+
+def _small_integer(c: Column) -> Column:
+    return cell_number(c, "int")
+
+
+def _value(c: Column) -> Column:
+    return cell_number(c, "decimal(10,4)")
+
+
+# Each sheet's cells, by position: output column and the converter that types it.
+FLAVDESC_CELLS = (
+    ("nutrient_code", _integer),
+    ("flavonoid_description", cell_text),
+    ("flavonoid_class", cell_text),
+    ("tagname", cell_text),
+    ("unit", cell_text),
+    ("decimals", _small_integer),
+)
+MAINFOODDESC_CELLS = (
+    ("food_code", _integer),
+    ("start_date", cell_date),
+    ("end_date", cell_date),
+    ("main_food_description", cell_text),
+)
+FLAVVAL_CELLS = (
+    ("food_code", _integer),
+    ("nutrient_code", _integer),
+    ("start_date", cell_date),
+    ("end_date", cell_date),
+    ("nutrient_value", _value),
+)
+
+
+def type_cells(sheet: DataFrame, cells, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Drop empty rows, bind cells by position and type them in one projection."""
+    positional = drop_blank_rows(sheet).select(
+        *keep, *[F.get(F.col(CELLS), i).alias(name) for i, (name, _) in enumerate(cells)]
+    )
+    converters = {name: (lambda c: c) for name in keep}
+    converters.update({name: fn for name, fn in cells})
+    return apply_converters(positional, converters)
 
 
 def stage_flavdesc(sheet: DataFrame) -> DataFrame:
     """Compound sheet: code, description, class, tag name, unit, decimals."""
-    return drop_blank_rows(sheet).select(
-        cell_number(_at(0), "bigint").alias("nutrient_code"),
-        cell_text(_at(1)).alias("flavonoid_description"),
-        cell_text(_at(2)).alias("flavonoid_class"),
-        cell_text(_at(3)).alias("tagname"),
-        cell_text(_at(4)).alias("unit"),
-        cell_number(_at(5), "int").alias("decimals"),
-    )
+    return type_cells(sheet, FLAVDESC_CELLS)
 
 
 def stage_mainfooddesc(sheet: DataFrame) -> DataFrame:
     """Food dictionary sheet: code, validity dates cut to dates, description."""
-    return drop_blank_rows(sheet).select(
-        cell_number(_at(0), "bigint").alias("food_code"),
-        cell_date(_at(1)).alias("start_date"),
-        cell_date(_at(2)).alias("end_date"),
-        cell_text(_at(3)).alias("main_food_description"),
-    )
+    return type_cells(sheet, MAINFOODDESC_CELLS)
 
 
 def flavval_values(sheet: DataFrame) -> DataFrame:
     """Measurement sheet typed, with its source position but no id yet."""
-    return drop_blank_rows(sheet).select(
-        "source_file",
-        "row_no",
-        cell_number(_at(0), "bigint").alias("food_code"),
-        cell_number(_at(1), "bigint").alias("nutrient_code"),
-        cell_date(_at(2)).alias("start_date"),
-        cell_date(_at(3)).alias("end_date"),
-        cell_number(_at(4), "decimal(10,4)").alias("nutrient_value"),
-    )
+    return type_cells(sheet, FLAVVAL_CELLS, keep=("source_file", "row_no"))
 
 
 def stage_flavval(sheet: DataFrame, keep_source: bool = False) -> DataFrame:
