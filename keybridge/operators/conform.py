@@ -31,14 +31,19 @@ def _raw(col: Col) -> Column:
     return blank_to_null(F.col(col.name).cast("string")) if col.in_source else F.lit(None).cast("string")
 
 
-def violations(spec: TableSpec) -> Column:
-    """Every violated rule, joined by '; ': NULL rules, then parse rules, then widths."""
+def violations(spec: TableSpec, native: frozenset[str] = frozenset()) -> Column:
+    """Every violated rule, joined by '; ': NULL rules, then parse rules, then widths.
+
+    Columns named in ``native`` already arrive with their declared type and
+    cannot fail to parse.
+    """
     rules: list[Column] = []
     for c in spec.columns:
         if not c.nullable and c.in_source:
-            rules.append(F.when(_raw(c).isNull(), F.lit(f"{c.name} null")))
+            value = F.col(c.name) if c.name in native else _raw(c)
+            rules.append(F.when(value.isNull(), F.lit(f"{c.name} null")))
     for c in spec.columns:
-        if c.strict and c.in_source and c.dtype != "string":
+        if c.strict and c.in_source and c.dtype != "string" and c.name not in native:
             raw = _raw(c)
             rules.append(F.when(raw.isNotNull() & typed_value(raw, c).isNull(), F.lit(f"{c.name} invalid")))
     for c in spec.columns:
@@ -49,10 +54,12 @@ def violations(spec: TableSpec) -> Column:
     return F.concat_ws("; ", *rules)
 
 
-def typed_columns(spec: TableSpec) -> list[Column]:
+def typed_columns(spec: TableSpec, native: frozenset[str] = frozenset()) -> list[Column]:
     out = []
     for c in spec.columns:
-        if c.in_source:
+        if c.name in native:
+            value = F.col(c.name)
+        elif c.in_source:
             value = typed_value(_raw(c), c)
         else:
             value = F.lit(c.default)
@@ -84,7 +91,13 @@ def conform(raw: DataFrame, spec: TableSpec) -> Conformed:
     result is lazy; a writer stores rows and rejects in one pass through
     :func:`keybridge.sources.tables.write_conformed`.
     """
+    types = dict(raw.dtypes)
+    # Source columns already stored with their declared non-text type are used as they are.
+    native = frozenset(
+        c.name for c in spec.columns
+        if c.in_source and c.dtype != "string" and types.get(c.name) == c.dtype
+    )
     source = F.struct(*[F.col(n).cast("string").alias(n) for n in spec.source_names])
-    tagged = raw.select(*typed_columns(spec), violations(spec).alias(REASONS), source.alias(SOURCE))
+    tagged = raw.select(*typed_columns(spec, native), violations(spec, native).alias(REASONS), source.alias(SOURCE))
     tagged = tagged.withColumn(SOURCE, F.when(F.col(REASONS) != "", F.col(SOURCE)))
     return Conformed(tagged, spec)

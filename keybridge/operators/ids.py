@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keybridge.session import work_dir
@@ -26,16 +26,18 @@ _LOCAL_BITS = 33
 _M, _P, _L = "_kb_mono", "_kb_part", "_kb_local"
 
 
-def _partitions(spark: SparkSession, partitions: int | None) -> int:
+def _partitions(df: DataFrame, partitions: int | None) -> int:
+    """Explicit count, else as many as the input has (its file splits follow its size),
+    and never fewer than the session's shuffle partitions."""
     if partitions:
         return partitions
-    return max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
+    shuffle = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    return max(1, shuffle, df.rdd.getNumPartitions())
 
 
 def _sorted_positions(df: DataFrame, order: Sequence[Column | str], partitions: int | None) -> DataFrame:
-    spark = df.sparkSession
-    work_dir(spark)
-    n = _partitions(spark, partitions)
+    work_dir(df.sparkSession)
+    n = _partitions(df, partitions)
     keyed = (
         df.repartitionByRange(n, *order)
         .sortWithinPartitions(*order)
