@@ -53,10 +53,21 @@ def _report(title: str, suite: DataFrame) -> list:
     return rows
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def _fs_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    p, fs = _fs_path(spark, path)
+    return fs.exists(p)
+
+
+def _touch(spark: SparkSession, path: str) -> None:
+    """Create an empty marker file in the shared file system."""
+    p, fs = _fs_path(spark, path)
+    fs.create(p, True).close()
 
 
 @dataclass
@@ -260,7 +271,7 @@ def run_pipeline(spark: SparkSession, source_dir: str, run_dir: str | None = Non
         return _exists(spark, f"{run_dir}/done/{name}")
 
     def mark(name: str) -> None:
-        spark.range(1).write.mode("overwrite").parquet(f"{run_dir}/done/{name}")
+        _touch(spark, f"{run_dir}/done/{name}")
 
     for name in LOAD_ORDER:
         if not done(f"load_{name}"):
