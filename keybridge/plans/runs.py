@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keybridge.functions import iso_date
+from keybridge.operators.checks import require
 from keybridge.operators.conform import typed_columns
 from keybridge.plans import integrate, loads, quality, staging
 from keybridge.plans.food_specs import (
@@ -47,12 +48,20 @@ _STAGERS = {
 }
 
 
-def _report(title: str, suite: DataFrame) -> list:
-    rows = suite.collect()
+def _report(title: str, suite: DataFrame, gate: tuple[str, ...] = ()) -> list:
+    """Collect and log a check suite (a handful of rows); raise if a gating check failed."""
+    rows = require(suite, list(gate)) if gate else suite.collect()
     log.info("%s: %s", title, [r.asDict() for r in rows])
     return rows
 
 
+# Checks that must pass before a step's result is used: id integrity of the
+# append, flags of the appended rows, and the two forms of the unmatched set.
+POST_INSERT_GATE = ("row_delta", "min_new_id", "max_new_id", "unflagged")
+CONSERVATION_GATE = ("audit_before", "anti_join_agree")
+EXTENSION_GATE = ("key_conflicts", "size_after", "flagged_after", "staged_found", "staged_missing")
+
+
 def _fs_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -116,7 +125,8 @@ def extend_dimension_step(nutrient: DataFrame, staged_desc: DataFrame, out_dir:
     path = f"{out_dir}/nutrient"
     after.write.mode("overwrite").parquet(path)
     stored = read_table(spark, path, NUTRIENT.ddl())
-    checks = _report("dimension extension checks", quality.dimension_extension_checks(nutrient, staged_desc, stored))
+    checks = _report("dimension extension checks", quality.dimension_extension_checks(nutrient, staged_desc, stored),
+                     EXTENSION_GATE)
     return StepResult("nutrient", path, stored, {"checks": checks})
 
 
@@ -134,7 +144,8 @@ def integrate_step(fact_path: str, values: DataFrame, bridge: DataFrame, food: D
     appended.write.mode("append").parquet(fact_path)
     after = read_table(spark, fact_path, FOOD_NUTRIENT.ddl())
     before = after.where(F.col("id") <= offset)
-    checks = _report("post-insert checks", quality.post_insert_checks(before, after, offset, food, dim))
+    checks = _report("post-insert checks", quality.post_insert_checks(before, after, offset, food, dim),
+                     POST_INSERT_GATE)
     new_rows = after.where(F.col("id") > offset)
     inserted = after.count() - before_rows
     log.info("rows inserted into %s: %d", fact_path, inserted)
@@ -309,7 +320,7 @@ def run_pipeline(spark: SparkSession, source_dir: str, run_dir: str | None = Non
     }
     audit = final["unmatched_flavonoid"]
     _report("conservation", quality.conservation_check(
-        staged["tmp_flavval"], loaded["survey_fndds_food"], final["food_nutrient"], dim, audit))
+        staged["tmp_flavval"], loaded["survey_fndds_food"], final["food_nutrient"], dim, audit), CONSERVATION_GATE)
     counts = {name: final[name].count() for name in WAREHOUSE_TABLES}
     spark.createDataFrame([(json.dumps({"tables": tables, "row_counts": counts}),)], "manifest string") \
         .coalesce(1).write.mode("overwrite").text(f"{run_dir}/_published")
