@@ -34,7 +34,7 @@ def read_export_csv(spark: SparkSession, path: str, name: str, bind: str = "posi
 
 
 def remove_junk(raw: DataFrame) -> DataFrame:
-    """Drop the junk food record; rows whose key is NULL or not a number stay for the spec to judge."""
+    """Drop the junk food record; rows whose key is NULL or not a number stay, for the spec rules to decide."""
     key = F.col("fdc_id").cast("string").try_cast("bigint")
     return raw.where(~F.coalesce(key == F.lit(JUNK_FOOD_KEY), F.lit(False)))
 
