@@ -34,7 +34,7 @@ from keybridge.plans.food_specs import (
     UNMATCHED_DDL,
     WAREHOUSE_TABLES,
 )
-from keybridge.session import new_run_dir
+from keybridge.session import new_run_dir, work_dir
 from keybridge.sources.csv import write_csv
 from keybridge.sources.tables import read_table
 
@@ -98,6 +98,10 @@ def stage_sheet(sheet_rows: DataFrame, table: str, out_dir: str, csv_by_file: bo
     started = time.monotonic()
     spark = sheet_rows.sparkSession
     path = f"{out_dir}/{table}"
+    # Decoding a workbook is Python work done once: the decoded rows are checkpointed,
+    # so counting and the sampling behind id assignment read them instead of the file.
+    work_dir(spark)
+    sheet_rows = sheet_rows.checkpoint(eager=True)
     staged = _STAGERS[table](sheet_rows) if table != "tmp_flavval" else staging.stage_flavval(sheet_rows, keep_source=csv_by_file)
     staged.write.mode("overwrite").parquet(path)
     stored = spark.read.parquet(path)
