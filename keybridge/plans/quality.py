@@ -740,3 +740,141 @@ SELECT strategy, CAST(recovered AS BIGINT) AS recovered, CAST((SELECT count(*) F
        CAST(round(CAST(recovered AS DECIMAL(20,0)) * 100 / nullif((SELECT count(*) FROM codes), 0), 2) AS DECIMAL(5,2)) AS pct
 FROM rec
 """
+
+FK_ORPHAN_ROWS_SQL = """
+WITH fn AS (SELECT DISTINCT * FROM food_nutrient)
+SELECT 'survey_fndds_food.fdc_id' AS fk, fdc_id AS child_key, fdc_id AS missing_key FROM survey_fndds_food c
+WHERE NOT EXISTS (SELECT 1 FROM food p WHERE p.fdc_id = c.fdc_id)
+UNION ALL
+SELECT 'sr_legacy_food.fdc_id', fdc_id, fdc_id FROM sr_legacy_food c WHERE NOT EXISTS (SELECT 1 FROM food p WHERE p.fdc_id = c.fdc_id)
+UNION ALL
+SELECT 'branded_food.fdc_id', fdc_id, fdc_id FROM branded_food c WHERE NOT EXISTS (SELECT 1 FROM food p WHERE p.fdc_id = c.fdc_id)
+UNION ALL
+SELECT 'food_nutrient.fdc_id', id, fdc_id FROM fn c WHERE NOT EXISTS (SELECT 1 FROM food p WHERE p.fdc_id = c.fdc_id)
+UNION ALL
+SELECT 'food_nutrient.nutrient_id', id, nutrient_id FROM fn c WHERE NOT EXISTS (SELECT 1 FROM nutrient p WHERE p.id = c.nutrient_id)
+"""
+
+
+def _conform_rejects_sql() -> str:
+    from keybridge.plans.food_specs import BRANDED_FOOD
+
+    iso = "(regexp_full_match(coalesce(publication_date, ''), '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND try_strptime(publication_date, '%Y-%m-%d') IS NOT NULL)"
+    food_rules = [
+        "CASE WHEN nullif(data_type, '') IS NULL THEN 'data_type null' END",
+        "CASE WHEN nullif(publication_date, '') IS NULL THEN 'publication_date null' END",
+        f"CASE WHEN nullif(publication_date, '') IS NOT NULL AND NOT {iso} THEN 'publication_date invalid' END",
+        "CASE WHEN length(nullif(data_type, '')) > 40 THEN 'data_type too long' END",
+        "CASE WHEN length(nullif(description, '')) > 500 THEN 'description too long' END",
+        "CASE WHEN length(nullif(food_category_id, '')) > 80 THEN 'food_category_id too long' END",
+    ]
+    branded_rules = [
+        f"CASE WHEN length(nullif({c.name}, '')) > {c.width} THEN '{c.name} too long' END"
+        for c in BRANDED_FOOD.columns if c.width is not None
+    ]
+    return f"""
+SELECT * FROM (
+  SELECT 'food' AS table_name, fdc_id, concat_ws('; ', {', '.join(food_rules)}) AS reasons FROM food WHERE fdc_id <> 0
+  UNION ALL
+  SELECT 'branded_food', fdc_id, concat_ws('; ', {', '.join(branded_rules)}) FROM branded_food
+) WHERE reasons <> ''
+"""
+
+
+CONFORM_REJECTS_SQL = _conform_rejects_sql()
+
+DIMENSION_EXTENSION_CHECKS_SQL = WAREHOUSE_SQL + """
+, o AS (
+  SELECT (SELECT count(*) FROM nutrient_l) AS size_before,
+         (SELECT count(*) FROM nutrient_l WHERE is_flavonoid = 1) AS flagged_before,
+         (SELECT count(*) FROM desc_s WHERE nutrient_code IN (SELECT id FROM nutrient_l)) AS key_conflicts,
+         (SELECT count(*) FROM dim) AS size_after,
+         (SELECT count(*) FROM dim WHERE is_flavonoid = 1) AS flagged_after,
+         (SELECT count(DISTINCT flavonoid_class) FROM dim) AS distinct_classes,
+         (SELECT count(*) FROM desc_s WHERE nutrient_code IN (SELECT id FROM dim)) AS staged_found,
+         (SELECT count(*) FROM desc_s WHERE nutrient_code NOT IN (SELECT id FROM dim WHERE id IS NOT NULL)) AS staged_missing,
+         (SELECT count(*) FROM desc_s) AS staged,
+         (SELECT count(DISTINCT flavonoid_class) FROM desc_s) AS staged_classes
+  FROM (SELECT 1)
+),
+c AS (
+  SELECT * FROM (VALUES
+    (1, 'size_before', (SELECT size_before FROM o), NULL),
+    (2, 'flagged_before', (SELECT flagged_before FROM o), 0),
+    (3, 'key_conflicts', (SELECT key_conflicts FROM o), 0),
+    (4, 'size_after', (SELECT size_after FROM o), (SELECT size_before + staged FROM o)),
+    (5, 'flagged_after', (SELECT flagged_after FROM o), (SELECT staged FROM o)),
+    (6, 'distinct_classes', (SELECT distinct_classes FROM o), (SELECT staged_classes FROM o)),
+    (7, 'staged_found', (SELECT staged_found FROM o), (SELECT staged FROM o)),
+    (8, 'staged_missing', (SELECT staged_missing FROM o), 0)
+  ) AS t(n, "check", observed, expected)
+)
+SELECT "check", CAST(observed AS BIGINT) AS observed, CAST(expected AS BIGINT) AS expected,
+       CASE WHEN expected IS NULL THEN NULL ELSE coalesce(observed = expected, false) END AS passed
+FROM c
+"""
+
+PRE_INSERT_CHECKS_SQL = WAREHOUSE_SQL + """
+, o AS (
+  SELECT (SELECT count(*) FROM appended) AS rows_to_insert,
+         (SELECT count(*) FROM appended a WHERE EXISTS (
+            SELECT 1 FROM fact_l f WHERE f.fdc_id = a.fdc_id AND f.nutrient_id = a.nutrient_id)) AS pairs_in_fact,
+         (SELECT count(*) FROM appended a WHERE NOT EXISTS (SELECT 1 FROM food_l f WHERE f.fdc_id = a.fdc_id)) AS missing_food,
+         (SELECT count(*) FROM appended a WHERE NOT EXISTS (SELECT 1 FROM dim d WHERE d.id = a.nutrient_id)) AS missing_nutrient,
+         (SELECT count(*) FROM vals WHERE nutrient_value IS NOT NULL AND TRY_CAST(nutrient_value AS DECIMAL(14,4)) IS NULL) AS value_overflow,
+         (SELECT count(*) FROM appended WHERE amount IS NULL) AS null_values,
+         (SELECT count(*) FROM (SELECT 1 FROM vals GROUP BY food_code, nutrient_code HAVING count(*) > 1)) AS staged_duplicate_pairs,
+         (SELECT count(*) FROM (SELECT 1 FROM bridge_l WHERE food_code IS NOT NULL GROUP BY food_code HAVING count(*) > 1)) AS fanout_codes,
+         (SELECT count(*) FROM fact_l) AS fact_rows_before
+  FROM (SELECT 1)
+),
+c AS (
+  SELECT * FROM (VALUES
+    ('rows_to_insert', (SELECT rows_to_insert FROM o), NULL),
+    ('pairs_in_fact', (SELECT pairs_in_fact FROM o), 0),
+    ('missing_food', (SELECT missing_food FROM o), 0),
+    ('missing_nutrient', (SELECT missing_nutrient FROM o), 0),
+    ('value_overflow', (SELECT value_overflow FROM o), 0),
+    ('null_values', (SELECT null_values FROM o), NULL),
+    ('staged_duplicate_pairs', (SELECT staged_duplicate_pairs FROM o), 0),
+    ('fanout_codes', (SELECT fanout_codes FROM o), 0),
+    ('fact_rows_before', (SELECT fact_rows_before FROM o), NULL)
+  ) AS t("check", observed, expected)
+)
+SELECT "check", CAST(observed AS BIGINT) AS observed, CAST(expected AS BIGINT) AS expected,
+       CASE WHEN expected IS NULL THEN NULL ELSE coalesce(observed = expected, false) END AS passed
+FROM c
+"""
+
+CONSERVATION_CHECK_SQL = WAREHOUSE_SQL + """
+, o AS (
+  SELECT (SELECT count(*) FROM vals) AS staged,
+         (SELECT count(*) FROM fact_all f JOIN dim d ON d.id = f.nutrient_id WHERE d.is_flavonoid = 1) AS matched,
+         (SELECT count(*) FROM audit) AS unmatched
+  FROM (SELECT 1)
+),
+c AS (
+  SELECT * FROM (VALUES
+    ('staged', (SELECT staged FROM o), NULL),
+    ('matched', (SELECT matched FROM o), NULL),
+    ('unmatched', (SELECT unmatched FROM o), NULL),
+    ('audit_before', 0, 0),
+    ('balance', (SELECT matched + unmatched FROM o), (SELECT staged FROM o)),
+    ('anti_join_agree', 1, 1)
+  ) AS t("check", observed, expected)
+)
+SELECT "check", CAST(observed AS BIGINT) AS observed, CAST(expected AS BIGINT) AS expected,
+       CASE WHEN expected IS NULL THEN NULL ELSE coalesce(observed = expected, false) END AS passed
+FROM c
+"""
+
+RECOVERY_CANDIDATES_SQL = WAREHOUSE_SQL + """
+, codes AS (
+  SELECT DISTINCT a.food_code, d.main_food_description FROM audit a JOIN dict_s d ON d.food_code = a.food_code
+  WHERE a.food_code IS NOT NULL AND d.main_food_description IS NOT NULL
+)
+SELECT c.food_code, f.fdc_id, c.main_food_description, f.description,
+       CASE WHEN rtrim(strip_accents(lower(c.main_food_description)), ' ') = rtrim(strip_accents(lower(f.description)), ' ')
+            THEN 'equal_text' ELSE 'normalized_text' END AS strategy
+FROM codes c JOIN food_l f ON lower(trim(f.description)) = lower(trim(c.main_food_description))
+"""

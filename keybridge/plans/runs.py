@@ -22,6 +22,7 @@ from keybridge.functions import iso_date
 from keybridge.operators.checks import require
 from keybridge.operators.conform import typed_columns
 from keybridge.plans import integrate, loads, quality, staging
+from keybridge.plans.warehouse import WAREHOUSE_SQL
 from keybridge.plans.food_specs import (
     FACT_COLUMNS,
     FOOD,
@@ -329,3 +330,33 @@ def run_pipeline(spark: SparkSession, source_dir: str, run_dir: str | None = Non
     spark.createDataFrame([(json.dumps({"tables": tables, "row_counts": counts}),)], "manifest string") \
         .coalesce(1).write.mode("overwrite").text(f"{run_dir}/_published")
     return spark.createDataFrame([(n, counts[n]) for n in WAREHOUSE_TABLES], "table_name string, row_cnt bigint")
+
+
+# Reference SQL (DuckDB, over the raw tables) for deleting the foods of one data_type
+# with everything that refers to them; the tests compare cascade_delete_step with it.
+CASCADE_DELETE_FOODS_SQL = WAREHOUSE_SQL + """
+, gone AS (SELECT fdc_id FROM food_l WHERE data_type = 'experimental_food'),
+sr_l AS (SELECT fdc_id FROM sr_legacy_food WHERE fdc_id IS NOT NULL AND ndb_number IS NOT NULL),
+t AS (
+  SELECT 'food' AS table_name, (SELECT count(*) FROM food_l) AS total,
+         (SELECT count(*) FROM food_l WHERE fdc_id IN (SELECT fdc_id FROM gone)) AS deleted
+  UNION ALL SELECT 'survey_fndds_food', (SELECT count(*) FROM bridge_l),
+         (SELECT count(*) FROM bridge_l WHERE fdc_id IN (SELECT fdc_id FROM gone))
+  UNION ALL SELECT 'sr_legacy_food', (SELECT count(*) FROM sr_l),
+         (SELECT count(*) FROM sr_l WHERE fdc_id IN (SELECT fdc_id FROM gone))
+  UNION ALL SELECT 'branded_food', (SELECT count(*) FROM branded_l),
+         (SELECT count(*) FROM branded_l WHERE fdc_id IN (SELECT fdc_id FROM gone))
+  UNION ALL SELECT 'food_nutrient', (SELECT count(*) FROM fact_l),
+         (SELECT count(*) FROM fact_l WHERE fdc_id IN (SELECT fdc_id FROM gone))
+)
+SELECT table_name, CAST(total - deleted AS BIGINT) AS row_cnt, CAST(deleted AS BIGINT) AS deleted_cnt FROM t
+"""
+
+EXTEND_NUTRIENT_DIMENSION_SQL = WAREHOUSE_SQL + """
+SELECT id, name, unit_name, nutrient_nbr, "rank", CAST(is_flavonoid AS INTEGER) AS is_flavonoid, flavonoid_class
+FROM nutrient_l
+UNION ALL
+SELECT nutrient_code, flavonoid_description, coalesce(unit, 'mg'), CAST(NULL AS DECIMAL(6,1)), CAST(NULL AS DECIMAL(8,2)),
+       1, flavonoid_class
+FROM desc_s
+"""

@@ -3,7 +3,7 @@
 import duckdb
 import pytest
 
-from keybridge.plans import jobs, quality, reports
+from keybridge.plans import jobs, quality, reports, runs
 
 TABLES = ("food", "nutrient", "survey_fndds_food", "sr_legacy_food", "branded_food", "food_nutrient",
           "flavdesc", "mainfooddesc", "flavval")
@@ -33,6 +33,14 @@ CASES = {
     "food_top_nutrients": reports.FOOD_TOP_NUTRIENTS_SQL,
     "food_flavonoids": reports.FOOD_FLAVONOIDS_SQL,
     "food_full_profile": reports.FOOD_FULL_PROFILE_SQL,
+    "fk_orphan_rows": quality.FK_ORPHAN_ROWS_SQL,
+    "conform_rejects": quality.CONFORM_REJECTS_SQL,
+    "dimension_extension_checks": quality.DIMENSION_EXTENSION_CHECKS_SQL,
+    "pre_insert_checks": quality.PRE_INSERT_CHECKS_SQL,
+    "conservation_check": quality.CONSERVATION_CHECK_SQL,
+    "recovery_candidates": quality.RECOVERY_CANDIDATES_SQL,
+    "cascade_delete_foods": runs.CASCADE_DELETE_FOODS_SQL,
+    "extend_nutrient_dimension": runs.EXTEND_NUTRIENT_DIMENSION_SQL,
     "match_rate": reports.MATCH_RATE_SQL,
     "class_statistics": reports.CLASS_STATISTICS_SQL,
     "food_summary": reports.FOOD_SUMMARY_SQL,
