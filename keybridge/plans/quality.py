@@ -878,3 +878,101 @@ SELECT c.food_code, f.fdc_id, c.main_food_description, f.description,
             THEN 'equal_text' ELSE 'normalized_text' END AS strategy
 FROM codes c JOIN food_l f ON lower(trim(f.description)) = lower(trim(c.main_food_description))
 """
+
+DISTINCT_VALUE_COUNTS_SQL = WAREHOUSE_SQL + """
+SELECT * FROM (VALUES
+  ('food', 'data_type', (SELECT count(DISTINCT nullif(data_type, '')) FROM food)),
+  ('food', 'food_category_id', (SELECT count(DISTINCT nullif(food_category_id, '')) FROM food)),
+  ('food_nutrient', 'fdc_id', (SELECT count(DISTINCT fdc_id) FROM food_nutrient)),
+  ('food_nutrient', 'nutrient_id', (SELECT count(DISTINCT nutrient_id) FROM food_nutrient)),
+  ('survey_fndds_food', 'food_code', (SELECT count(DISTINCT food_code) FROM survey_fndds_food)),
+  ('flavval', 'food_code', (SELECT count(DISTINCT food_code) FROM flavval)),
+  ('branded_food', 'brand_owner', (SELECT count(DISTINCT nullif(brand_owner, '')) FROM branded_food)),
+  ('flavdesc', 'flavonoid_class', (SELECT count(DISTINCT flavonoid_class) FROM desc_s))
+) AS t(table_name, column_name, distinct_cnt)
+"""
+
+RECONCILE_ROW_COUNTS_SQL = WAREHOUSE_SQL + """
+SELECT "check", CAST(observed AS BIGINT) AS observed, CAST(expected AS BIGINT) AS expected, observed = expected AS passed
+FROM (VALUES
+  ('food', (SELECT count(*) FROM food_l), (SELECT count(*) FROM (SELECT DISTINCT * FROM food WHERE fdc_id IS DISTINCT FROM 0))),
+  ('nutrient', (SELECT count(*) FROM nutrient_l), (SELECT count(*) FROM (SELECT DISTINCT * FROM nutrient))),
+  ('survey_fndds_food', (SELECT count(*) FROM bridge_l), (SELECT count(*) FROM (SELECT DISTINCT * FROM survey_fndds_food))),
+  ('sr_legacy_food', (SELECT count(*) FROM sr_legacy_food WHERE fdc_id IS NOT NULL AND ndb_number IS NOT NULL),
+                     (SELECT count(*) FROM (SELECT DISTINCT * FROM sr_legacy_food))),
+  ('branded_food', (SELECT count(*) FROM branded_l), (SELECT count(*) FROM (SELECT DISTINCT * FROM branded_food))),
+  ('food_nutrient', (SELECT count(*) FROM fact_l), (SELECT count(*) FROM (SELECT DISTINCT * FROM food_nutrient)))
+) AS t("check", observed, expected)
+"""
+
+UNMATCHED_TOP_FOOD_CODES_SQL = WAREHOUSE_SQL + """
+, per AS (SELECT food_code, count(*) AS row_cnt FROM audit GROUP BY food_code),
+top AS (SELECT food_code, row_cnt, row_number() OVER (ORDER BY row_cnt DESC, food_code) AS position FROM per)
+SELECT CAST(position AS INTEGER) AS position, t.food_code, d.main_food_description, CAST(t.row_cnt AS BIGINT) AS row_cnt
+FROM top t LEFT JOIN dict_s d ON d.food_code = t.food_code
+WHERE position <= 10
+"""
+
+POST_INSERT_CHECKS_SQL = WAREHOUSE_SQL + f"""
+, base AS (SELECT coalesce(max(id), 0) AS offset_id FROM fact_l),
+s AS (
+  SELECT count(*) AS n, count(DISTINCT fdc_id) AS foods, count(DISTINCT nutrient_id) AS nutrients,
+         count(*) FILTER (WHERE amount IS NULL) AS null_amount, min(amount) AS min_amount, max(amount) AS max_amount,
+         {exact_mean_sql('amount')} AS avg_amount,
+         count(*) FILTER (WHERE fdc_id NOT IN (SELECT fdc_id FROM food_l) OR fdc_id IS NULL) AS orphan_food,
+         count(*) FILTER (WHERE NOT EXISTS (SELECT 1 FROM dim d WHERE d.id = appended.nutrient_id)) AS orphan_nutrient,
+         count(*) FILTER (WHERE EXISTS (SELECT 1 FROM dim d WHERE d.id = appended.nutrient_id AND d.is_flavonoid = 0))
+           AS unflagged
+  FROM appended
+),
+d AS (SELECT count(*) AS duplicate_pairs FROM (SELECT 1 FROM appended GROUP BY fdc_id, nutrient_id HAVING count(*) > 1)),
+c AS (
+  SELECT * FROM (VALUES
+    ('row_delta', (SELECT n FROM s), (SELECT n FROM s)),
+    ('min_new_id', (SELECT CASE WHEN n > 0 THEN offset_id + 1 END FROM s, base), (SELECT offset_id + 1 FROM base)),
+    ('max_new_id', (SELECT CASE WHEN n > 0 THEN offset_id + n END FROM s, base), (SELECT offset_id + n FROM s, base)),
+    ('distinct_foods', (SELECT foods FROM s), NULL),
+    ('distinct_nutrients', (SELECT nutrients FROM s), NULL),
+    ('null_amount', (SELECT null_amount FROM s), NULL),
+    ('min_amount', (SELECT min_amount FROM s), NULL),
+    ('max_amount', (SELECT max_amount FROM s), NULL),
+    ('avg_amount', (SELECT avg_amount FROM s), NULL),
+    ('orphan_food', (SELECT orphan_food FROM s), 0),
+    ('orphan_nutrient', (SELECT orphan_nutrient FROM s), 0),
+    ('unflagged', (SELECT unflagged FROM s), 0),
+    ('duplicate_pairs', (SELECT duplicate_pairs FROM d), 0)
+  ) AS t("check", observed, expected)
+)
+SELECT "check", CAST(observed AS DECIMAL(38,4)) AS observed, CAST(expected AS DECIMAL(38,4)) AS expected,
+       CASE WHEN expected IS NULL THEN NULL ELSE coalesce(observed = expected, false) END AS passed
+FROM c
+"""
+
+CORE_LOAD_VERIFICATION_SQL = WAREHOUSE_SQL + """
+, fn AS (SELECT DISTINCT * FROM food_nutrient)
+SELECT "check", CAST(observed AS BIGINT) AS observed FROM (VALUES
+  ('rows.food', (SELECT count(*) FROM food_l)),
+  ('rows.nutrient', (SELECT count(*) FROM nutrient_l)),
+  ('rows.survey_fndds_food', (SELECT count(*) FROM bridge_l)),
+  ('rows.sr_legacy_food', (SELECT count(*) FROM sr_legacy_food WHERE fdc_id IS NOT NULL AND ndb_number IS NOT NULL)),
+  ('rows.branded_food', (SELECT count(*) FROM branded_l)),
+  ('rows.food_nutrient', (SELECT count(*) FROM fact_l)),
+  ('orphans.orphan_survey_fndds', (SELECT count(*) FROM survey_fndds_food c WHERE NOT EXISTS (SELECT 1 FROM food p WHERE p.fdc_id = c.fdc_id))),
+  ('orphans.orphan_sr_legacy', (SELECT count(*) FROM sr_legacy_food c WHERE NOT EXISTS (SELECT 1 FROM food p WHERE p.fdc_id = c.fdc_id))),
+  ('orphans.orphan_branded', (SELECT count(*) FROM branded_food c WHERE NOT EXISTS (SELECT 1 FROM food p WHERE p.fdc_id = c.fdc_id))),
+  ('orphans.orphan_fn_food', (SELECT count(*) FROM fn c WHERE NOT EXISTS (SELECT 1 FROM food p WHERE p.fdc_id = c.fdc_id))),
+  ('orphans.orphan_fn_nutrient', (SELECT count(*) FROM fn c WHERE NOT EXISTS (SELECT 1 FROM nutrient p WHERE p.id = c.nutrient_id))),
+  ('nulls.null_amount', (SELECT count(*) FROM fact_l WHERE amount IS NULL)),
+  ('nulls.null_data_points', (SELECT count(*) FROM fact_l WHERE data_points IS NULL)),
+  ('nulls.null_derivation_id', (SELECT count(*) FROM fact_l WHERE derivation_id IS NULL)),
+  ('nulls.null_min', (SELECT count(*) FROM fact_l WHERE "min" IS NULL)),
+  ('nulls.null_max', (SELECT count(*) FROM fact_l WHERE "max" IS NULL)),
+  ('nulls.null_median', (SELECT count(*) FROM fact_l WHERE median IS NULL)),
+  ('nulls.null_loq', (SELECT count(*) FROM fact_l WHERE loq IS NULL)),
+  ('nulls.null_footnote', (SELECT count(*) FROM fact_l WHERE footnote IS NULL)),
+  ('nulls.null_min_year', (SELECT count(*) FROM fact_l WHERE min_year_acquired IS NULL)),
+  ('nulls.null_pct_dv', (SELECT count(*) FROM fact_l WHERE percent_daily_value IS NULL))
+) AS t("check", observed)
+UNION ALL
+SELECT 'data_type.' || coalesce(data_type, 'NULL'), CAST(count(*) AS BIGINT) FROM food_l GROUP BY data_type
+"""

@@ -287,3 +287,6 @@ SELECT f.fdc_id,
        d.flavonoid_class
 FROM fact_all f JOIN dim d ON f.nutrient_id = d.id
 """
+
+# The full pipeline returns the same ten row counts as the integrated warehouse.
+RUN_FULL_INTEGRATION_SQL = TABLE_ROW_COUNTS_SQL

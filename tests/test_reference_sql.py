@@ -41,6 +41,12 @@ CASES = {
     "recovery_candidates": quality.RECOVERY_CANDIDATES_SQL,
     "cascade_delete_foods": runs.CASCADE_DELETE_FOODS_SQL,
     "extend_nutrient_dimension": runs.EXTEND_NUTRIENT_DIMENSION_SQL,
+    "distinct_value_counts": quality.DISTINCT_VALUE_COUNTS_SQL,
+    "reconcile_row_counts": quality.RECONCILE_ROW_COUNTS_SQL,
+    "unmatched_top_food_codes": quality.UNMATCHED_TOP_FOOD_CODES_SQL,
+    "post_insert_checks": quality.POST_INSERT_CHECKS_SQL,
+    "core_load_verification": quality.CORE_LOAD_VERIFICATION_SQL,
+    "run_full_integration": reports.RUN_FULL_INTEGRATION_SQL,
     "match_rate": reports.MATCH_RATE_SQL,
     "class_statistics": reports.CLASS_STATISTICS_SQL,
     "food_summary": reports.FOOD_SUMMARY_SQL,
