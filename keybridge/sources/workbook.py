@@ -20,6 +20,7 @@ import re
 import zipfile
 from collections.abc import Iterator, Sequence
 from datetime import datetime, timedelta
+from functools import lru_cache
 from xml.etree.ElementTree import iterparse
 
 import pyarrow as pa
@@ -103,6 +104,7 @@ def _column_index(ref: str) -> int:
     return n - 1
 
 
+@lru_cache(maxsize=65536)
 def _serial_to_iso(text: str, date1904: bool) -> str:
     base = datetime(1904, 1, 1) if date1904 else datetime(1899, 12, 30)
     moment = base + timedelta(days=float(text))
@@ -110,23 +112,23 @@ def _serial_to_iso(text: str, date1904: bool) -> str:
     return moment.strftime("%Y-%m-%dT%H:%M:%S")
 
 
-def _cell(el, strings: list[str], date_styles: list[bool], date1904: bool) -> dict | None:
-    t = el.get("t", "n")
-    v = el.find(_MAIN + "v")
+_V, _IS, _T, _ROW = _MAIN + "v", _MAIN + "is", _MAIN + "t", _MAIN + "row"
+_DIGITS = "0123456789"
+
+
+def _cell(el, strings: list[str], is_date, date1904: bool) -> tuple | None:
+    t = el.get("t")
     if t == "inlineStr":
-        node = el.find(_MAIN + "is")
-        text = "".join(x.text or "" for x in node.iter(_MAIN + "t")) if node is not None else None
-        return None if text is None else {"kind": "s", "text": text}
-    if v is None or v.text is None:
+        node = el.find(_IS)
+        return None if node is None else ("s", "".join(x.text or "" for x in node.iter(_T)))
+    v = el.findtext(_V)
+    if v is None:
         return None
+    if t is None or t == "n":
+        return ("d", _serial_to_iso(v, date1904)) if is_date(el.get("s")) else ("n", v)
     if t == "s":
-        return {"kind": "s", "text": strings[int(v.text)]}
-    if t in ("str", "e", "b"):
-        return {"kind": {"str": "s"}.get(t, t), "text": v.text}
-    style = int(el.get("s", "0"))
-    if style < len(date_styles) and date_styles[style]:
-        return {"kind": "d", "text": _serial_to_iso(v.text, date1904)}
-    return {"kind": "n", "text": v.text}
+        return ("s", strings[int(v)])
+    return ("s" if t == "str" else t, v)
 
 
 def iter_sheet_rows(content: bytes, sheet: str, skip_header: bool = True) -> Iterator[tuple[int, list]]:
@@ -136,18 +138,32 @@ def iter_sheet_rows(content: bytes, sheet: str, skip_header: bool = True) -> Ite
     if sheet not in paths:
         raise KeyError(f"workbook has no sheet {sheet!r}; it has {sorted(paths)}")
     strings, date_styles = _shared_strings(zf), _date_styles(zf)
+    style_is_date: dict = {None: bool(date_styles and date_styles[0])}
+
+    def is_date(style):
+        known = style_is_date.get(style)
+        if known is None:
+            i = int(style)
+            known = style_is_date[style] = i < len(date_styles) and date_styles[i]
+        return known
+
+    columns: dict[str, int] = {}
     row_no = 0
     for _, el in iterparse(zf.open(paths[sheet]), events=("end",)):
-        if el.tag != _MAIN + "row":
+        if el.tag != _ROW:
             continue
         row_no = int(el.get("r", row_no + 1))
         cells: list = []
-        for c in el.iter(_MAIN + "c"):
+        for c in el:
             ref = c.get("r")
-            pos = _column_index(ref) if ref else len(cells)
-            while len(cells) < pos:
-                cells.append(None)
-            cells.append(_cell(c, strings, date_styles, date1904))
+            if ref:
+                letters = ref.rstrip(_DIGITS)
+                pos = columns.get(letters)
+                if pos is None:
+                    pos = columns[letters] = _column_index(letters)
+                if pos > len(cells):
+                    cells.extend([None] * (pos - len(cells)))
+            cells.append(_cell(c, strings, is_date, date1904))
         el.clear()
         if skip_header and row_no == 1:
             continue
