@@ -35,7 +35,7 @@ from keybridge.plans.food_specs import (
     UNMATCHED_DDL,
     WAREHOUSE_TABLES,
 )
-from keybridge.session import new_run_dir, work_dir
+from keybridge.session import new_run_dir, path_exists, touch, work_dir
 from keybridge.sources.csv import write_csv
 from keybridge.sources.tables import read_table
 
@@ -63,21 +63,6 @@ CONSERVATION_GATE = ("audit_before", "anti_join_agree")
 EXTENSION_GATE = ("key_conflicts", "size_after", "flagged_after", "staged_found", "staged_missing")
 
 
-def _fs_path(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    p, fs = _fs_path(spark, path)
-    return fs.exists(p)
-
-
-def _touch(spark: SparkSession, path: str) -> None:
-    """Create an empty marker file in the shared file system."""
-    p, fs = _fs_path(spark, path)
-    fs.create(p, True).close()
 
 
 @dataclass
@@ -161,7 +146,7 @@ def quarantine_step(values: DataFrame, bridge: DataFrame, out_dir: str) -> StepR
     """Write the audit table (empty beforehand) with staged rows that have no bridge entry."""
     spark = values.sparkSession
     path = f"{out_dir}/unmatched_flavonoid"
-    audit_before = read_table(spark, path, UNMATCHED_DDL).count() if _exists(spark, path) else 0
+    audit_before = read_table(spark, path, UNMATCHED_DDL).count() if path_exists(spark, path) else 0
     if audit_before:
         raise integrate.KeyConflict(f"audit table {path} is not empty")
     integrate.quarantine(values, bridge).write.mode("overwrite").parquet(path)
@@ -284,10 +269,10 @@ def run_pipeline(spark: SparkSession, source_dir: str, run_dir: str | None = Non
     tables = f"{run_dir}/tables"
 
     def done(name: str) -> bool:
-        return _exists(spark, f"{run_dir}/done/{name}")
+        return path_exists(spark, f"{run_dir}/done/{name}")
 
     def mark(name: str) -> None:
-        _touch(spark, f"{run_dir}/done/{name}")
+        touch(spark, f"{run_dir}/done/{name}")
 
     for name in LOAD_ORDER:
         if not done(f"load_{name}"):

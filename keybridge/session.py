@@ -31,3 +31,21 @@ def work_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A fresh location for one run of a job; earlier runs are never touched."""
     return f"{work_dir(spark).rstrip('/')}/runs/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def _fs_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists in the (possibly shared) file system Spark uses."""
+    p, fs = _fs_path(spark, path)
+    return bool(fs.exists(p))
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty marker file at ``path``."""
+    p, fs = _fs_path(spark, path)
+    fs.create(p, True).close()

@@ -20,6 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from keybridge.operators.conform import REASONS, SOURCE
 from keybridge.plans.food_specs import EXPORTS
 from keybridge.plans.loads import MULTILINE_EXPORTS, conform_export
+from keybridge.session import path_exists
 
 log = logging.getLogger("keybridge")
 
@@ -31,10 +32,10 @@ ID_KEYED = {"food_nutrient": "id"}
 
 
 def _committed(spark: SparkSession, table_path: str, ddl: str):
-    try:
-        return spark.read.schema(ddl).parquet(table_path)
-    except Exception:  # no batch committed yet
+    """Batches committed so far, or None before the first commit."""
+    if not path_exists(spark, table_path):
         return None
+    return spark.read.schema(ddl).parquet(table_path)
 
 
 def _batch_writer(name: str, table_path: str):
