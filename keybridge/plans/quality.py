@@ -153,10 +153,15 @@ def reconcile_row_counts(raw: dict[str, DataFrame], loaded: dict[str, DataFrame]
 
 
 def _orphan_sets(t: dict[str, DataFrame]) -> dict[str, tuple[str, str, DataFrame, str]]:
-    """Per foreign key: (fk name, child key column, orphan rows, foreign key column)."""
+    """Per foreign key: (fk name, child key column, orphan rows, foreign key column).
+
+    Exact repeats of a fact row count once.  Whether a row is an orphan
+    depends only on the row, so repeats are removed from the (few) orphans
+    after the anti join rather than from the whole fact before it.
+    """
     food = t["food"].select("fdc_id")
     nutrient = t["nutrient"].select("id")
-    fact = t["food_nutrient"].distinct()
+    fact = t["food_nutrient"]
     return {
         "orphan_survey_fndds": ("survey_fndds_food.fdc_id", "fdc_id",
                                 orphans(t["survey_fndds_food"], food, "fdc_id", "fdc_id"), "fdc_id"),
@@ -164,9 +169,9 @@ def _orphan_sets(t: dict[str, DataFrame]) -> dict[str, tuple[str, str, DataFrame
                              orphans(t["sr_legacy_food"], food, "fdc_id", "fdc_id"), "fdc_id"),
         "orphan_branded": ("branded_food.fdc_id", "fdc_id",
                            orphans(t["branded_food"], food, "fdc_id", "fdc_id"), "fdc_id"),
-        "orphan_fn_food": ("food_nutrient.fdc_id", "id", orphans(fact, food, "fdc_id", "fdc_id"), "fdc_id"),
+        "orphan_fn_food": ("food_nutrient.fdc_id", "id", orphans(fact, food, "fdc_id", "fdc_id").distinct(), "fdc_id"),
         "orphan_fn_nutrient": ("food_nutrient.nutrient_id", "id",
-                               orphans(fact, nutrient, "nutrient_id", "id"), "nutrient_id"),
+                               orphans(fact, nutrient, "nutrient_id", "id").distinct(), "nutrient_id"),
     }
 
 
