@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from keybridge.operators import profile
 from keybridge.plans import integrate, loads, quality, reports, runs, staging
-from keybridge.plans.food_specs import LOAD_ORDER, WAREHOUSE_TABLES
+from keybridge.plans.food_specs import FACT_COLUMNS, LOAD_ORDER, WAREHOUSE_TABLES
 from keybridge.plans.warehouse import Warehouse
 from keybridge.session import new_run_dir
 
@@ -316,8 +316,9 @@ def extend_nutrient_dimension(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def _fact_table(w: Warehouse, out_dir: str) -> str:
+    """Write the loaded fact as the fact table's first batch; returns its path."""
     path = f"{out_dir}/food_nutrient"
-    w.fact.write.mode("overwrite").parquet(path)
+    runs.write_fact_batch(w.fact, path, runs.LOADED_BATCH)
     return path
 
 
@@ -344,9 +345,9 @@ def rerun_flavonoid_integration(spark: SparkSession, source_dir: str) -> DataFra
     runs.integrate_step(fact_path, w.tmp_flavval, w.survey_fndds_food, w.food, dim)
     runs.quarantine_step(w.tmp_flavval, w.survey_fndds_food, out)
     step = runs.rerun_integration(fact_path, out, w.tmp_flavval, w.survey_fndds_food, w.food, dim, w.compound_codes)
-    fact = spark.read.parquet(step.path)
+    fact = runs.read_fact(spark, step.path).select(*FACT_COLUMNS)
     return fact.join(w.compound_codes.withColumnRenamed("nutrient_code", "nutrient_id"), "nutrient_id", "left_semi") \
-        .select(*fact.columns)
+        .select(*FACT_COLUMNS)
 
 
 def _loaded_tables(w: Warehouse) -> dict[str, DataFrame]:

@@ -123,20 +123,51 @@ def extend_dimension_step(nutrient: DataFrame, staged_desc: DataFrame, out_dir:
 # ------------------------------------------------------------------ facts
 
 
+# The fact table is partitioned by load batch: the loaded export in one partition,
+# the workbook rows in another, so replacing a batch rewrites only its partition.
+BATCH = "batch"
+LOADED_BATCH = "loaded"
+FLAVONOID_BATCH = "flavonoid"
+FACT_DDL = f"{FOOD_NUTRIENT.ddl()}, {BATCH} string"
+
+
+def write_fact_batch(rows: DataFrame, fact_path: str, batch: str) -> None:
+    """Replace one batch partition of the fact table with ``rows``; other batches are untouched."""
+    (
+        rows.select(*FACT_COLUMNS)
+        .withColumn(BATCH, F.lit(batch))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(BATCH)
+        .parquet(fact_path)
+    )
+
+
+def read_fact(spark: SparkSession, fact_path: str) -> DataFrame:
+    """The fact table with its batch column."""
+    return read_table(spark, fact_path, FACT_DDL)
+
+
 def integrate_step(fact_path: str, values: DataFrame, bridge: DataFrame, food: DataFrame, dim: DataFrame) -> StepResult:
-    """Pre-checks, append translated facts with new ids to the fact table, post-checks."""
+    """Pre-checks, write translated facts with new ids as the workbook batch, post-checks.
+
+    The workbook batch is replaced, never added to, so running the step again
+    (a rerun, or a retry after a failure) leaves one batch and no duplicates.
+    New ids start above the highest id of the other batches.
+    """
     spark = values.sparkSession
-    fact = read_table(spark, fact_path, FOOD_NUTRIENT.ddl())
-    before_rows = fact.count()
-    _report("pre-insert checks", quality.pre_insert_checks(values, bridge, fact, food, dim))
-    offset = integrate.fact_offset(fact)
-    appended = integrate.integrate_facts(fact, values, bridge, offset)
-    appended.write.mode("append").parquet(fact_path)
-    after = read_table(spark, fact_path, FOOD_NUTRIENT.ddl())
-    before = after.where(F.col("id") <= offset)
+    base = read_fact(spark, fact_path).where(F.col(BATCH) != FLAVONOID_BATCH).select(*FACT_COLUMNS)
+    before_rows = base.count()
+    _report("pre-insert checks", quality.pre_insert_checks(values, bridge, base, food, dim))
+    offset = integrate.fact_offset(base)
+    appended = integrate.integrate_facts(base, values, bridge, offset)
+    write_fact_batch(appended, fact_path, FLAVONOID_BATCH)
+    stored = read_fact(spark, fact_path)
+    after = stored.select(*FACT_COLUMNS)
+    before = stored.where(F.col(BATCH) != FLAVONOID_BATCH).select(*FACT_COLUMNS)
     checks = _report("post-insert checks", quality.post_insert_checks(before, after, offset, food, dim),
                      POST_INSERT_GATE)
-    new_rows = after.where(F.col("id") > offset)
+    new_rows = stored.where(F.col(BATCH) == FLAVONOID_BATCH).select(*FACT_COLUMNS)
     inserted = after.count() - before_rows
     log.info("rows inserted into %s: %d", fact_path, inserted)
     return StepResult("food_nutrient", fact_path, new_rows, {"offset": offset, "inserted": inserted, "checks": checks})
@@ -158,12 +189,23 @@ def quarantine_step(values: DataFrame, bridge: DataFrame, out_dir: str) -> StepR
 
 def rerun_integration(fact_path: str, out_dir: str, values: DataFrame, bridge: DataFrame, food: DataFrame,
                       dim: DataFrame, codes: DataFrame) -> StepResult:
-    """Integrate again without duplicates: drop the earlier batch, rewrite fact and audit, append."""
+    """Integrate again without duplicates: the earlier batch is removed, then rows are appended anew.
+
+    The earlier batch is the workbook partition, which the new one replaces.
+    Rows of other batches carrying a compound code are removed as well; the
+    loaded export normally has none, which one filtered count confirms, and
+    then only the workbook partition is rewritten.  The audit table is rebuilt.
+    """
     spark = values.sparkSession
-    fact = read_table(spark, fact_path, FOOD_NUTRIENT.ddl())
-    kept_path = f"{out_dir}/food_nutrient_rerun"
-    integrate.remove_batch(fact, codes).write.mode("overwrite").parquet(kept_path)
-    step = integrate_step(kept_path, values, bridge, food, dim)
+    code_ids = codes.select(F.col("nutrient_code").alias("nutrient_id"))
+    others = read_fact(spark, fact_path).where(F.col(BATCH) != FLAVONOID_BATCH)
+    coded = others.join(code_ids, "nutrient_id", "left_semi").limit(1).count()
+    if coded:
+        kept_path = f"{out_dir}/food_nutrient_rerun"
+        kept = integrate.remove_batch(others.select(*FACT_COLUMNS, BATCH), codes)
+        kept.write.mode("overwrite").partitionBy(BATCH).parquet(kept_path)
+        fact_path = kept_path
+    step = integrate_step(fact_path, values, bridge, food, dim)
     quarantine_step(values, bridge, f"{out_dir}/rerun")
     return step
 
@@ -293,8 +335,8 @@ def run_pipeline(spark: SparkSession, source_dir: str, run_dir: str | None = Non
     dim = read_table(spark, f"{tables}/nutrient", NUTRIENT.ddl())
     fact_path = f"{tables}/food_nutrient"
     if not done("integrate"):
-        # The fact table is rebuilt from the load on every attempt, so a retry appends once.
-        loaded["food_nutrient"].select(*FACT_COLUMNS).write.mode("overwrite").parquet(fact_path)
+        # Each batch partition is replaced on every attempt, so a retry leaves one copy.
+        write_fact_batch(loaded["food_nutrient"], fact_path, LOADED_BATCH)
         integrate_step(fact_path, staged["tmp_flavval"], loaded["survey_fndds_food"], loaded["food"], dim)
         mark("integrate")
     if not done("quarantine"):
@@ -304,7 +346,7 @@ def run_pipeline(spark: SparkSession, source_dir: str, run_dir: str | None = Non
     final = {
         **{n: loaded[n] for n in LOAD_ORDER},
         "nutrient": dim,
-        "food_nutrient": read_table(spark, fact_path, FOOD_NUTRIENT.ddl()),
+        "food_nutrient": read_fact(spark, fact_path).select(*FACT_COLUMNS),
         **staged,
         "unmatched_flavonoid": read_table(spark, f"{tables}/unmatched_flavonoid", UNMATCHED_DDL),
     }

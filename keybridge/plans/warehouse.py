@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from keybridge.operators.keys import broadcast_if_small
 from keybridge.plans import integrate, loads, staging
-from keybridge.plans.food_specs import UNMATCH_REASON
+from keybridge.plans.food_specs import FACT_COLUMNS, UNMATCH_REASON
 
 # The nutrient dimension is a fixed list; above this many rows it is not broadcast.
 DIMENSION_BROADCAST_ROWS = 100_000
@@ -186,7 +186,7 @@ class PublishedWarehouse:
 
     @cached_property
     def fact_all(self) -> DataFrame:
-        return self._table("food_nutrient")
+        return self._table("food_nutrient").select(*FACT_COLUMNS)
 
     @property
     def measurements(self) -> DataFrame:

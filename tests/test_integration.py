@@ -112,3 +112,12 @@ def test_published_run_gives_the_same_reports(spark, data_dir):
     a = reports.class_statistics(p.measurements, p.dimension)
     b = reports.class_statistics(w.measurements, w.dimension)
     assert sorted(a.collect()) == sorted(b.collect())
+
+
+def test_rerun_matches_a_single_run_with_null_codes(spark, data_dir):
+    src = f"{data_dir}/odd"
+    codes = Warehouse(spark, src).compound_codes.withColumnRenamed("nutrient_code", "nutrient_id")
+    once = jobs.integrate_flavonoid_facts(spark, src).join(codes, "nutrient_id", "left_semi")
+    twice = jobs.rerun_flavonoid_integration(spark, src)
+    assert once.count() == twice.count() > 0
+    assert sorted(once.select(twice.columns).collect()) == sorted(twice.collect())
