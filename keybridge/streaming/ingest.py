@@ -5,7 +5,9 @@ typed and checked with the same spec as a batch load and committed to the
 table as its own partition (``batch_id=<n>``), overwritten if the batch is
 replayed, so a restart neither loses nor repeats rows.  The source's
 checkpoint records which files were processed.  For tables keyed by an id,
-rows whose id is already in an earlier committed batch are dropped, so a
+the stream drops repeated ids with Spark's streaming deduplication: the ids
+seen so far live in the checkpointed state store (RocksDB unless the session
+names another provider), so each micro-batch looks up only its own ids and a
 repeated id arriving later adds nothing.
 """
 
@@ -20,7 +22,6 @@ from pyspark.sql.streaming import StreamingQuery
 from keybridge.operators.conform import REASONS, SOURCE
 from keybridge.plans.food_specs import EXPORTS
 from keybridge.plans.loads import MULTILINE_EXPORTS, conform_export
-from keybridge.session import path_exists
 
 log = logging.getLogger("keybridge")
 
@@ -31,26 +32,14 @@ STATUS = "load_status"
 ID_KEYED = {"food_nutrient": "id"}
 
 
-def _committed(spark: SparkSession, table_path: str, ddl: str):
-    """Batches committed so far, or None before the first commit."""
-    if not path_exists(spark, table_path):
-        return None
-    return spark.read.schema(ddl).parquet(table_path)
+STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+MEMORY_PROVIDER = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
 
 
 def _batch_writer(name: str, table_path: str):
-    spec = EXPORTS[name]
-    key = ID_KEYED.get(name)
-    stored_ddl = f"{spec.ddl()}, {REASONS} string, {BATCH} bigint, {STATUS} string"
-
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         tagged = conform_export(name, batch).tagged
-        if key:
-            earlier = _committed(spark, table_path, stored_ddl)
-            if earlier is not None:
-                seen = earlier.where((F.col(BATCH) < batch_id) & (F.col(STATUS) == "loaded")).select(key)
-                tagged = tagged.join(seen, key, "left_anti")
         out = tagged.withColumn(STATUS, F.when(F.col(REASONS) == "", "loaded").otherwise("rejected"))
         out.write.mode("overwrite").partitionBy(STATUS).parquet(f"{table_path}/{BATCH}={batch_id}")
         log.info("committed batch %d of %s", batch_id, name)
@@ -86,6 +75,13 @@ def ingest_files(
         .option("maxFilesPerTrigger", files_per_batch)
         .csv(input_dir)
     )
+    key = ID_KEYED.get(name)
+    if key:
+        if spark.conf.get(STATE_PROVIDER, MEMORY_PROVIDER) == MEMORY_PROVIDER:
+            # Seen ids can outgrow executor memory; unless the session chose a store,
+            # keep them in RocksDB on local disk, checkpointed with the query.
+            spark.conf.set(STATE_PROVIDER, ROCKSDB_PROVIDER)
+        source = source.dropDuplicates([key])
     writer = source.writeStream.foreachBatch(_batch_writer(name, table_path)).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
