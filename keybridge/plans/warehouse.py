@@ -129,9 +129,12 @@ class Warehouse:
         return self.tmp_flavdesc.select("nutrient_code").where(F.col("nutrient_code").isNotNull())
 
     def table(self, name: str) -> DataFrame:
-        """A warehouse table by name, final state (extended dimension, integrated fact)."""
-        final = {"nutrient": self.dimension, "food_nutrient": self.fact_all}
-        return final.get(name) or getattr(self, name)
+        """A warehouse table by name, in its final state (extended dimension, integrated fact)."""
+        if name == "nutrient":
+            return self.dimension
+        if name == "food_nutrient":
+            return self.fact_all
+        return getattr(self, name)
 
 
 
