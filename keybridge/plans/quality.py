@@ -426,9 +426,10 @@ def recovery_analysis(audit: DataFrame, dictionary: DataFrame, food: DataFrame)
     )
     foods = _food_keys(food)
     total = count_of(codes)
+    # Distinct food keys first: a description shared by many foods is one key, not a hot one.
     recovered = {
-        "equal_text": count_of(texts.join(foods.select("_eq"), "_eq", "left_semi")),
-        "normalized_text": count_of(texts.join(foods.select("_norm"), "_norm", "left_semi")),
+        "equal_text": count_of(texts.join(foods.select("_eq").distinct(), "_eq", "left_semi")),
+        "normalized_text": count_of(texts.join(foods.select("_norm").distinct(), "_norm", "left_semi")),
     }
     parts = [
         spark.range(1).select(F.lit(s).alias("strategy"), c.cast("bigint").alias("recovered"), total.cast("bigint").alias("total"))
