@@ -3,9 +3,10 @@ cascades, load repair and the full pipeline.
 
 Every run writes to a location of its own under the session's shared work
 folder, so a failed or repeated run never leaves a half-changed table behind;
-a published manifest marks a run as complete.  Check suites are collected
-(they are a handful of rows) and logged; key conflicts and collisions fail a
-job before it writes.
+a published manifest marks a run as complete.  Inside a run the fact table is
+partitioned by load batch, and a step replaces only its own batch.  Check
+suites are collected (they are a handful of rows) and logged; key conflicts,
+collisions and failed gates stop a job before its result is used.
 """
 
 from __future__ import annotations

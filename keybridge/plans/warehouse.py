@@ -4,7 +4,8 @@
 and the three workbook sheets.  Each table is built on first use: loads type
 the exports, staging types the sheets, and the integration extends the
 dimension, appends translated facts and quarantines the rest.  Only id
-assignment runs Spark jobs while building; everything else stays a plan.
+assignment, the fact offset and the dimension's key-conflict and size checks
+run Spark jobs while building; everything else stays a plan.
 """
 
 from __future__ import annotations
