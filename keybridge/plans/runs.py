@@ -133,10 +133,15 @@ FACT_DDL = f"{FOOD_NUTRIENT.ddl()}, {BATCH} string"
 
 
 def write_fact_batch(rows: DataFrame, fact_path: str, batch: str) -> None:
-    """Replace one batch partition of the fact table with ``rows``; other batches are untouched."""
+    """Replace one batch partition of the fact table with ``rows``; other batches are untouched.
+
+    Rows are sorted by (fdc_id, nutrient_id) inside each file, so the Parquet
+    row-group statistics let a lookup of one food skip most of the data.
+    """
     (
         rows.select(*FACT_COLUMNS)
         .withColumn(BATCH, F.lit(batch))
+        .sortWithinPartitions("fdc_id", "nutrient_id")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(BATCH)
