@@ -16,6 +16,9 @@ from keybridge.spec import Col, TableSpec
 
 REASONS = "reasons"
 SOURCE = "source_row"
+# Column in which a CSV reader keeps the text of a record with too few or too many fields.
+CORRUPT = "_corrupt_record"
+MALFORMED = "malformed record"
 
 
 def typed_value(raw: Column, col: Col) -> Column:
@@ -97,7 +100,13 @@ def conform(raw: DataFrame, spec: TableSpec) -> Conformed:
         c.name for c in spec.columns
         if c.in_source and c.dtype != "string" and types.get(c.name) == c.dtype
     )
-    source = F.struct(*[F.col(n).cast("string").alias(n) for n in spec.source_names])
-    tagged = raw.select(*typed_columns(spec, native), violations(spec, native).alias(REASONS), source.alias(SOURCE))
+    source_cols = [F.col(n).cast("string").alias(n) for n in spec.source_names]
+    reasons = violations(spec, native)
+    if CORRUPT in raw.columns:
+        # A record whose field count is wrong cannot be bound by position: reject it whole.
+        source_cols.append(F.col(CORRUPT))
+        reasons = F.concat_ws("; ", F.when(F.col(CORRUPT).isNotNull(), F.lit(MALFORMED)), F.nullif(reasons, F.lit("")))
+    source = F.struct(*source_cols)
+    tagged = raw.select(*typed_columns(spec, native), reasons.alias(REASONS), source.alias(SOURCE))
     tagged = tagged.withColumn(SOURCE, F.when(F.col(REASONS) != "", F.col(SOURCE)))
     return Conformed(tagged, spec)

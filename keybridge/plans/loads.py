@@ -30,7 +30,8 @@ def read_export(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
 def read_export_csv(spark: SparkSession, path: str, name: str, bind: str = "position") -> DataFrame:
     """An export stored as CSV, read as text by its spec's source columns."""
     spec = EXPORTS[name]
-    return read_csv(spark, path, spec.source_names, bind=bind, multiline=name in MULTILINE_EXPORTS)
+    return read_csv(spark, path, spec.source_names, bind=bind, multiline=name in MULTILINE_EXPORTS,
+                    keep_corrupt=bind == "position")
 
 
 def remove_junk(raw: DataFrame) -> DataFrame:

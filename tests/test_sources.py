@@ -115,3 +115,15 @@ def test_staging_drops_empty_rows_and_fails_on_text(spark, tmp):
     assert str(row["nutrient_value"]) == "0.1000"
     with pytest.raises(Exception, match="text in a numeric cell"):
         runs.stage_sheet(sheet, "tmp_flavval", f"{tmp}/bad")
+
+
+def test_records_with_a_wrong_field_count_are_rejected_not_shifted(spark, tmp):
+    # A made-up sr_legacy export with one short and one long record.
+    os.makedirs(f"{tmp}/sr")
+    with open(f"{tmp}/sr/part.csv", "w") as f:
+        f.write("fdc_id,ndb_number\n1,100\n2\n3,300,extra\n4,400\n")
+    result = loads.load_csv_export(spark, f"{tmp}/sr", "sr_legacy_food", f"{tmp}/out")
+    assert sorted(tuple(r) for r in result.rows.collect()) == [(1, 100), (4, 400)]
+    rejected = {r.fdc_id: r.reasons for r in result.rejects.collect()}
+    assert rejected == {"2": "malformed record; ndb_number null", "3": "malformed record"}
+    assert result.metrics["rows_loaded"] + result.metrics["rows_rejected"] == result.metrics["source_rows"] == 4
