@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from keybridge.operators.conform import REASONS, SOURCE
+from keybridge.operators.conform import CORRUPT, REASONS, SOURCE
 from keybridge.plans.food_specs import EXPORTS
 from keybridge.plans.loads import MULTILINE_EXPORTS, conform_export
 
@@ -65,7 +65,9 @@ def ingest_files(
     """
     spec = EXPORTS[name]
     source = (
-        spark.readStream.schema(spec.raw_ddl())
+        spark.readStream.schema(f"{spec.raw_ddl()}, `{CORRUPT}` string")
+        .option("columnNameOfCorruptRecord", CORRUPT)
+        .option("mode", "PERMISSIVE")
         .option("header", True)
         .option("quote", '"')
         .option("escape", '"')
