@@ -24,7 +24,7 @@ from keybridge.llm.columns import add_columns
 #: How byte-level vocabularies split a text into words before merging.
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Short words whose encoding a worker remembers; it starts afresh beyond that.
-REMEMBERED = 1 << 20
+REMEMBERED = 1 << 18
 
 
 def _byte_letters() -> dict[str, int]:

@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from keybridge.llm import bpe, decontaminate, quality, repeats, simhash
+from keybridge.llm import bpe, decontaminate, embeddings, language_model, languages, licenses, quality, repeats, shards, simhash
 from keybridge.session import work_dir
 
 #: The quality score from which a document is good.
@@ -66,3 +66,33 @@ def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     return repeats.without_repeats(_table(spark, sf_dir, "documents").select("doc_id", "text")).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
     )
+
+
+def near_duplicate_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every embedding's number of near-duplicates and its group."""
+    return embeddings.near_vectors(_table(spark, sf_dir, "embeddings"))
+
+
+def licensed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's licence statements."""
+    return licenses.license_statements(_table(spark, sf_dir, "documents"))
+
+
+def document_likelihood(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's log10 probability under models that learn from the documents outside the held-out fold."""
+    held_out = _fold(5) == 1
+    docs = _table(spark, sf_dir, "documents").select("doc_id", "text")
+    return language_model.score_texts(docs, ~held_out).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )
+
+
+def training_order(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Writes the documents as token shards in training order; where every sequence stands."""
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    return shards.write_shards(_table(spark, sf_dir, "documents"), ranks)
+
+
+def page_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every web page's language."""
+    return languages.page_languages(_table(spark, sf_dir, "pages"), _table(spark, sf_dir, "documents"))

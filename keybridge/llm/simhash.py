@@ -21,14 +21,14 @@ from pyspark.sql import DataFrame, functions as F
 
 from keybridge.llm.columns import map_batches, utf8
 from keybridge.llm.components import components
-from keybridge.llm.spanning import Groups
+from keybridge.llm.spanning import Groups, in_tiles
 
 #: Fingerprints that a shard should hold, and of the sample that the upper tree is built from, by shard.
 SHARD, SAMPLED = 8192, 32
 #: Most shards; beyond them shards grow, and are compared in tiles.
 MOST_SHARDS = 4096
-#: Members of a shard that one task compares with all that visit the shard.
-TILE = 1 << 15
+#: Most rows of a shard that are compared in one task.
+TILE = 1 << 17
 
 
 def fingerprint(text: bytes, shingle: int = 4) -> int:
@@ -136,26 +136,14 @@ def near_links(prints: DataFrame, limit: int = 4) -> DataFrame:
         return pa.RecordBatch.from_arrays([pa.array(shard), pa.array(signed[rows]), pa.array(home)], ["shard", "print", "home"])
 
     dealt = map_batches(prints, deal, "shard int, print long, home boolean")
-    # Shards that grew too large for one task: their members are split into tiles, and all rows visit each tile.
-    sizes = {r["shard"]: -(-r["n"] // TILE) for r in dealt.where("home").groupBy("shard").agg(F.count("*").alias("n")).collect()}
-    tiles = F.lit(1)
-    for shard, n in sizes.items():
-        if n > 1:
-            tiles = F.when(F.col("shard") == shard, n).otherwise(tiles)
-    dealt = (
-        dealt.withColumn("tiles", tiles)
-        .withColumn("tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
-        .withColumn("home", F.col("home") & (F.pmod(F.xxhash64("print"), F.col("tiles")) == F.col("tile")))
-    )
-
     def compare(part: pd.DataFrame) -> pd.DataFrame:
-        values, home = part["print"].to_numpy(np.int64), part["home"].to_numpy(bool)
+        values = part["print"].to_numpy(np.int64)
         groups = Groups(len(values))
-        _search(values.view(np.uint64), np.flatnonzero(home), np.arange(len(values)), limit, groups)
+        _search(values.view(np.uint64), np.flatnonzero(part["member"]), np.flatnonzero(part["seeker"]), limit, groups)
         links = np.array(groups.links, dtype=np.int64).reshape(-1, 2)
         return pd.DataFrame({"a": values[links[:, 0]], "b": values[links[:, 1]]})
 
-    return dealt.groupBy("shard", "tile").applyInPandas(compare, "a long, b long")
+    return in_tiles(dealt, ["shard"], "print", TILE).groupBy("shard", "near", "far").applyInPandas(compare, "a long, b long")
 
 
 def near_groups(df: DataFrame, id_column: str = "doc_id", text_column: str = "text", shingle: int = 4, limit: int = 4) -> DataFrame:
