@@ -66,7 +66,7 @@ def test_operators_pass_by_clashing_columns_and_empty_tables(spark, tokenizer_fi
         assert licenses.license_statements(df).count() == n
         assert simhash.near_groups(df).count() == n
         assert decontaminate.overlaps(df, df.select(F.col("doc_id").alias("item_id"), "text")).count() == min(n, 1)
-        assert shards.write_shards(df, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")).count() == min(n, 1)
+        assert shards.write_shards(df.coalesce(1), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")).count() == min(n, 1)
 
 
 @pytest.mark.parametrize("crowd", [repeats.CROWD, 1])
