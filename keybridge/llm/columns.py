@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F, types as T
 
@@ -14,6 +16,11 @@ def utf8(column: str) -> Column:
     return F.coalesce(F.col(column).cast("binary"), F.lit(b""))
 
 
+def texts_of(batch: pa.RecordBatch, column: int) -> list[bytes]:
+    """The UTF-8 bytes of a batch's column of texts; null becomes empty."""
+    return [t or b"" for t in batch.column(column).cast(pa.binary()).to_pylist()]
+
+
 def map_batches(df: DataFrame, step: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str | T.StructType) -> DataFrame:
     """Applies step to each Arrow batch of df, on the executors."""
 
@@ -35,7 +42,7 @@ def add_columns(df: DataFrame, text_column: str, step: Callable[[list[bytes]], l
     kept = [k for k, n in enumerate(rows.columns) if n not in added.names]
 
     def each(batch: pa.RecordBatch) -> pa.RecordBatch:
-        made = step([t or b"" for t in batch.column(at).cast(pa.binary()).to_pylist()])
+        made = step(texts_of(batch, at))
         return pa.RecordBatch.from_arrays([*(batch.column(k) for k in kept), *made], [*(batch.schema.names[k] for k in kept), *added.names])
 
     return map_batches(rows, each, T.StructType([*(rows.schema[k] for k in kept), *added]))
@@ -46,3 +53,24 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = new_run_dir(df.sparkSession, name)
     df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def bit_filter(df: DataFrame, column: str, bits: int) -> bytes:
+    """A bit set that has bit `value modulo bits` of every value of a long column; bits is a power of two.
+
+    It takes bits / 8 bytes, however many values there are, and is put together on the executors: only
+    finished pieces of it come to the driver.
+    """
+    slot = F.col(column).bitwiseAND(F.lit(bits - 1))
+    words = df.select((slot.bitwiseAND(F.lit(63))).cast("int").alias("bit"), F.shiftright(slot, 6).alias("word"))
+    words = words.groupBy("word").agg(F.bit_or(F.expr("shiftleft(1L, bit)")).alias("bits"))
+    length = min(bits // 64, 1 << 12)
+
+    def pack(part: pd.DataFrame) -> pd.DataFrame:
+        piece = np.zeros(length, dtype="<i8")
+        piece[part["word"].to_numpy(np.int64) % length] = part["bits"].to_numpy(np.int64)
+        return pd.DataFrame({"piece": [part["word"].iloc[0] // length], "bits": [piece.tobytes()]})
+
+    pieces = words.groupBy(F.floor(F.col("word") / length)).applyInPandas(pack, "piece long, bits binary").collect()
+    found = {r["piece"]: bytes(r["bits"]) for r in pieces}
+    return b"".join(found.get(k, bytes(8 * length)) for k in range(bits // 64 // length))

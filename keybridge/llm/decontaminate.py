@@ -12,7 +12,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, functions as F
 
-from keybridge.llm.columns import map_batches, utf8
+from keybridge.llm.columns import bit_filter, map_batches, utf8
 
 #: A passage counts if this many words in a row agree with a benchmark item, all but ALLOWED of them.
 WINDOW, ALLOWED = 13, 2
@@ -90,17 +90,6 @@ def _seed_rows(df: DataFrame, id_column: str, text_column: str, masks: tuple, wh
     return map_batches(rows, step, f"id {dict(rows.dtypes)['id']}, seed long, at long, size long, around binary")
 
 
-def _filter_of(seeds: DataFrame) -> bytes:
-    """The seeds as a bit set of FILTER_BITS bits, joined on the executors."""
-    slot = F.col("seed").bitwiseAND(F.lit(FILTER_BITS - 1))
-    words = seeds.groupBy(F.shiftright(slot, 5).alias("word")).agg(
-        F.bit_or(F.expr("shiftleft(1L, cast(seed & 31 as int))")).alias("bits")
-    ).toPandas()
-    bits = np.zeros(FILTER_BITS // 32, dtype="<u4")
-    bits[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64).astype(np.uint32)
-    return bits.tobytes()
-
-
 def overlaps(
     docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", text_column: str = "text",
     item_column: str = "item_id", item_text_column: str = "text",
@@ -113,7 +102,7 @@ def overlaps(
     """
     items = _seed_rows(benchmark, item_column, item_text_column, MASKS, whole=True).checkpoint()
     lengths = sorted(r["size"] for r in items.where("length(around) = 0").select("size").distinct().collect())  # under WINDOW of them
-    known = docs.sparkSession.sparkContext.broadcast(_filter_of(items))
+    known = docs.sparkSession.sparkContext.broadcast(bit_filter(items, "seed", FILTER_BITS))
     found = _seed_rows(docs, id_column, text_column, MASKS + tuple(tuple(range(n)) for n in lengths), whole=False, known=known)
     pairs = found.join(
         items.select("seed", F.col("id").alias("item"), F.col("at").alias("item_at"), F.col("around").alias("item_around")), "seed"

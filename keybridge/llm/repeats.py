@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame, functions as F, types as T
 
 from keybridge.llm import anchors, bwt
-from keybridge.llm.columns import map_batches, stored, utf8
+from keybridge.llm.columns import bit_filter, map_batches, stored, texts_of
 
 #: Bits of the filter that tells which anchors may occur twice; of fixed size, whatever the corpus.
 FILTER_BITS = 1 << 27
@@ -27,19 +27,6 @@ CROWD = 4000
 _ADDED = ("n_bytes", "n_removed", "n_spans", "kept")
 
 
-def _filter_of(twice: DataFrame) -> np.ndarray:
-    """The anchors as a bit set of FILTER_BITS bits, joined on the executors."""
-    slot = F.col("anchor").bitwiseAND(F.lit(FILTER_BITS - 1))
-    words = (
-        twice.groupBy(F.shiftright(slot, 6).alias("word"))
-        .agg(F.bit_or(F.expr("shiftleft(1L, cast(anchor & 63 as int))")).alias("bits"))
-        .toPandas()
-    )
-    bits = np.zeros(FILTER_BITS // 64, dtype="<i8")
-    bits[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64)
-    return bits.view(np.uint8)
-
-
 def _has(bits: np.ndarray, anchor: np.ndarray) -> np.ndarray:
     slot = anchor & np.uint64(FILTER_BITS - 1)
     return (bits[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
@@ -95,20 +82,21 @@ def _strings_of(length: int):
 
 def repeated_passages(df: DataFrame, text_column: str = "text", length: int = 200, crowd: int = CROWD) -> tuple[DataFrame, DataFrame]:
     """(texts, spans): df's rows, stored with a key, and the repeated byte ranges (key, begin, end) of each."""
-    rows = df.select(F.struct(*(df[c] for c in df.columns)).alias("row"), utf8(text_column).alias("text"))
+    others = [df[c] for c in df.columns if c != text_column]
+    rows = df.select(F.struct(F.lit(0).alias("_"), *others).alias("row"), df[text_column].alias("text"))
 
     def count(batch: pa.RecordBatch) -> pa.RecordBatch:
-        found = [_segments(t.as_py(), length)[0] for t in batch.column(0)]
+        found = [_segments(t, length)[0] for t in texts_of(batch, 0)]
         anchor, times = np.unique(np.concatenate(found), return_counts=True)
         return pa.RecordBatch.from_arrays([pa.array(anchor.view(np.int64)), pa.array(times)], ["anchor", "times"])
 
     seen = map_batches(rows.select("text"), count, "anchor long, times long")
     twice = seen.groupBy("anchor").agg(F.sum("times").alias("times")).where("times > 1")
-    known = df.sparkSession.sparkContext.broadcast(_filter_of(twice).tobytes())
+    known = df.sparkSession.sparkContext.broadcast(bit_filter(twice, "anchor", FILTER_BITS))
 
     def suspect(batch: pa.RecordBatch) -> pa.RecordBatch:
         bits = np.frombuffer(known.value, dtype=np.uint8)
-        maybe = [len(_segments(t.as_py(), length, bits)[0]) > 0 for t in batch.column(1)]
+        maybe = [len(_segments(t, length, bits)[0]) > 0 for t in texts_of(batch, 1)]
         return pa.RecordBatch.from_arrays([*batch.columns, pa.array(maybe)], ["row", "text", "suspect"])
 
     schema = T.StructType([*rows.schema, T.StructField("suspect", T.BooleanType())])
@@ -117,7 +105,7 @@ def repeated_passages(df: DataFrame, text_column: str = "text", length: int = 20
     def cut(batch: pa.RecordBatch) -> pa.RecordBatch:
         bits = np.frombuffer(known.value, dtype=np.uint8)
         keys, parts, names = [], [], []
-        for key, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+        for key, text in zip(batch.column(0).to_pylist(), texts_of(batch, 1), strict=True):
             anchor, first, n = _segments(text, length, bits)
             keys.append(np.full(len(anchor), key))
             parts.append((anchor.view(np.int64), first, n))
@@ -141,7 +129,7 @@ def repeated_passages(df: DataFrame, text_column: str = "text", length: int = 20
     sharing = (
         texts.where("suspect").select("key", "text").join(wanted, "key")
         .select("text", F.explode("wanted").alias("w"))
-        .select("w.anchor", "w.segment", F.expr("substring(text, w.start + 1, w.size)").alias("text"), "w.crowded")
+        .select("w.anchor", "w.segment", F.expr("substring(cast(text as binary), w.start + 1, w.size)").alias("text"), "w.crowded")
     )
     sharing = stored(sharing, "sharing-segments")
     each, schema_of_runs = _strings_of(length)
@@ -169,6 +157,7 @@ def without_repeats(df: DataFrame, text_column: str = "text", length: int = 200,
     may overlap and are judged on the texts as given. kept holds the other bytes, joined; it may cut
     characters in two. Null texts count as empty. All columns of df stay, but for those four names.
     """
+    df = df.drop(*_ADDED)
     texts, spans = repeated_passages(df, text_column, length, crowd)
     found = spans.groupBy("key").agg(F.collect_set(F.struct("begin", "end")).alias("_spans"))
     dirty = texts.where("suspect").join(found, "key", "left")
@@ -177,7 +166,7 @@ def without_repeats(df: DataFrame, text_column: str = "text", length: int = 200,
 
     def remove(batch: pa.RecordBatch) -> pa.RecordBatch:
         sizes, removed, count, kept = [], [], [], []
-        for text, spans in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist(), strict=True):
+        for text, spans in zip(texts_of(batch, 1), batch.column(2).to_pylist(), strict=True):
             parts, at, runs, gone = [], 0, 0, 0
             for begin, end in sorted((s["begin"], s["end"]) for s in spans or ()):
                 if begin > at or not gone:
@@ -191,8 +180,8 @@ def without_repeats(df: DataFrame, text_column: str = "text", length: int = 200,
             count.append(runs)
             kept.append(b"".join((*parts, text[at:])))
         counts = [pa.array(x, pa.int64()) for x in (sizes, removed, count)]
-        return pa.RecordBatch.from_arrays([batch.column(0), *counts, pa.array(kept, pa.binary())], ["row", *_ADDED])
+        return pa.RecordBatch.from_arrays([*batch.columns[:2], *counts, pa.array(kept, pa.binary())], ["row", "text", *_ADDED])
 
     counts = [T.StructField(n, T.LongType()) for n in _ADDED[:3]]
-    out = map_batches(both, remove, T.StructType([both.schema["row"], *counts, T.StructField(_ADDED[3], T.BinaryType())]))
-    return out.select(*(F.col("row")[n].alias(n) for n in df.columns if n not in _ADDED), *_ADDED)
+    out = map_batches(both, remove, T.StructType([*both.schema.fields[:2], *counts, T.StructField(_ADDED[3], T.BinaryType())]))
+    return out.select(*((F.col("text") if n == text_column else F.col("row")[n]).alias(n) for n in df.columns), *_ADDED)
