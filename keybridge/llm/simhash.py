@@ -24,7 +24,7 @@ from keybridge.llm.components import components
 from keybridge.llm.spanning import Groups, in_tiles
 
 #: Fingerprints that a shard should hold, and of the sample that the upper tree is built from, by shard.
-SHARD, SAMPLED = 8192, 32
+SHARD, SAMPLED = 1 << 16, 32
 #: Most shards; beyond them shards grow, and are compared in tiles.
 MOST_SHARDS = 4096
 #: Most rows of a shard that are compared in one task.
