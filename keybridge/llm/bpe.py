@@ -34,15 +34,44 @@ def _byte_letters() -> dict[str, int]:
     return {chr(b): b for b in printable} | {chr(256 + k): b for k, b in enumerate(rest)}
 
 
+def _pieces(spec: dict) -> tuple[dict[int, bytes], dict[str, int]]:
+    """(bytes of each merged or single-byte token by id, id of each added token)."""
+    letters = _byte_letters()
+    added = {t["content"]: t["id"] for t in spec.get("added_tokens", [])}
+    return {i: bytes(letters[c] for c in t) for t, i in spec["model"]["vocab"].items() if t not in added}, added
+
+
+class OffsetTable:
+    """All tokens' bytes one after the other, with the place where each begins."""
+
+    def __init__(self, text: str) -> None:
+        raw, added = _pieces(json.loads(text))
+        pieces = raw | {i: t.encode() for t, i in added.items()}
+        parts = [pieces.get(i, b"") for i in range(max(pieces, default=-1) + 1)]
+        self.offsets = np.concatenate(([0], np.cumsum(list(map(len, parts)), dtype=np.int64)))
+        self.bytes = np.frombuffer(b"".join(parts), dtype=np.uint8)
+
+    def decode(self, ids: bytes) -> bytes:
+        """The text of packed ids. Bytes that aren't UTF-8 become replacement characters; unknown ids give nothing."""
+        tokens, parts = np.frombuffer(ids, dtype="<u4"), []
+        tokens = tokens[tokens < len(self.offsets) - 1].astype(np.int64)
+        for at in range(0, len(tokens), 1 << 20):
+            part = tokens[at : at + (1 << 20)]
+            sizes = self.offsets[part + 1] - self.offsets[part]
+            ends = np.cumsum(sizes)
+            total = int(ends[-1])
+            parts.append(self.bytes[np.arange(total) + np.repeat(self.offsets[part] - ends + sizes, sizes)].tobytes())
+        return b"".join(parts).decode("utf-8", "replace").encode()
+
+
 class Vocabulary:
     """A byte-level BPE vocabulary, read from the text of a `tokenizers` JSON file."""
 
     def __init__(self, text: str) -> None:
-        spec, letters = json.loads(text), _byte_letters()
+        spec = json.loads(text)
+        raw, added = _pieces(spec)
         model = spec["model"]
         ids = model["vocab"]
-        added = {t["content"]: t["id"] for t in spec.get("added_tokens", [])}
-        raw = {i: bytes(letters[c] for c in t) for t, i in ids.items() if t not in added}
         self.added = {t: np.uint32(i).tobytes() for t, i in added.items()}
         self.added_pattern = regex.compile("(" + "|".join(map(regex.escape, sorted(added, key=len, reverse=True))) + ")") if added else None
 
@@ -66,12 +95,6 @@ class Vocabulary:
         self._after_space: dict[str, bytes] = {}
         self._split = regex.compile(WORDS)
 
-        pieces = raw | {i: t.encode() for t, i in added.items()}
-        size = max(pieces, default=-1) + 1
-        self.offsets = np.zeros(size + 1, dtype=np.int64)
-        self.offsets[1:] = np.cumsum([len(pieces.get(i, b"")) for i in range(size)])
-        self.bytes = np.frombuffer(b"".join(pieces.get(i, b"") for i in range(size)), dtype=np.uint8)
-
     def _compatible(self, left: int, right: int) -> bool:
         """Whether merging the joint text of two tokens gives exactly these two."""
         # Undo merges on both sides of the border, latest first. No pair that meets there may merge
@@ -166,18 +189,6 @@ class Vocabulary:
             out.append(ids)
         return b"".join(out)
 
-    def decode(self, ids: bytes) -> bytes:
-        """The text of packed ids. Bytes that aren't UTF-8 become replacement characters; unknown ids give nothing."""
-        tokens, parts = np.frombuffer(ids, dtype="<u4"), []
-        tokens = tokens[tokens < len(self.offsets) - 1].astype(np.int64)
-        for at in range(0, len(tokens), 1 << 20):
-            part = tokens[at : at + (1 << 20)]
-            sizes = self.offsets[part + 1] - self.offsets[part]
-            ends = np.cumsum(sizes)
-            total = int(ends[-1])
-            parts.append(self.bytes[np.arange(total) + np.repeat(self.offsets[part] - ends + sizes, sizes)].tobytes())
-        return b"".join(parts).decode("utf-8", "replace").encode()
-
 
 _LOADED: dict[int, Vocabulary] = {}
 
@@ -211,10 +222,9 @@ def decode(df: DataFrame, tokenizer_file: str, ids_column: str = "ids", output:
 
     Special tokens are written out. All other columns stay.
     """
-    shared = df.sparkSession.sparkContext.broadcast(open(tokenizer_file, encoding="utf-8").read())
+    shared = df.sparkSession.sparkContext.broadcast(OffsetTable(open(tokenizer_file, encoding="utf-8").read()))
 
     def step(ids: list[bytes]) -> list[pa.Array]:
-        vocabulary = _load(shared.value)
-        return [pa.array(map(vocabulary.decode, ids), pa.binary())]
+        return [pa.array(map(shared.value.decode, ids), pa.binary())]
 
     return add_columns(df, ids_column, step, T.StructType().add(output, "binary"))

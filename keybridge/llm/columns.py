@@ -10,6 +10,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F, types as T
 
 from keybridge.session import new_run_dir
+#: Bytes of rows that one step of a Python task works on. A single larger row stands alone.
+PIECE = 1 << 22
+
 
 def utf8(column: str) -> Column:
     """A text column as UTF-8 bytes; null becomes empty."""
@@ -22,12 +25,13 @@ def texts_of(batch: pa.RecordBatch, column: int) -> list[bytes]:
 
 
 def map_batches(df: DataFrame, step: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str | T.StructType) -> DataFrame:
-    """Applies step to each Arrow batch of df, on the executors."""
+    """Applies step to df in pieces of about PIECE bytes, on the executors. No piece is empty."""
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if batch.num_rows:
-                yield step(batch)
+            rows = max(1, batch.num_rows * PIECE // max(batch.nbytes, PIECE))
+            for at in range(0, batch.num_rows, rows):
+                yield step(batch.slice(at, rows))
 
     return df.mapInArrow(each, schema)
 

@@ -22,7 +22,9 @@ from keybridge.llm.columns import bit_filter, map_batches, stored, texts_of
 #: Bits of the filter that tells which anchors may occur twice; of fixed size, whatever the corpus.
 FILTER_BITS = 1 << 27
 #: Most different segments with one anchor that one task compares.
-CROWD = 4000
+CROWD = 2000
+#: Bytes of segments that are compared at once, if no single anchor has more.
+BATCH = 1 << 19
 
 _ADDED = ("n_bytes", "n_removed", "n_spans", "kept")
 
@@ -67,7 +69,7 @@ def _strings_of(length: int):
             for anchor, segment, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 if keys and keys[-1][0] != anchor:
                     begun, own = len(keys), 0
-                if size + len(text) > bwt.MAX_BATCH and begun:
+                if size + len(text) > BATCH and begun:
                     yield search(keys[:begun], texts[:begun])
                     keys, texts, size, begun = keys[begun:], texts[begun:], own, 0
                 keys.append((anchor, segment))
