@@ -116,7 +116,7 @@ def iso_date(c: ColumnOrName) -> Column:
 
 # ---------------------------------------------------------------- numbers
 
-NUMERIC_TEXT = r"^-?[0-9]+(\.[0-9]+)?$"
+NUMERIC_TEXT = r"^-?[0-9]+(\.[0-9]+)?\z"
 
 
 def lenient_decimal(c: ColumnOrName, precision: int, scale: int) -> Column:
@@ -164,8 +164,8 @@ def cell_number(cell: ColumnOrName, dtype: str, what: str = "numeric cell") -> C
     cell = _col(cell)
     kind, raw = _kind(cell), _text(cell)
     stripped = strip_to_null(raw)
-    as_decimal = F.when(kind.isin("n", "d"), raw.cast("decimal(38,10)")).when(
-        (kind == "s") & stripped.rlike(NUMERIC_TEXT), stripped.cast("decimal(38,10)")
+    as_decimal = F.when(kind.isin("n", "d"), raw.cast("decimal(38,18)")).when(
+        (kind == "s") & stripped.rlike(NUMERIC_TEXT), stripped.cast("decimal(38,18)")
     )
     if dtype.startswith("decimal"):
         value = F.when(kind.isin("n", "d"), raw.cast(dtype)).when(

@@ -4,7 +4,6 @@ from keybridge.operators.checks import CheckFailed, check_suite, count_of, figur
 from keybridge.operators.conform import Conformed, conform
 from keybridge.operators.ids import assign_ids, number_within_groups
 from keybridge.operators.keys import (
-    broadcast_if_small,
     match_text,
     missing_keys,
     orphans,
@@ -33,7 +32,6 @@ __all__ = [
     "Conformed",
     "approx_column_profile",
     "assign_ids",
-    "broadcast_if_small",
     "check_suite",
     "column_profile",
     "conform",

@@ -7,10 +7,6 @@ partition; each row's local position comes from ``monotonically_increasing_id``
 checkpointed, because range bounds are sampled and must not be drawn again on a
 retry.  Per-partition counts -- one row per partition, a proven bound -- are
 summed into start offsets and broadcast back.
-
-Grouped numbering (a position per group) works the same way with counts per
-(partition, group), so a group holding a third of all rows is still numbered by
-many tasks.
 """
 
 from __future__ import annotations
@@ -27,12 +23,8 @@ _M, _P, _L = "_kb_mono", "_kb_part", "_kb_local"
 
 
 def _partitions(df: DataFrame, partitions: int | None) -> int:
-    """Explicit count, else as many as the input has (its file splits follow its size),
-    and never fewer than the session's shuffle partitions."""
-    if partitions:
-        return partitions
-    shuffle = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    return max(1, shuffle, df.rdd.getNumPartitions())
+    """Explicit count, else the session's shuffle partitions."""
+    return partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
 
 
 def _sorted_positions(df: DataFrame, order: Sequence[Column | str], partitions: int | None) -> DataFrame:
@@ -74,42 +66,7 @@ def assign_ids(
 
 
 def number_within_groups(
-    df: DataFrame,
-    group_by: Sequence[str],
-    order_by: Sequence[Column | str],
-    position_col: str = "position",
-    partitions: int | None = None,
+    df: DataFrame, group_by: Sequence[str], order_by: Sequence[Column | str], position_col: str = "position"
 ) -> DataFrame:
-    """Position 1, 2, ... of each row inside its group, in ``order_by`` order.
-
-    Equivalent to ``row_number()`` over ``partitionBy(group_by)``, but a large
-    group is split across partitions instead of landing in one task.
-    """
-    keys = [F.col(g) for g in group_by]
-    keyed = _sorted_positions(df, [*keys, *order_by], partitions)
-    per_part = keyed.groupBy(_P, *group_by).agg(
-        F.count(F.lit(1)).alias("_kb_cnt"), F.min(_L).alias("_kb_first")
-    )
-    before = Window.partitionBy(*group_by).orderBy(_P).rowsBetween(Window.unboundedPreceding, -1)
-    starts = per_part.select(
-        _P,
-        *group_by,
-        "_kb_first",
-        F.coalesce(F.sum("_kb_cnt").over(before), F.lit(0)).alias("_kb_start"),
-    ).withColumnsRenamed({g: f"_kb_g_{g}" for g in group_by})
-    numbered = keyed.join(
-        starts.withColumnRenamed(_P, "_kb_p2"),
-        (keyed[_P] == F.col("_kb_p2")) & _all_null_safe(keyed, group_by),
-    )
-    numbered = numbered.withColumn(
-        position_col,
-        (F.col("_kb_start") + F.col(_L) - F.col("_kb_first") + F.lit(1)).cast("int"),
-    )
-    return numbered.drop(_M, _P, _L, "_kb_p2", "_kb_first", "_kb_start", *[f"_kb_g_{g}" for g in group_by])
-
-
-def _all_null_safe(keyed: DataFrame, group_by: Sequence[str]) -> Column:
-    cond = F.lit(True)
-    for g in group_by:
-        cond = cond & keyed[g].eqNullSafe(F.col(f"_kb_g_{g}"))
-    return cond
+    """Position 1, 2, ... of each row inside its group, in ``order_by`` order; for groups that fit one task."""
+    return df.withColumn(position_col, F.row_number().over(Window.partitionBy(*group_by).orderBy(*order_by)))

@@ -1,8 +1,7 @@
 """Key operations: crosswalk translation, orphans, anti joins, key sets and text matching.
 
 All are equi-joins.  The optimizer picks broadcast or shuffle joins from the
-sizes it sees at run time (adaptive execution); :func:`broadcast_if_small` is
-for a side whose size is checked before it is broadcast.
+sizes it sees at run time (adaptive execution).
 """
 
 from __future__ import annotations
@@ -15,11 +14,6 @@ from pyspark.sql import functions as F
 from keybridge.functions import fold_text, match_key
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
-    """Mark ``df`` for broadcast only after counting it; larger frames stay shuffled."""
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
-
-
 def translate_keys(src: DataFrame, bridge: DataFrame, on: str, to: str) -> DataFrame:
     """Replace key system ``on`` by ``to`` through a bridge.
 

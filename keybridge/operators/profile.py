@@ -125,31 +125,19 @@ def column_profile(df: DataFrame) -> DataFrame:
     return wide.select(F.inline(F.array(*rows)))
 
 
-EXACT_BELOW = 2_000
+def approx_column_profile(df: DataFrame, lg_entries: int = 14) -> DataFrame:
+    """Per column: exact blank count and an estimate of distinct non-blank text values, in one pass.
 
-
-def approx_column_profile(df: DataFrame, lg_config_k: int = 14) -> DataFrame:
-    """Per column: exact blank count and an estimate of distinct non-blank text values.
-
-    The first pass counts blanks exactly and estimates distinct values with a
-    mergeable HyperLogLog sketch of 2^``lg_config_k`` buckets (relative
-    standard error about 1.04 / 2^(lg_config_k / 2), 0.8 % by default).  Columns estimated
-    below ``EXACT_BELOW`` are counted exactly in a second pass over just those
-    columns, so small cardinalities are reported without error.  That pass
-    gathers each such column's distinct values in a set, which the first
-    pass has shown to be small.
+    The mergeable theta sketch keeps up to 2^``lg_entries`` hashes: up to that many
+    distinct values are counted exactly, and beyond them the relative standard error
+    is about 1 / 2^(``lg_entries`` / 2), 0.8 % by default.
     """
-    names = df.columns
-    texts = [F.nullif(_as_text(df, n), F.lit("")) for n in names]
-    first = df.agg(
-        *[F.count_if(t.isNull()).alias(f"b{i}") for i, t in enumerate(texts)],
-        *[F.hll_sketch_estimate(F.hll_sketch_agg(t, lg_config_k)).alias(f"a{i}") for i, t in enumerate(texts)],
-    ).first()
-    small = [i for i in range(len(names)) if first[f"a{i}"] < EXACT_BELOW]
-    exact: dict[int, int] = {}
-    if small:
-        row = df.agg(*[F.size(F.collect_set(texts[i])).alias(f"e{i}") for i in small]).first()
-        exact = {i: row[f"e{i}"] for i in small}
-    spark = df.sparkSession
-    data = [(n, int(first[f"b{i}"]), int(exact.get(i, first[f"a{i}"]))) for i, n in enumerate(names)]
-    return spark.createDataFrame(data, "column_name string, blank_cnt bigint, approx_distinct bigint")
+    texts = [F.nullif(_as_text(df, n), F.lit("")) for n in df.columns]
+    sketches = [F.theta_sketch_estimate(F.theta_sketch_agg(t, lg_entries)).alias(f"a{i}") for i, t in enumerate(texts)]
+    wide = df.agg(*[F.count_if(t.isNull()).alias(f"b{i}") for i, t in enumerate(texts)], *sketches)
+    rows = [
+        F.struct(F.lit(name).alias("column_name"), F.col(f"b{i}").cast("bigint").alias("blank_cnt"),
+                 F.coalesce(F.col(f"a{i}"), F.lit(0)).cast("bigint").alias("approx_distinct"))
+        for i, name in enumerate(df.columns)
+    ]
+    return wide.select(F.inline(F.array(*rows)))

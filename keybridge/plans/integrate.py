@@ -12,6 +12,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from keybridge.session import new_run_dir
 from keybridge.operators.checks import CheckFailed
 from keybridge.operators.ids import assign_ids
 from keybridge.operators.keys import translate_keys, unmatched
@@ -42,12 +43,18 @@ def compound_members(staged_desc: DataFrame) -> DataFrame:
     )
 
 
+def fail_on(conflicts: DataFrame, what: str) -> None:
+    """Stop with :class:`KeyConflict` if there are any rows; all of them are stored where the message says."""
+    if count := conflicts.count():
+        path = new_run_dir(conflicts.sparkSession, "key-conflicts")
+        conflicts.write.parquet(path)
+        raise KeyConflict(f"{what}: {count}, listed in {path}")
+
+
 def extend_dimension(dim: DataFrame, staged_desc: DataFrame, check: bool = True) -> DataFrame:
     """The dimension plus the staged compounds; any key conflict fails before anything is built."""
     if check:
-        conflicts = [r["nutrient_code"] for r in key_conflicts(dim, staged_desc).limit(20).collect()]
-        if conflicts:
-            raise KeyConflict(f"staged codes already in the dimension: {conflicts}")
+        fail_on(key_conflicts(dim, staged_desc), "staged codes already in the dimension")
     return dim.unionByName(compound_members(staged_desc))
 
 
@@ -144,9 +151,7 @@ def cascade_update(
     Fails, changing nothing, when a new key collides.  Each result carries a
     boolean ``_kb_changed`` column marking rows whose key changed.
     """
-    clash = [r["new_key"] for r in key_collisions(parent, key_map, key).limit(20).collect()]
-    if clash:
-        raise KeyConflict(f"new keys collide with existing keys: {clash}")
+    fail_on(key_collisions(parent, key_map, key), "new keys collide with existing keys")
     out = {"__parent__": remap_key(parent, key_map, key)}
     for name, df in children.items():
         out[name] = remap_key(df, key_map, key)

@@ -382,6 +382,9 @@ def load_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "tbl string, rows_loaded bigint, warns bigint, seconds double")
 
 
-def run_full_integration(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The whole pipeline; returns the final row count of each of the ten tables."""
-    return runs.run_pipeline(spark, source_dir)
+def run_full_integration(spark: SparkSession, source_dir: str, run_dir: str | None = None) -> DataFrame:
+    """The whole pipeline; returns the final row count of each of the ten tables.
+
+    Given the ``run_dir`` of a run that was stopped, it goes on after the last finished step.
+    """
+    return runs.run_pipeline(spark, source_dir, run_dir)

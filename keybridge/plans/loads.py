@@ -1,8 +1,8 @@
 """Loading jobs for the six warehouse exports.
 
-A load reads an export as text, removes what is not a record (the junk key 0
-of ``food``, exact repeats of a fact id), types every column by its spec and
-sets aside rows that break it, with their reasons.  Typed rows and rejects are
+A load reads an export as text, removes the junk key 0 of ``food``, types every
+column by its spec, sets aside rows that break it, with their reasons, and then
+keeps one of each fact row that the export repeats.  Typed rows and rejects are
 written in one pass to a fresh location.
 """
 
@@ -13,13 +13,13 @@ import time
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from keybridge.operators.conform import Conformed, conform
+from keybridge.operators.conform import REASONS, Conformed, conform
 from keybridge.plans.food_specs import EXPORTS, JUNK_FOOD_KEY
 from keybridge.sources.csv import read_csv
 from keybridge.sources.tables import LoadResult, write_conformed
 
-# Exports whose fields hold quoted newlines and must be parsed as multi-line CSV.
-MULTILINE_EXPORTS = {"branded_food"}
+# Exports that repeat rows as exact copies.
+REPEATING_EXPORTS = {"food_nutrient"}
 
 
 def read_export(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -28,10 +28,9 @@ def read_export(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
 
 
 def read_export_csv(spark: SparkSession, path: str, name: str, bind: str = "position") -> DataFrame:
-    """An export stored as CSV, read as text by its spec's source columns."""
+    """An export stored as CSV, read as text by its spec's source columns; any text field may hold line breaks."""
     spec = EXPORTS[name]
-    return read_csv(spark, path, spec.source_names, bind=bind, multiline=name in MULTILINE_EXPORTS,
-                    keep_corrupt=bind == "position")
+    return read_csv(spark, path, spec.source_names, bind=bind, multiline=True, keep_corrupt=True)
 
 
 def remove_junk(raw: DataFrame) -> DataFrame:
@@ -40,31 +39,26 @@ def remove_junk(raw: DataFrame) -> DataFrame:
     return raw.where(~F.coalesce(key == F.lit(JUNK_FOOD_KEY), F.lit(False)))
 
 
-def one_row_per_id(raw: DataFrame) -> DataFrame:
-    """Rows sharing a fact id are copies; keep one.
+def one_of_each(typed: DataFrame) -> DataFrame:
+    """Valid rows without their copies; every rejected row stays.
 
-    Planned as a partial aggregation, so copies collapse inside each task
-    before the shuffle on ``id``.
+    All columns are grouping keys, so copies collapse inside each task before the shuffle.
     """
-    return raw.dropDuplicates(["id"])
-
-
-def prepare(name: str, raw: DataFrame) -> DataFrame:
-    if name == "food":
-        return remove_junk(raw)
-    if name == "food_nutrient":
-        return one_row_per_id(raw)
-    return raw
+    row = F.when(F.col(REASONS) != "", F.monotonically_increasing_id())
+    return typed.withColumn("_row", row).dropDuplicates().drop("_row")
 
 
 def conform_export(name: str, raw: DataFrame) -> Conformed:
     """Typed rows and rejects of one export (lazy)."""
-    return conform(prepare(name, raw), EXPORTS[name])
+    typed = conform(remove_junk(raw) if name == "food" else raw, EXPORTS[name])
+    return Conformed(one_of_each(typed.tagged), typed.spec) if name in REPEATING_EXPORTS else typed
 
 
 def loaded(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    """The rows a load of ``name`` keeps, computed lazily from the Parquet export."""
-    return conform_export(name, read_export(spark, source_dir, name)).rows
+    """The rows a load of ``name`` keeps, computed lazily from the Parquet export; filters reach the scan."""
+    raw = read_export(spark, source_dir, name)
+    rows = conform(remove_junk(raw) if name == "food" else raw, EXPORTS[name]).rows
+    return rows.dropDuplicates() if name in REPEATING_EXPORTS else rows
 
 
 def load_export(raw: DataFrame, name: str, out_path: str) -> LoadResult:

@@ -357,7 +357,7 @@ def total_equals_components(appended: DataFrame, staged_desc: DataFrame) -> Data
     roles = staged_desc.select(
         F.col("nutrient_code").alias("nutrient_id"), F.col("flavonoid_class").isNull().alias("is_total")
     )
-    rows = appended.select("fdc_id", "nutrient_id", "amount").join(F.broadcast(roles), "nutrient_id")
+    rows = appended.select("fdc_id", "nutrient_id", "amount").join(roles, "nutrient_id")
     per_food = rows.groupBy("fdc_id").agg(
         F.count_if(F.col("is_total")).alias("_totals"),
         F.sum(F.when(F.col("is_total"), F.col("amount"))).alias("total_amount"),

@@ -113,7 +113,7 @@ def food_top_nutrients(fact: DataFrame, dim: DataFrame, k: int = 15) -> DataFram
 
 def food_flavonoids(fact: DataFrame, dim: DataFrame) -> DataFrame:
     """Per food, all its flavonoid rows: amount descending (NULL last), then class and name
-    ignoring case and accents (NULL class first), then fact id."""
+    ignoring case and accents (NULL class first), then nutrient id and fact id."""
     d = dim.where(F.col("is_flavonoid") == 1).select(
         F.col("id").alias("nutrient_id"), F.col("name").alias("nutrient_name"), "unit_name", "is_flavonoid",
         "flavonoid_class",
@@ -123,7 +123,8 @@ def food_flavonoids(fact: DataFrame, dim: DataFrame) -> DataFrame:
     rows = fact.select("id", "fdc_id", "nutrient_id", "amount").join(d, "nutrient_id")
     numbered = number_within_groups(
         rows, ["fdc_id"],
-        [F.desc_nulls_last("amount"), F.asc_nulls_first("_class_key"), F.asc_nulls_first("_name_key"), F.asc("id")],
+        [F.desc_nulls_last("amount"), F.asc_nulls_first("_class_key"), F.asc_nulls_first("_name_key"),
+         F.asc("nutrient_id"), F.asc("id")],
     )
     return numbered.select(*_LISTING)
 
@@ -149,9 +150,7 @@ def top_foods_per_nutrient(fact: DataFrame, food: DataFrame, dim: DataFrame, k:
     rows = with_dimension(fact.where(F.col("amount").isNotNull()).select("id", "fdc_id", "nutrient_id", "amount"), dim)
     rows = rows.join(food.select("fdc_id"), "fdc_id", "left_semi")
     ranked = top_k_per_group(rows, ["nutrient_id"], [F.desc("amount"), F.asc("fdc_id"), F.asc("id")], k)
-    # At most k rows per dimension member: a bounded side, broadcast into the food scan.
-    desc = food.select("fdc_id", "description").join(F.broadcast(ranked.select("fdc_id").distinct()), "fdc_id")
-    return ranked.join(desc, "fdc_id", "left").select(
+    return ranked.join(food.select("fdc_id", "description"), "fdc_id", "left").select(
         "nutrient_id", F.col("position").cast("int"), "fdc_id", "description", "amount"
     )
 

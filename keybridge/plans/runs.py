@@ -16,7 +16,7 @@ import logging
 import time
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from keybridge.functions import iso_date
@@ -25,6 +25,7 @@ from keybridge.operators.conform import typed_columns
 from keybridge.plans import integrate, loads, quality, staging
 from keybridge.plans.warehouse import WAREHOUSE_SQL
 from keybridge.plans.food_specs import (
+    EXPORTS,
     FACT_COLUMNS,
     FOOD,
     FOOD_NUTRIENT,
@@ -38,7 +39,7 @@ from keybridge.plans.food_specs import (
 )
 from keybridge.session import new_run_dir, path_exists, touch, work_dir
 from keybridge.sources.csv import write_csv
-from keybridge.sources.tables import read_table
+from keybridge.sources.tables import loaded_rows, read_table
 
 log = logging.getLogger("keybridge")
 
@@ -140,12 +141,9 @@ def write_fact_batch(rows: DataFrame, fact_path: str, batch: str) -> None:
     """
     (
         rows.select(*FACT_COLUMNS)
-        .withColumn(BATCH, F.lit(batch))
         .sortWithinPartitions("fdc_id", "nutrient_id")
         .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BATCH)
-        .parquet(fact_path)
+        .parquet(f"{fact_path}/{BATCH}={batch}")  # the partition's own folder: an empty batch replaces it too
     )
 
 
@@ -179,12 +177,15 @@ def integrate_step(fact_path: str, values: DataFrame, bridge: DataFrame, food: D
     return StepResult("food_nutrient", fact_path, new_rows, {"offset": offset, "inserted": inserted, "checks": checks})
 
 
-def quarantine_step(values: DataFrame, bridge: DataFrame, out_dir: str) -> StepResult:
-    """Write the audit table (empty beforehand) with staged rows that have no bridge entry."""
+def quarantine_step(values: DataFrame, bridge: DataFrame, out_dir: str, rebuild: bool = False) -> StepResult:
+    """Write the audit table with staged rows that have no bridge entry.
+
+    It must be empty beforehand, unless ``rebuild`` says that it is to be replaced.
+    """
     spark = values.sparkSession
     path = f"{out_dir}/unmatched_flavonoid"
     audit_before = read_table(spark, path, UNMATCHED_DDL).count() if path_exists(spark, path) else 0
-    if audit_before:
+    if audit_before and not rebuild:
         raise integrate.KeyConflict(f"audit table {path} is not empty")
     integrate.quarantine(values, bridge).write.mode("overwrite").parquet(path)
     stored = read_table(spark, path, UNMATCHED_DDL)
@@ -211,8 +212,12 @@ def rerun_integration(fact_path: str, out_dir: str, values: DataFrame, bridge: D
         kept = integrate.remove_batch(others.select(*FACT_COLUMNS, BATCH), codes)
         kept.write.mode("overwrite").partitionBy(BATCH).parquet(kept_path)
         fact_path = kept_path
+    workbook = F.col(BATCH) == FLAVONOID_BATCH
+    earlier = read_fact(spark, fact_path).where(workbook).count()
     step = integrate_step(fact_path, values, bridge, food, dim)
-    quarantine_step(values, bridge, f"{out_dir}/rerun")
+    step.metrics["earlier"] = earlier
+    log.info("workbook rows: %d before the rerun, %d after it", earlier, step.metrics["inserted"])
+    quarantine_step(values, bridge, out_dir, rebuild=True)
     return step
 
 
@@ -255,19 +260,16 @@ def cascade_update_step(tables: dict[str, DataFrame], key_map: DataFrame, out_di
     children = {n: df for n, df in tables.items() if n != "food"}
     remapped = integrate.cascade_update(tables["food"], children, "fdc_id", key_map)
     remapped["food"] = remapped.pop("__parent__")
-    written = write_tables(remapped, out_dir)
-    parts = [
-        spark.range(1).select(
-            F.lit(name).alias("table_name"),
-            written[name].select(F.count(F.lit(1))).scalar().cast("bigint").alias("row_cnt"),
-            written[name].select(F.count_if(F.col("_kb_changed"))).scalar().cast("bigint").alias("changed_cnt"),
-        )
+    counts = {name: Observation(f"rekey_{name}") for name in remapped}
+    write_tables({
+        name: df.observe(counts[name], F.count(F.lit(1)).alias("rows"), F.count_if("_kb_changed").alias("changed")).drop("_kb_changed")
+        for name, df in remapped.items()
+    }, out_dir)
+    found = [
+        (name, int(counts[name].get["rows"]), int(counts[name].get["changed"]))
         for name in ("food", "survey_fndds_food", "sr_legacy_food", "branded_food", "food_nutrient")
     ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return spark.createDataFrame(found, "table_name string, row_cnt bigint, changed_cnt bigint")
 
 
 def typed_food(raw: DataFrame) -> DataFrame:
@@ -327,7 +329,7 @@ def run_pipeline(spark: SparkSession, source_dir: str, run_dir: str | None = Non
             load_step(spark, source_dir, name, f"{run_dir}/loads")
             mark(f"load_{name}")
     loaded = {
-        n: spark.read.parquet(f"{run_dir}/loads/{n}").where(F.col("load_status") == "loaded").drop("reasons", "source_row", "load_status")
+        n: loaded_rows(spark, f"{run_dir}/loads/{n}", EXPORTS[n])
         for n in LOAD_ORDER
     }
     for sheet, table in (("flavdesc", "tmp_flavdesc"), ("mainfooddesc", "tmp_mainfooddesc"), ("flavval", "tmp_flavval")):

@@ -4,7 +4,7 @@
 and the three workbook sheets.  Each table is built on first use: loads type
 the exports, staging types the sheets, and the integration extends the
 dimension, appends translated facts and quarantines the rest.  Only id
-assignment, the fact offset and the dimension's key-conflict and size checks
+assignment, the fact offset and the dimension's key-conflict check
 run Spark jobs while building; everything else stays a plan.
 """
 
@@ -15,12 +15,9 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keybridge.operators.keys import broadcast_if_small
 from keybridge.plans import integrate, loads, staging
-from keybridge.plans.food_specs import FACT_COLUMNS, UNMATCH_REASON
-
-# The nutrient dimension is a fixed list; above this many rows it is not broadcast.
-DIMENSION_BROADCAST_ROWS = 100_000
+from keybridge.plans.food_specs import EXPORTS, FACT_COLUMNS, UNMATCH_REASON
+from keybridge.sources.tables import loaded_rows
 
 
 class Warehouse:
@@ -81,13 +78,8 @@ class Warehouse:
     # ---- integration
     @cached_property
     def dimension(self) -> DataFrame:
-        """The nutrient dimension extended with the staged compounds.
-
-        Its size is checked once here; below ``DIMENSION_BROADCAST_ROWS`` it is
-        marked for broadcast wherever it is joined.
-        """
-        dim = integrate.extend_dimension(self.nutrient, self.tmp_flavdesc)
-        return broadcast_if_small(dim, DIMENSION_BROADCAST_ROWS)
+        """The nutrient dimension extended with the staged compounds."""
+        return integrate.extend_dimension(self.nutrient, self.tmp_flavdesc)
 
     @cached_property
     def offset(self) -> int:
@@ -154,8 +146,7 @@ class PublishedWarehouse:
         self.spark.read.text(f"{self.run_dir}/_published")  # fails unless the run was published
 
     def _loaded(self, name: str) -> DataFrame:
-        stored = self.spark.read.parquet(f"{self.run_dir}/loads/{name}")
-        return stored.where(F.col("load_status") == "loaded").drop("reasons", "source_row", "load_status")
+        return loaded_rows(self.spark, f"{self.run_dir}/loads/{name}", EXPORTS[name])
 
     def _table(self, name: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.run_dir}/tables/{name}")
@@ -186,7 +177,7 @@ class PublishedWarehouse:
 
     @cached_property
     def dimension(self) -> DataFrame:
-        return broadcast_if_small(self._table("nutrient"), DIMENSION_BROADCAST_ROWS)
+        return self._table("nutrient")
 
     @cached_property
     def fact_all(self) -> DataFrame:

@@ -54,9 +54,9 @@ def read_csv(
         missing = [c for c in columns if c not in header]
         if missing:
             raise MissingColumns(f"{path}: header lacks {missing}")
-        ddl = ", ".join(f"`{c}` string" for c in header)
-        df = _reader(spark, multiline).option("enforceSchema", False).schema(ddl).csv(path)
-        return df.select(*columns)
+        ddl = ", ".join(f"`{c}` string" for c in [*header, *([CORRUPT] if keep_corrupt else [])])
+        reader = _reader(spark, multiline).option("enforceSchema", False).option("columnNameOfCorruptRecord", CORRUPT)
+        return reader.schema(ddl).csv(path).select(*columns, *([CORRUPT] if keep_corrupt else []))
     if bind != "position":
         raise ValueError(f"unknown binding {bind!r}")
     ddl = ", ".join(f"`{c}` string" for c in columns)

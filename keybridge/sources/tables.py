@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from keybridge.operators.conform import REASONS, SOURCE, Conformed
+from keybridge.spec import TableSpec
 
 STATUS = "load_status"
 
@@ -29,6 +30,11 @@ def read_table(spark: SparkSession, path: str, ddl: str) -> DataFrame:
     return spark.read.schema(ddl).parquet(path)
 
 
+def loaded_rows(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
+    """The typed rows that :func:`write_conformed` stored at ``path``; an empty load reads as zero rows."""
+    return read_table(spark, path, f"{spec.ddl()}, {STATUS} string").where(F.col(STATUS) == "loaded").select(*spec.names)
+
+
 @dataclass
 class LoadResult:
     """Outcome of loading one table: where it lives and what the load counted."""

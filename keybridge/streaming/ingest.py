@@ -21,16 +21,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from keybridge.operators.conform import CORRUPT, REASONS, SOURCE
 from keybridge.plans.food_specs import EXPORTS
-from keybridge.plans.loads import MULTILINE_EXPORTS, conform_export
+from keybridge.plans.loads import REPEATING_EXPORTS, conform_export
 
 log = logging.getLogger("keybridge")
 
 BATCH = "batch_id"
 STATUS = "load_status"
 
-# Exports whose rows are identified by a fact id that may arrive again later.
-ID_KEYED = {"food_nutrient": "id"}
-
 
 STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -71,19 +68,18 @@ def ingest_files(
         .option("header", True)
         .option("quote", '"')
         .option("escape", '"')
-        .option("multiLine", name in MULTILINE_EXPORTS)
+        .option("multiLine", True)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("maxFilesPerTrigger", files_per_batch)
         .csv(input_dir)
     )
-    key = ID_KEYED.get(name)
-    if key:
+    if name in REPEATING_EXPORTS:  # a copy may arrive again later
         if spark.conf.get(STATE_PROVIDER, MEMORY_PROVIDER) == MEMORY_PROVIDER:
-            # Seen ids can outgrow executor memory; unless the session chose a store,
+            # Seen rows can outgrow executor memory; unless the session chose a store,
             # keep them in RocksDB on local disk, checkpointed with the query.
             spark.conf.set(STATE_PROVIDER, ROCKSDB_PROVIDER)
-        source = source.dropDuplicates([key])
+        source = source.dropDuplicates()
     writer = source.writeStream.foreachBatch(_batch_writer(name, table_path)).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()

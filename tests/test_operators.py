@@ -32,7 +32,7 @@ def test_number_within_groups_matches_row_number(spark):
     w = Window.partitionBy("g").orderBy(F.desc("a"), "v")
     expected = df.withColumn("position", F.row_number().over(w)).collect()
     for parts in (2, 9):
-        got = number_within_groups(df, ["g"], [F.desc("a"), F.asc("v")], partitions=parts)
+        got = number_within_groups(df, ["g"], [F.desc("a"), F.asc("v")])
         got = got.select("g", "a", "v", "position").collect()
         assert {tuple(r) for r in got} == {tuple(r) for r in expected} and len(got) == len(expected)
 

@@ -28,5 +28,5 @@ def test_group_positions_match_row_number(spark, rows, parts):
     df = spark.createDataFrame(rows, "g int, a int, k long")
     w = Window.partitionBy("g").orderBy(F.desc("a"), "k")
     want = {(r.k, r.position) for r in df.withColumn("position", F.row_number().over(w)).collect()}
-    got = {(r.k, r.position) for r in number_within_groups(df, ["g"], [F.desc("a"), F.asc("k")], partitions=parts).collect()}
+    got = {(r.k, r.position) for r in number_within_groups(df, ["g"], [F.desc("a"), F.asc("k")]).collect()}
     assert got == want
