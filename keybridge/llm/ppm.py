@@ -58,6 +58,7 @@ class Trie:
 
     def __init__(self, levels: list[tuple[np.ndarray, np.ndarray]], totals: list[tuple[np.ndarray, np.ndarray]]) -> None:
         self.sequences, self.log_counts, self.contexts = [], [], []
+        self.owners = []  # the context of each sequence
         self.whole, self.escape = [], []  # of a context that is asked first
         self.whole_after, self.escape_after = [], []  # of the context one byte shorter, after an escape from this one
         before = None
@@ -73,6 +74,7 @@ class Trie:
                 self.sequences.append(sequences)
                 self.log_counts.append(np.log10(counts))
                 self.contexts.append(contexts)
+                self.owners.append(np.repeat(np.arange(len(contexts)), different))
                 self.whole.append(np.log10(kept + weight))
                 self.escape.append(np.log10(weight) - np.log10(kept + weight))
                 if before is None:
@@ -98,8 +100,10 @@ class Trie:
             if not len(open_):
                 return out
             sequence = wanted[open_] & ((1 << 8 * (k + 1)) - 1)
-            context, known = find(self.contexts[k], sequence >> 8)
             place, seen = find(self.sequences[k], sequence)
+            context, known = np.zeros(len(sequence), dtype=np.int64), seen.copy()
+            context[seen] = self.owners[k][place[seen]]  # the others' contexts have to be looked for
+            context[~seen], known[~seen] = find(self.contexts[k], sequence[~seen] >> 8)
             after = asked[open_]
             if k + 1 < len(self.sequences) and len(self.contexts[k + 1]):
                 whole = np.where(after, self.whole_after[k + 1][longer[open_]], 0)
