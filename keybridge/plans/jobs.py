@@ -13,10 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keybridge.operators import profile
-from keybridge.plans import integrate, loads, quality, reports, runs, staging
+from keybridge.plans import integrate, loads, quality, recovery, releases, reports, runs, staging
 from keybridge.plans.food_specs import FACT_COLUMNS, LOAD_ORDER, WAREHOUSE_TABLES
 from keybridge.plans.warehouse import Warehouse
 from keybridge.session import new_run_dir
+from keybridge.sources.tables import write_bucketed
 
 
 # ------------------------------------------------------------------ reports
@@ -388,3 +389,71 @@ def run_full_integration(spark: SparkSession, source_dir: str, run_dir: str | No
     Given the ``run_dir`` of a run that was stopped, it goes on after the last finished step.
     """
     return runs.run_pipeline(spark, source_dir, run_dir)
+
+
+def integrate_in_steps(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The whole pipeline, one step for each call, each going on where the last one stopped.
+
+    Returns every table's rows and highest key, and the call that last changed it.
+    """
+    run_dir = new_run_dir(spark, "warehouse")
+    while not runs.run_pipeline(spark, source_dir, run_dir, steps=1).head(1):
+        pass
+    return runs.run_history(spark, run_dir)
+
+
+# ------------------------------------------------------------------ a second mapping
+
+def unmatched_recovery_by_ndb_number(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Unmatched food codes by what their legacy numbers lead to; nothing is remapped."""
+    w = Warehouse(spark, source_dir)
+    return recovery.recoverable_codes(w.unmatched_rows, w.raw("food_code_link"), w.sr_legacy_food)
+
+
+def reintegrate_unmatched_flavonoids(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Integrate the workbook, then its unmatched rows by legacy number; returns the rows that the latter adds."""
+    w = Warehouse(spark, source_dir)
+    out = new_run_dir(spark, "relink")
+    dim = runs.extend_dimension_step(w.nutrient, w.tmp_flavdesc, out).rows
+    fact_path = _fact_table(w, out)
+    runs.integrate_step(fact_path, w.tmp_flavval, w.survey_fndds_food, w.food, dim)
+    audit = runs.quarantine_step(w.tmp_flavval, w.survey_fndds_food, out)
+    return runs.relink_step(fact_path, audit.path, w.raw("food_code_link"), w.sr_legacy_food, new_run_dir(spark, "relinked")).rows
+
+
+# ------------------------------------------------------------------ reports on foods, and the bucketed fact
+
+def class_representative_foods(spark: SparkSession, source_dir: str, k: int = 5) -> DataFrame:
+    """Per flavonoid class, the foods that hold most of it."""
+    w = Warehouse(spark, source_dir)
+    return reports.class_representative_foods(w.measurements, w.food, w.dimension, k)
+
+
+def single_food_report(spark: SparkSession, source_dir: str, fdc_id: int | None = None) -> DataFrame:
+    """One food's nutrients and flavonoids; by default those of the food richest in compound 710."""
+    w = Warehouse(spark, source_dir)
+    if fdc_id is None:
+        richest = reports.top_foods_by_nutrient(w.measurements, w.food, k=1).first()
+        fdc_id = richest and richest.fdc_id
+    return reports.single_food_report(w.measurements, w.food, w.dimension, fdc_id)
+
+
+def branded_serving_amounts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Branded foods' nutrient amounts per serving."""
+    w = Warehouse(spark, source_dir)
+    return reports.branded_serving_amounts(w.fact, w.branded_food, w.nutrient)
+
+
+def food_nutrient_bucketed_export(spark: SparkSession, source_dir: str, buckets: int | None = None) -> DataFrame:
+    """The integrated fact, stored as table food_nutrient_by_food in buckets of whole foods."""
+    w = Warehouse(spark, source_dir)
+    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    path = f"{new_run_dir(spark, 'by-food')}/food_nutrient"
+    return write_bucketed(w.fact_all, "food_nutrient_by_food", path, "fdc_id", buckets)
+
+
+def apply_food_release(spark: SparkSession, source_dir: str, stored: dict[str, DataFrame]) -> DataFrame:
+    """Bring the stored food and fact tables up to the release in ``source_dir``; returns the log of changed rows."""
+    w = Warehouse(spark, source_dir)
+    release = {"food": w.food, "food_nutrient": w.fact}
+    return releases.apply_releases(stored, release, {"food": "fdc_id", "food_nutrient": "id"}, new_run_dir(spark, "release"))[1]

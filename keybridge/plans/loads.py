@@ -9,6 +9,7 @@ written in one pass to a fresh location.
 from __future__ import annotations
 
 import time
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -80,3 +81,30 @@ def load_export(raw: DataFrame, name: str, out_path: str) -> LoadResult:
 def load_csv_export(spark: SparkSession, csv_path: str, name: str, out_path: str, bind: str = "position") -> LoadResult:
     """Read a CSV export and load it (see :func:`load_export`)."""
     return load_export(read_export_csv(spark, csv_path, name, bind), name, out_path)
+
+
+#: The column of each text export that holds free text, line breaks included.
+FREE_TEXT = {"food": "description", "nutrient": "name", "branded_food": "ingredients", "food_nutrient": "footnote"}
+
+
+def load_free_text_exports(spark: SparkSession, csv_paths: Mapping[str, str], out_path: str) -> DataFrame:
+    """Load CSV exports and account for every record, line break and character; one row per table.
+
+    Removed rows are the junk food and repeated facts; rejected ones are stored with their reasons.
+    """
+    found = None
+    for name, path in csv_paths.items():
+        result = load_csv_export(spark, path, name, f"{out_path}/{name}")
+        m, text = result.metrics, F.col(FREE_TEXT[name])
+        row = result.rows.agg(
+            F.lit(name).alias("table_name"),
+            F.lit(m["source_rows"]).cast("bigint").alias("source_cnt"),
+            F.count(F.lit(1)).alias("loaded_cnt"),
+            F.lit(m["source_rows"] - m["rows_loaded"] - m["rows_rejected"]).cast("bigint").alias("removed_cnt"),
+            F.lit(m["rows_rejected"]).cast("bigint").alias("rejected_cnt"),
+            F.count_if(text.contains("\n")).alias("lf_cnt"),
+            F.count_if(text.contains("\r")).alias("cr_cnt"),
+            F.coalesce(F.sum(F.char_length(text)), F.lit(0)).cast("bigint").alias("text_length"),
+        )
+        found = row if found is None else found.unionByName(row)
+    return found

@@ -173,6 +173,56 @@ def nutrient_amount_stats(fact: DataFrame, dim: DataFrame) -> DataFrame:
     )
 
 
+def class_representative_foods(fact: DataFrame, food: DataFrame, dim: DataFrame, k: int = 5) -> DataFrame:
+    """Per flavonoid class, the k foods that hold most of it, with their row counts.
+
+    A food's compound counts once, with its largest amount; compounds without a class are left out.
+    """
+    classed = dim.where((F.col("is_flavonoid") == 1) & F.col("flavonoid_class").isNotNull())
+    rows = with_dimension(
+        fact.where(F.col("amount").isNotNull()).select("fdc_id", "nutrient_id", "amount"), classed, "flavonoid_class")
+    held = (
+        rows.groupBy("flavonoid_class", "fdc_id", "nutrient_id").agg(F.max("amount").alias("amount"))
+        .groupBy("flavonoid_class", "fdc_id").agg(F.sum("amount").cast("decimal(18,4)").alias("class_amount_mg"))
+        .join(food.select("fdc_id"), "fdc_id", "left_semi")
+    )
+    top = top_k_per_group(held, ["flavonoid_class"], [F.desc("class_amount_mg"), F.asc("fdc_id")], k)
+    counts = food_summary(fact.join(top.select("fdc_id"), "fdc_id", "left_semi"), food, dim)
+    return top.join(counts, "fdc_id").select(
+        "flavonoid_class", F.col("position").cast("int"), "fdc_id", F.col("food_description").alias("description"),
+        "class_amount_mg", "normal_nutrients", "flavonoid_nutrients",
+    )
+
+
+def single_food_report(fact: DataFrame, food: DataFrame, dim: DataFrame, fdc_id: int | None) -> DataFrame:
+    """One food's largest ordinary nutrients and all its flavonoids, each row with the food's row counts."""
+    own = F.col("fdc_id") == F.lit(fdc_id).cast("bigint")
+    rows = fact.where(own)
+    listed = food_top_nutrients(rows, dim).withColumn("section", F.lit("nutrients")).unionByName(
+        food_flavonoids(rows, dim).withColumn("section", F.lit("flavonoids")))
+    return listed.join(food_summary(rows, food.where(own), dim), "fdc_id").select(
+        "section", "position", "fdc_id", "food_description", "normal_nutrients", "flavonoid_nutrients", "total_rows",
+        "nutrient_id", "nutrient_name", "unit_name", "amount", "is_flavonoid", "flavonoid_class",
+    )
+
+
+def branded_serving_amounts(fact: DataFrame, branded: DataFrame, nutrient: DataFrame) -> DataFrame:
+    """Nutrient amounts per serving of branded foods whose serving size is given in grams.
+
+    Stored amounts are per 100 g, so servings in other units have no amount and no row.
+    """
+    grams = branded.where(F.col("serving_size").isNotNull() & F.lower("serving_size_unit").isin("g", "grm"))
+    named = nutrient.select(F.col("id").alias("nutrient_id"), F.col("name").alias("nutrient_name"), "unit_name")
+    served = F.col("amount") * F.col("serving_size") * F.lit("0.01").cast("decimal(2,2)")
+    return (
+        fact.select("id", "fdc_id", "nutrient_id", "amount")
+        .join(grams.select("fdc_id", "serving_size"), "fdc_id")
+        .join(named, "nutrient_id")
+        .select("id", "fdc_id", "nutrient_id", "nutrient_name", "unit_name", "serving_size",
+                F.round(served, 4).cast("decimal(20,4)").alias("serving_amount"))
+    )
+
+
 def row_counts(tables: dict[str, DataFrame]) -> DataFrame:
     """One row per table: its name and row count, each counted by its own subquery."""
     spark = next(iter(tables.values())).sparkSession
@@ -289,3 +339,33 @@ FROM fact_all f JOIN dim d ON f.nutrient_id = d.id
 
 # The full pipeline returns the same ten row counts as the integrated warehouse.
 RUN_FULL_INTEGRATION_SQL = TABLE_ROW_COUNTS_SQL
+
+CLASS_REPRESENTATIVE_FOODS_SQL = WAREHOUSE_SQL + """
+, compound AS (
+  SELECT d.flavonoid_class, f.fdc_id, f.nutrient_id, max(f.amount) AS amount
+  FROM fact_all f JOIN dim d ON d.id = f.nutrient_id
+  WHERE d.is_flavonoid = 1 AND d.flavonoid_class IS NOT NULL AND f.amount IS NOT NULL
+    AND f.fdc_id IN (SELECT fdc_id FROM food_l)
+  GROUP BY ALL
+),
+held AS (SELECT flavonoid_class, fdc_id, sum(amount) AS mg FROM compound GROUP BY ALL),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY flavonoid_class ORDER BY mg DESC, fdc_id) AS position FROM held)
+SELECT r.flavonoid_class, CAST(r.position AS INTEGER) AS position, r.fdc_id, fo.description,
+       CAST(r.mg AS DECIMAL(18,4)) AS class_amount_mg,
+       (SELECT count(*) FROM fact_all f JOIN dim d ON d.id = f.nutrient_id
+        WHERE f.fdc_id = r.fdc_id AND d.is_flavonoid = 0) AS normal_nutrients,
+       (SELECT count(*) FROM fact_all f JOIN dim d ON d.id = f.nutrient_id
+        WHERE f.fdc_id = r.fdc_id AND d.is_flavonoid = 1) AS flavonoid_nutrients
+FROM ranked r JOIN food_l fo ON fo.fdc_id = r.fdc_id WHERE r.position <= 5
+"""
+
+BRANDED_SERVING_AMOUNTS_SQL = WAREHOUSE_SQL + """
+SELECT f.id, f.fdc_id, f.nutrient_id, n.name AS nutrient_name, n.unit_name, s.serving_size,
+       CAST(round(CAST(f.amount AS DECIMAL(18,4)) * s.serving_size * CAST(0.01 AS DECIMAL(2,2)), 4) AS DECIMAL(20,4))
+         AS serving_amount
+FROM fact_l f
+JOIN (SELECT fdc_id, TRY_CAST(nullif(serving_size, '') AS DECIMAL(8,2)) AS serving_size
+      FROM branded_l WHERE lower(serving_size_unit) IN ('g', 'grm')) s ON s.fdc_id = f.fdc_id
+JOIN nutrient_l n ON n.id = f.nutrient_id
+WHERE s.serving_size IS NOT NULL
+"""

@@ -14,6 +14,7 @@ from __future__ import annotations
 import json
 import logging
 import time
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 from keybridge.functions import iso_date
 from keybridge.operators.checks import require
 from keybridge.operators.conform import typed_columns
-from keybridge.plans import integrate, loads, quality, staging
+from keybridge.plans import integrate, loads, quality, recovery, staging
 from keybridge.plans.warehouse import WAREHOUSE_SQL
 from keybridge.plans.food_specs import (
     EXPORTS,
@@ -37,7 +38,7 @@ from keybridge.plans.food_specs import (
     UNMATCHED_DDL,
     WAREHOUSE_TABLES,
 )
-from keybridge.session import new_run_dir, path_exists, touch, work_dir
+from keybridge.session import new_run_dir, path_exists, paths_like, touch, work_dir
 from keybridge.sources.csv import write_csv
 from keybridge.sources.tables import loaded_rows, read_table
 
@@ -221,6 +222,27 @@ def rerun_integration(fact_path: str, out_dir: str, values: DataFrame, bridge: D
     return step
 
 
+def relink_step(fact_path: str, audit_path: str, links: DataFrame, legacy: DataFrame, out_dir: str) -> StepResult:
+    """Append audit rows whose food code leads to a food by its legacy number, and take them out of the audit table.
+
+    The rows are a batch of the fact table named after ``out_dir``, which a
+    retry replaces.  The audit table without them is written to ``out_dir``; a
+    later run that starts from it appends nothing.
+    """
+    spark = links.sparkSession
+    batch = f"relinked-{out_dir.rstrip('/').rsplit('/', 1)[1]}"
+    audit = read_table(spark, audit_path, UNMATCHED_DDL)
+    pairs = recovery.foods_by_code(links, legacy)
+    offset = integrate.fact_offset(read_fact(spark, fact_path).where(F.col(BATCH) != batch))
+    write_fact_batch(recovery.relinked_facts(audit, pairs, offset), fact_path, batch)
+    rows = read_fact(spark, fact_path).where(F.col(BATCH) == batch).select(*FACT_COLUMNS)
+    path = f"{out_dir}/unmatched_flavonoid"
+    recovery.still_unmatched(audit, pairs).write.mode("overwrite").parquet(path)
+    metrics = {"inserted": rows.count(), "left": read_table(spark, path, UNMATCHED_DDL).count(), "audit": path}
+    log.info("relinked: %s", metrics)
+    return StepResult("food_nutrient", fact_path, rows, metrics)
+
+
 # ------------------------------------------------------------------ maintenance
 
 
@@ -309,62 +331,118 @@ def load_and_stage(spark: SparkSession, source_dir: str, out_dir: str) -> dict[s
     return metrics
 
 
-def run_pipeline(spark: SparkSession, source_dir: str, run_dir: str | None = None) -> DataFrame:
-    """Load, stage, extend, integrate, quarantine, verify and publish; return every table's row count.
+class Progress:
+    """What is finished in a run's folder, and in which attempt: a marker file for each piece of work."""
+
+    def __init__(self, spark: SparkSession, run_dir: str):
+        self.spark, self.folder = spark, f"{run_dir}/attempts"
+        earlier = paths_like(spark, f"{self.folder}/*")
+        self.attempt = 1 + max((int(path.rsplit("/", 1)[1]) for path in earlier), default=0)
+        touch(spark, f"{self.folder}/{self.attempt}/started")
+
+    def finished_in(self, work: str) -> int | None:
+        """The attempt that finished this work."""
+        found = paths_like(self.spark, f"{self.folder}/*/{work}")
+        return int(found[0].rsplit("/", 2)[1]) if found else None
+
+    def once(self, work: str, do: Callable[[], object]) -> None:
+        """Do the work unless an earlier attempt finished it."""
+        if self.finished_in(work) is None:
+            do()
+            touch(self.spark, f"{self.folder}/{self.attempt}/{work}")
+
+
+_SHEETS = {"flavdesc": "tmp_flavdesc", "mainfooddesc": "tmp_mainfooddesc", "flavval": "tmp_flavval"}
+
+# The work that last changes each table of a run.
+_LAST_CHANGE = (
+    {name: f"load_{name}" for name in LOAD_ORDER}
+    | {table: f"stage_{table}" for table in _SHEETS.values()}
+    | {"nutrient": "extend", "food_nutrient": "integrate", "unmatched_flavonoid": "quarantine"}
+)
+
+
+def run_tables(spark: SparkSession, run_dir: str) -> dict[str, DataFrame]:
+    """The ten final tables of a run, read from its folder."""
+    tables = f"{run_dir}/tables"
+    return {
+        **{n: loaded_rows(spark, f"{run_dir}/loads/{n}", EXPORTS[n]) for n in LOAD_ORDER},
+        **{t: read_table(spark, f"{tables}/{t}", ddl) for t, ddl in _STAGED_DDL.items()},
+        "nutrient": read_table(spark, f"{tables}/nutrient", NUTRIENT.ddl()),
+        "food_nutrient": read_fact(spark, f"{tables}/food_nutrient").select(*FACT_COLUMNS),
+        "unmatched_flavonoid": read_table(spark, f"{tables}/unmatched_flavonoid", UNMATCHED_DDL),
+    }
+
 
-    Steps already completed in ``run_dir`` (a restart after a stop) are not
-    repeated; the run is published by writing its manifest last.
+def run_pipeline(spark: SparkSession, source_dir: str, run_dir: str | None = None, steps: int | None = None) -> DataFrame:
+    """Load, stage, extend, integrate and publish; return every table's row count.
+
+    Work already finished in ``run_dir`` (a restart after a stop) is not
+    repeated; the run is published by writing its manifest last.  ``steps``
+    limits how many unfinished steps this call does; a run that it leaves
+    unfinished is not published, and no counts are returned.
     """
     run_dir = run_dir or new_run_dir(spark, "warehouse")
     tables = f"{run_dir}/tables"
+    progress = Progress(spark, run_dir)
 
-    def done(name: str) -> bool:
-        return path_exists(spark, f"{run_dir}/done/{name}")
+    def loaded(name: str) -> DataFrame:
+        return loaded_rows(spark, f"{run_dir}/loads/{name}", EXPORTS[name])
 
-    def mark(name: str) -> None:
-        touch(spark, f"{run_dir}/done/{name}")
+    def staged(name: str) -> DataFrame:
+        return read_table(spark, f"{tables}/{name}", _STAGED_DDL[name])
 
-    for name in LOAD_ORDER:
-        if not done(f"load_{name}"):
-            load_step(spark, source_dir, name, f"{run_dir}/loads")
-            mark(f"load_{name}")
-    loaded = {
-        n: loaded_rows(spark, f"{run_dir}/loads/{n}", EXPORTS[n])
-        for n in LOAD_ORDER
-    }
-    for sheet, table in (("flavdesc", "tmp_flavdesc"), ("mainfooddesc", "tmp_mainfooddesc"), ("flavval", "tmp_flavval")):
-        if not done(f"stage_{table}"):
-            stage_sheet(staging.cells_from_table(loads.read_export(spark, source_dir, sheet)), table, tables)
-            mark(f"stage_{table}")
-    staged = {t: read_table(spark, f"{tables}/{t}", _STAGED_DDL[t]) for t in _STAGED_DDL}
-    if not done("extend"):
-        extend_dimension_step(loaded["nutrient"], staged["tmp_flavdesc"], tables)
-        mark("extend")
-    dim = read_table(spark, f"{tables}/nutrient", NUTRIENT.ddl())
-    fact_path = f"{tables}/food_nutrient"
-    if not done("integrate"):
+    def load() -> None:
+        for name in LOAD_ORDER:
+            progress.once(f"load_{name}", lambda: load_step(spark, source_dir, name, f"{run_dir}/loads"))
+
+    def stage() -> None:
+        for sheet, table in _SHEETS.items():
+            cells = staging.cells_from_table(loads.read_export(spark, source_dir, sheet))
+            progress.once(f"stage_{table}", lambda: stage_sheet(cells, table, tables))
+
+    def extend() -> None:
+        progress.once("extend", lambda: extend_dimension_step(loaded("nutrient"), staged("tmp_flavdesc"), tables))
+
+    def append() -> None:
         # Each batch partition is replaced on every attempt, so a retry leaves one copy.
-        write_fact_batch(loaded["food_nutrient"], fact_path, LOADED_BATCH)
-        integrate_step(fact_path, staged["tmp_flavval"], loaded["survey_fndds_food"], loaded["food"], dim)
-        mark("integrate")
-    if not done("quarantine"):
-        integrate.quarantine(staged["tmp_flavval"], loaded["survey_fndds_food"]).write.mode("overwrite").parquet(
-            f"{tables}/unmatched_flavonoid")
-        mark("quarantine")
-    final = {
-        **{n: loaded[n] for n in LOAD_ORDER},
-        "nutrient": dim,
-        "food_nutrient": read_fact(spark, fact_path).select(*FACT_COLUMNS),
-        **staged,
-        "unmatched_flavonoid": read_table(spark, f"{tables}/unmatched_flavonoid", UNMATCHED_DDL),
-    }
-    audit = final["unmatched_flavonoid"]
-    _report("conservation", quality.conservation_check(
-        staged["tmp_flavval"], loaded["survey_fndds_food"], final["food_nutrient"], dim, audit), CONSERVATION_GATE)
-    counts = {name: final[name].count() for name in WAREHOUSE_TABLES}
-    spark.createDataFrame([(json.dumps({"tables": tables, "row_counts": counts}),)], "manifest string") \
-        .coalesce(1).write.mode("overwrite").text(f"{run_dir}/_published")
-    return spark.createDataFrame([(n, counts[n]) for n in WAREHOUSE_TABLES], "table_name string, row_cnt bigint")
+        fact_path = f"{tables}/food_nutrient"
+        write_fact_batch(loaded("food_nutrient"), fact_path, LOADED_BATCH)
+        dim = read_table(spark, f"{tables}/nutrient", NUTRIENT.ddl())
+        integrate_step(fact_path, staged("tmp_flavval"), loaded("survey_fndds_food"), loaded("food"), dim)
+
+    def publish() -> None:
+        progress.once("quarantine", lambda: quarantine_step(
+            staged("tmp_flavval"), loaded("survey_fndds_food"), tables, rebuild=True))
+        final = run_tables(spark, run_dir)
+        _report("conservation", quality.conservation_check(
+            final["tmp_flavval"], final["survey_fndds_food"], final["food_nutrient"], final["nutrient"],
+            final["unmatched_flavonoid"]), CONSERVATION_GATE)
+        counts = {name: final[name].count() for name in WAREHOUSE_TABLES}
+        spark.createDataFrame([(json.dumps({"tables": tables, "row_counts": counts}),)], "manifest string") \
+            .coalesce(1).write.mode("overwrite").text(f"{run_dir}/_published")
+
+    work = {"loads": load, "staging": stage, "extend": extend, "integrate": append, "publish": publish}
+    left = [name for name in work if progress.finished_in(name) is None]
+    for name in left[:steps]:
+        progress.once(name, work[name])
+    counts = {}
+    if progress.finished_in("publish"):
+        counts = json.loads(spark.read.text(f"{run_dir}/_published").first()[0])["row_counts"]
+    return spark.createDataFrame([*counts.items()], "table_name string, row_cnt bigint")
+
+
+def run_history(spark: SparkSession, run_dir: str) -> DataFrame:
+    """Each table of a finished run: its rows, its highest key, and the attempt that last changed it."""
+    progress = Progress(spark, run_dir)
+    found = None
+    for name, table in run_tables(spark, run_dir).items():
+        row = table.agg(
+            F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("row_cnt"), F.max(table.columns[0]).alias("max_key"),
+            F.lit(progress.finished_in(_LAST_CHANGE[name])).cast("int").alias("attempt"),
+        )
+        found = row if found is None else found.unionByName(row)
+    return found
 
 
 # Reference SQL (DuckDB, over the raw tables) for deleting the foods of one data_type

@@ -49,3 +49,9 @@ def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file at ``path``."""
     p, fs = _fs_path(spark, path)
     fs.create(p, True).close()
+
+
+def paths_like(spark: SparkSession, pattern: str) -> list[str]:
+    """Existing paths that match a glob pattern."""
+    p, fs = _fs_path(spark, pattern)
+    return [status.getPath().toString() for status in fs.globStatus(p) or []]

@@ -25,6 +25,21 @@ def append(df: DataFrame, path: str, columns: list[str]) -> None:
     out.write.mode("append").parquet(path)
 
 
+def write_bucketed(df: DataFrame, table: str, path: str, key: str, buckets: int) -> DataFrame:
+    """Store ``df`` under ``path`` as catalog table ``table``, replacing an earlier one, and return it read back.
+
+    All rows of a key lie in one bucket, sorted by it, so joins and windows on the key need no shuffle.
+    Each bucket is one file, written by one task.
+    """
+    (
+        df.repartition(buckets, key)
+        .write.mode("overwrite").option("path", path)
+        .bucketBy(buckets, key).sortBy(key)
+        .saveAsTable(table)
+    )
+    return df.sparkSession.table(table)
+
+
 def read_table(spark: SparkSession, path: str, ddl: str) -> DataFrame:
     """Read a table with a known schema; an empty table reads as zero rows."""
     return spark.read.schema(ddl).parquet(path)

@@ -54,6 +54,8 @@ CASES = {
     "top_foods_by_nutrient": reports.TOP_FOODS_BY_NUTRIENT_SQL,
     "nutrient_amount_stats": reports.NUTRIENT_AMOUNT_STATS_SQL,
     "table_row_counts": reports.TABLE_ROW_COUNTS_SQL,
+    "class_representative_foods": reports.CLASS_REPRESENTATIVE_FOODS_SQL,
+    "branded_serving_amounts": reports.BRANDED_SERVING_AMOUNTS_SQL,
 }
 
 
