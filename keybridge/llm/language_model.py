@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -12,6 +14,10 @@ from keybridge.llm.columns import add_columns, map_batches, stored, utf8
 
 #: A word goes to all executors if it makes up 1 / COMMON of all tokens: so there are at most COMMON of them.
 COMMON = 1 << 21
+#: Most byte sequences that go to all executors: the most frequent ones. The others are joined.
+FREQUENT = 1 << 22
+#: Byte sequences that are worked out at once, if those with the same end of context aren't more.
+PART = 1 << 20
 
 
 def _tokens(text: bytes) -> np.ndarray:
@@ -27,6 +33,12 @@ def _counted(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np
     return numbers, np.bincount(back, weights=np.concatenate([p[1] for p in parts])).astype(np.int64)
 
 
+def _lists(parts: list[np.ndarray]) -> pa.ListArray:
+    """A column with one list of numbers for each row."""
+    offsets = np.concatenate(([0], np.cumsum([len(p) for p in parts]))).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(parts)))
+
+
 def word_counts(texts: DataFrame) -> DataFrame:
     """(word, n): how often each token occurs in texts, a table of one column of UTF-8 bytes."""
 
@@ -37,27 +49,63 @@ def word_counts(texts: DataFrame) -> DataFrame:
     return map_batches(texts, step, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def byte_trie(texts: DataFrame) -> ppm.Trie:
-    """The partial-matching model of texts, a table of one column of UTF-8 bytes. Every byte counts."""
-
-    def step(batch: pa.RecordBatch) -> pa.RecordBatch:
-        parts = [np.unique(ppm.grams(part)[0], return_counts=True) for _, part in ppm.in_chunks(batch.column(0).to_pylist())]
-        return pa.RecordBatch.from_arrays(list(map(pa.array, _counted(parts))), ["gram", "n"])
+def byte_likelihoods(texts: DataFrame) -> DataFrame:
+    """(gram, uses, log): log10 of the likelihood of each byte sequence's last byte after the others, for all that occur.
 
-    longest = stored(map_batches(texts, step, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")), "byte-sequences")
-    least = (longest.agg(F.sum("n")).first()[0] or 0) / ppm.SHARE
-
-    def level(size: int) -> tuple[np.ndarray, np.ndarray]:
-        ending = F.col("gram").bitwiseAND(F.lit((1 << 8 * size) - 1))
-        found = longest.groupBy(ending.alias("g")).agg(F.sum("n").alias("n")).where(F.col("n") >= least).orderBy("g").toPandas()
-        return found["g"].to_numpy(np.int64), found["n"].to_numpy(np.int64)
-
-    def total(size: int) -> tuple[np.ndarray, np.ndarray]:
-        context = F.shiftright("gram", 8).bitwiseAND(F.lit((1 << 8 * size) - 1))
-        found = longest.groupBy(context.alias("g")).agg(F.sum("n").alias("n")).where(F.col("n") >= least).orderBy("g").toPandas()
-        return found["g"].to_numpy(np.int64), found["n"].to_numpy(np.int64)
+    texts is a table of UTF-8 bytes and of whether the model learns from them. Every byte counts, and every
+    sequence however rare. uses: how often the sequence occurs in all texts.
+    """
 
-    return ppm.Trie([level(k + 1) for k in range(ppm.ORDER + 1)], [total(k) for k in range(ppm.ORDER + 1)])
+    def count(batch: pa.RecordBatch) -> pa.RecordBatch:
+        rows, learns = batch.column(0).to_pylist(), batch.column(1).to_pylist()
+        made = []
+        for learned in (True, False):
+            chunks = ppm.in_chunks([t for t, x in zip(rows, learns, strict=True) if x == learned])
+            if parts := [np.unique(ppm.grams(part)[0], return_counts=True) for _, part in chunks]:
+                found, uses = _counted(parts)
+                made.append((found, uses, uses * learned))
+        return pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*made, strict=True)], ["gram", "uses", "n"])
+
+    counts = stored(
+        map_batches(texts, count, "gram long, uses long, n long").groupBy("gram").agg(F.sum("uses").alias("uses"), F.sum("n").alias("n")), "byte-sequences"
+    )
+    pair = F.col("gram").bitwiseAND(F.lit(0xFFFF))
+    found = counts.where("n > 0").groupBy(pair.alias("pair")).agg(F.sum("n").alias("n")).orderBy("pair").toPandas()  # 65,536 at most
+    pairs = found["pair"].to_numpy(np.int64), found["n"].to_numpy(np.int64)
+
+    def work_out(part: pa.Table) -> pa.RecordBatch:
+        grams, uses, n = (part.column(k).to_numpy() for k in range(3))
+        seen = n > 0
+        ending = lambda table, size: _counted([(table[0] & ((1 << 8 * size) - 1), table[1])])
+        trie = ppm.Trie([ending(pairs, 1), pairs, *(ending((grams[seen], n[seen]), size) for size in range(3, ppm.ORDER + 2))])
+        return pa.RecordBatch.from_arrays([pa.array(grams), pa.array(uses), pa.array(trie.log10_of(grams))], ["gram", "uses", "log"])
+
+    def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for batch in batches:
+            ends = batch.column(3).to_numpy()
+            last = int(np.searchsorted(ends, ends[-1])) if len(ends) else 0  # more rows of the last end may follow
+            if last and size + last >= PART:
+                yield work_out(pa.Table.from_batches([*held, batch.slice(0, last)]))
+                held, size, batch = [], 0, batch.slice(last)
+            held.append(batch)
+            size += batch.num_rows
+        if size:
+            yield work_out(pa.Table.from_batches(held))
+
+    # the end of the context, by which a complete part of the model comes together
+    dealt = counts.withColumn("end", F.shiftright("gram", 8).bitwiseAND(F.lit(0xFFFF))).repartition("end").sortWithinPartitions("end")
+    return stored(dealt.mapInArrow(each, "gram long, uses long, log double"), "byte-likelihoods")
+
+
+def _least_uses(likelihoods: DataFrame) -> int:
+    """The smallest power of two for which at most FREQUENT sequences occur as often."""
+    sizes = {r["power"]: r["count"] for r in likelihoods.groupBy(F.floor(F.log2("uses")).alias("power")).count().collect()}
+    power, taken = max(sizes, default=0) + 1, 0
+    while power and taken + sizes.get(power - 1, 0) <= FREQUENT:
+        power -= 1
+        taken += sizes.get(power, 0)
+    return 1 << power
 
 
 def score_texts(df: DataFrame, learns: Column, text_column: str = "text") -> DataFrame:
@@ -75,10 +123,13 @@ def score_texts(df: DataFrame, learns: Column, text_column: str = "text") -> Dat
     common = counts.where(F.col("n") >= total / COMMON).orderBy("word").toPandas()
     scale = np.log10(total + 0.5 * (different + 1))
     words, logs = common["word"].to_numpy(np.int64), np.log10(common["n"].to_numpy(np.float64) + 0.5) - scale
-    shared = df.sparkSession.sparkContext.broadcast((words, logs, byte_trie(training)))
+    likelihoods = byte_likelihoods(df.select(utf8(text_column).alias("text"), F.coalesce(learns, F.lit(False)).alias("learns")))
+    least = _least_uses(likelihoods)
+    frequent = likelihoods.where(F.col("uses") >= least).select("gram", "log").orderBy("gram").toPandas()
+    shared = df.sparkSession.sparkContext.broadcast((words, logs, frequent["gram"].to_numpy(np.int64), frequent["log"].to_numpy(np.float64)))
 
     def step(texts: list[bytes]) -> list[pa.Array]:
-        words, logs, trie = shared.value
+        words, logs, frequent, likelihood = shared.value
         sizes, known, base, rest = [], [], [], []
         for text in texts:
             tokens = _tokens(text)
@@ -87,24 +138,37 @@ def score_texts(df: DataFrame, learns: Column, text_column: str = "text") -> Dat
             known.append(int(there.sum()))
             base.append(float(logs[place[there]].sum()))
             rest.append(tokens[~there])
-        offsets = np.concatenate(([0], np.cumsum([len(r) for r in rest]))).astype(np.int32)
+        scores, rare = np.zeros(len(texts)), []
+        for begin, part in ppm.in_chunks(texts):
+            grams, own = ppm.grams(part)
+            different, back = np.unique(grams, return_inverse=True)
+            place, there = ppm.find(frequent, different)
+            log = np.zeros(len(different))
+            log[there] = likelihood[place[there]]
+            scores[begin : begin + len(part)] = np.bincount(own, weights=log[back], minlength=len(part))
+            left = ~there[back]
+            rare += np.split(grams[left], np.cumsum(np.bincount(own[left], minlength=len(part)))[:-1])
         return [
-            pa.array(sizes, pa.int64()), pa.array(known, pa.int64()), pa.array(base, pa.float64()), pa.array(trie.score(texts)),
-            pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(rest))),
+            pa.array(sizes, pa.int64()), pa.array(known, pa.int64()), pa.array(base, pa.float64()), pa.array(scores),
+            _lists(rest), _lists(rare),
         ]
 
-    added = T.StructType().add("n_tokens", "long").add("_known", "long").add("_base", "double").add("score", "double").add("_rest", T.ArrayType(T.LongType()))
+    added = T.StructType().add("n_tokens", "long").add("_known", "long").add("_base", "double").add("_score", "double")
+    added = added.add("_rest", T.ArrayType(T.LongType())).add("_rare", T.ArrayType(T.LongType()))
     first = stored(add_columns(df, text_column, step, added).withColumn("_row", F.monotonically_increasing_id()), "scored-texts")
     rare = first.select("_row", F.explode("_rest").alias("word")).groupBy("_row", "word").agg(F.count("*").alias("times"))
     found = rare.join(counts, "word", "left").groupBy("_row").agg(
         F.sum(F.when(F.col("n").isNotNull(), F.col("times")).otherwise(0)).alias("_more"),
         F.sum(F.col("times") * (F.log10(F.coalesce("n", F.lit(0)) + 0.5) - float(scale))).alias("_part"),
     )
-    return first.join(found, "_row", "left").select(
+    # a sequence that is looked up here occurs fewer than `least` times in all texts
+    looked_up = first.select("_row", F.explode("_rare").alias("gram")).join(likelihoods.where(F.col("uses") < least), "gram")
+    bytes_ = looked_up.groupBy("_row").agg(F.sum("log").alias("_log"))
+    return first.join(found, "_row", "left").join(bytes_, "_row", "left").select(
         *df.columns,
         "n_tokens",
         (F.col("_known") + F.coalesce("_more", F.lit(0))).alias("n_known"),
         F.lit(int(total)).cast("long").alias("train_tokens"),
         (F.col("_base") + F.coalesce("_part", F.lit(0.0))).alias("base_score"),
-        "score",
+        (F.col("_score") + F.coalesce("_log", F.lit(0.0))).alias("score"),
     )

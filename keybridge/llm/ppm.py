@@ -2,9 +2,9 @@
 
 Each byte is looked for under the last ORDER bytes. Where the trie has not seen it there, the model escapes
 to a context one byte shorter, in which the bytes seen under the longer one can be excluded. The escape's
-weight is the number of different bytes seen plus whatever the trie left out. A byte sequence enters the
-trie if it makes up at least 1 / SHARE of the corpus, so each level has at most SHARE entries however
-large the corpus is; a sequence that enters brings all its shorter endings with it.
+weight is the number of different bytes seen plus whatever the trie left out. A context of two bytes or more
+only needs the sequences whose contexts end in the same two bytes, and the counts of all pairs of bytes: so
+a large model can be worked out in parts.
 """
 
 from __future__ import annotations
@@ -12,7 +12,6 @@ from __future__ import annotations
 import numpy as np
 
 ORDER = 5
-SHARE = 1 << 22
 #: Stands before a text as often as ORDER, and after it once; neither byte occurs in UTF-8 text, or it hardly does.
 START, END = 0x00, 0xFF
 
@@ -54,9 +53,9 @@ def find(table: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]
 
 class Trie:
     """The model. levels[k]: the sequences of k + 1 bytes as (sorted numbers, counts); totals[k]: the same of all
-    contexts of k bytes, with what was counted under them in all."""
+    contexts of k bytes, with what was counted under them in all; without them, the levels are complete."""
 
-    def __init__(self, levels: list[tuple[np.ndarray, np.ndarray]], totals: list[tuple[np.ndarray, np.ndarray]]) -> None:
+    def __init__(self, levels: list[tuple[np.ndarray, np.ndarray]], totals: list[tuple[np.ndarray, np.ndarray]] | None = None) -> None:
         self.sequences, self.log_counts, self.contexts = [], [], []
         self.owners = []  # the context of each sequence
         self.whole, self.escape = [], []  # of a context that is asked first
@@ -68,8 +67,9 @@ class Trie:
                 contexts, begins = np.unique(sequences >> 8, return_index=True)
                 kept = np.add.reduceat(counts, begins) if len(counts) else np.zeros(0)
                 different = np.diff(np.append(begins, len(sequences)))
-                place, _ = find(totals[k][0], contexts)
-                left_out = np.maximum(0, totals[k][1][place] - kept) if len(contexts) else kept
+                left_out = np.zeros(len(contexts))
+                if totals is not None and len(contexts):
+                    left_out = np.maximum(0, totals[k][1][find(totals[k][0], contexts)[0]] - kept)
                 weight = different + left_out
                 self.sequences.append(sequences)
                 self.log_counts.append(np.log10(counts))
@@ -122,12 +122,3 @@ class Trie:
         root = self.whole_after[0][0] if len(self.whole_after[0]) else np.log10(256)
         out[open_] -= root
         return out
-
-    def score(self, texts: list[bytes]) -> np.ndarray:
-        """log10 of the probability of each text, its end included."""
-        out = np.zeros(len(texts))
-        for begin, part in in_chunks(texts):
-            wanted, own = grams(part)
-            different, back = np.unique(wanted, return_inverse=True)
-            out[begin : begin + len(part)] = np.bincount(own, weights=self.log10_of(different)[back], minlength=len(part))
-        return out

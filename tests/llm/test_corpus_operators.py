@@ -211,6 +211,37 @@ def test_word_scores_as_by_brute_force(table, monkeypatch, common):
         assert math.isclose(found[k].base_score, base, rel_tol=1e-9) and found[k].score < 0
 
 
+@pytest.mark.parametrize(("frequent", "part"), [(language_model.FREQUENT, language_model.PART), (40, 1), (0, 50)])
+def test_byte_scores_use_every_sequence_however_rare(table, monkeypatch, frequent, part):
+    monkeypatch.setattr(language_model, "FREQUENT", frequent)
+    monkeypatch.setattr(language_model, "PART", part)
+    texts = [*odd_texts(), *(prose(k, 50) for k in range(12)), "The THE unseen"]
+    raw = [(t or "").encode() for t in texts]
+    followers = {}  # what was seen after each context, from none to ORDER bytes
+    for k, text in enumerate(raw):
+        padded = b"\0" * ppm.ORDER + text + b"\xff"
+        for at in range(ppm.ORDER, len(padded) if k % 3 != 1 else 0):
+            for size in range(ppm.ORDER + 1):
+                followers.setdefault(padded[at - size : at], Counter())[padded[at]] += 1
+
+    def log10_of(before: bytes, byte: int) -> float:
+        log, excluded = 0.0, set()
+        for size in range(ppm.ORDER, -1, -1):
+            seen = {b: n for b, n in followers.get(before[len(before) - size :], {}).items() if b not in excluded}
+            whole = sum(seen.values()) + len(seen)
+            if byte in seen:
+                return log + math.log10(seen[byte] / whole)
+            log += math.log10(len(seen) / whole) if seen else 0
+            excluded |= set(seen)
+        return log - math.log10(256 - len(excluded))
+
+    found = {r.doc_id: r.score for r in language_model.score_texts(table(texts), F.col("doc_id") % 3 != 1).collect()}
+    for k, text in enumerate(raw):
+        padded = b"\0" * ppm.ORDER + text + b"\xff"
+        grams = Counter((padded[at - ppm.ORDER : at], padded[at]) for at in range(ppm.ORDER, len(padded)))
+        assert math.isclose(found[k], sum(n * log10_of(*g) for g, n in grams.items()), rel_tol=1e-9)
+
+
 def test_licence_phrases_and_statements(table):
     texts = [*odd_texts(), "All rights reserved. CC-BY, CC BY-NC 4.0!", "Released under the MIT License.", "the mit gave a license", "licensed under the Apache License, Version 2.0", "cc " * 40 + "by"]
     found = {r.doc_id: r for r in licenses.license_statements(table(texts)).collect()}
