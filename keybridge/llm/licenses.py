@@ -1,9 +1,9 @@
 """Licence statements in texts, through a positional index of rare licence words.
 
-Each template is a short statement with a key phrase that must be there. Per text, only its rarest licence
-words (by the number of texts of the whole corpus that have them) are looked up in the index, which says
-in which template they stand, and where. That places the template over the text; its other words are then
-compared at their relative positions. All of it is column expressions.
+Each template is a short statement with a key phrase that must be there. It is looked for by the rarest word
+of that phrase (by the number of texts of the whole corpus that have it), wherever a text has this word. That
+places the template over the text; its other words are then compared at their relative positions. All of it
+is column expressions.
 """
 
 from __future__ import annotations
@@ -32,8 +32,8 @@ TEMPLATES = {
 }
 #: Words too common to look for. Their places in a template may hold anything.
 PASSED_OVER = {"and", "in", "into", "of", "or", "the", "to", "with"}
-#: Rarest words of a text that are looked up, and the share of a template's words that must agree.
-RAREST, AGREEING = 4, 0.5
+#: The share of a template's words that must agree.
+AGREEING = 0.5
 
 #: What stands between words: every ASCII character but a-z and 0-9.
 BREAKS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -71,20 +71,26 @@ def _starts_of(hits: Column, phrase: str, label: str) -> Column:
     return F.transform(F.filter(hits, stands), lambda hit: F.struct(hit["at"].alias("at"), F.lit(label).alias("label")))
 
 
-def _placed(hits: Column, k: Column) -> Column:
-    """(label, share) of the templates that agree with the text when the k-th hit stands at its place in them."""
+def _rarest(words: list[tuple[int, str, bool]], texts_with: dict[str, int]) -> int:
+    """Which of a template's words is the rarest of its key phrase."""
+    return min((n for n, (_, _, key) in enumerate(words) if key), key=lambda n: texts_with.get(words[n][1], 0))
+
+
+def _placed(hits: Column, k: Column, texts_with: dict[str, int]) -> Column:
+    """(label, share) of the templates that agree with the text when the k-th hit is their rarest key word."""
     here, options = F.get(hits, k), []
     for label, words in _templates():
-        for own, (place, word, _) in enumerate(words):
-            agree, key = F.lit(0), F.lit(True)
-            for n, (other, text, needed) in enumerate(words):
-                there = F.get(hits, k + (n - own)) if n >= own else F.when(k >= own - n, F.get(hits, F.greatest(k + (n - own), F.lit(0))))
-                same = F.coalesce((there["word"] == text) & (there["at"] == here["at"] + (other - place)), F.lit(False))
-                agree += same.cast("int")
-                if needed:
-                    key &= same
-            share = agree / len(words)
-            options.append(F.when((here["word"] == word) & key & (share >= AGREEING), F.struct(F.lit(label).alias("label"), share.alias("share"))))
+        own = _rarest(words, texts_with)
+        place, word, _ = words[own]
+        agree, key = F.lit(0), F.lit(True)
+        for n, (other, text, needed) in enumerate(words):
+            there = F.get(hits, k + (n - own)) if n >= own else F.when(k >= own - n, F.get(hits, F.greatest(k + (n - own), F.lit(0))))
+            same = F.coalesce((there["word"] == text) & (there["at"] == here["at"] + (other - place)), F.lit(False))
+            agree += same.cast("int")
+            if needed:
+                key &= same
+        share = agree / len(words)
+        options.append(F.when((here["word"] == word) & key & (share >= AGREEING), F.struct(F.lit(label).alias("label"), share.alias("share"))))
     return F.array(*options)
 
 
@@ -108,20 +114,16 @@ def license_statements(df: DataFrame, id_column: str = "doc_id", text_column: st
         "license-words",
     )
     # How many texts have each licence word: at most as many rows as the vocabulary has words
-    known = found.select(F.explode(F.array_distinct("hits.word")).alias("word")).groupBy("word").count().orderBy("count", "word").collect()
-    rank = {r["word"]: n for n, r in enumerate(known)}
-    ranks = F.create_map(*(F.lit(x) for pair in rank.items() for x in pair)) if rank else F.lit(None).cast("map<string,int>")
+    known = found.select(F.explode(F.array_distinct("hits.word")).alias("word")).groupBy("word").count().collect()
+    texts_with = {r["word"]: r["count"] for r in known}
+    rarest = sorted({words[_rarest(words, texts_with)][1] for _, words in _templates()})
 
     hits = F.col("hits")
-    rarest = F.slice(F.array_sort(F.transform(F.array_distinct("hits.word"), lambda w: F.element_at(ranks, w))), 1, RAREST)
-    looked_up = F.filter(
-        F.transform(hits, lambda h, k: F.when(F.array_contains(F.col("rarest"), F.element_at(ranks, h["word"])), k)), lambda k: k.isNotNull()
-    )
-    placed = F.filter(F.flatten(F.transform(looked_up, lambda k: _placed(hits, k))), lambda x: x.isNotNull())
+    looked_up = F.filter(F.transform(hits, lambda h, k: F.when(h["word"].isin(rarest), k)), lambda k: k.isNotNull())
+    placed = F.filter(F.flatten(F.transform(looked_up, lambda k: _placed(hits, k, texts_with))), lambda x: x.isNotNull())
     joined = lambda labels: F.array_join(F.array_sort(F.array_distinct(labels)), ",")
     return (
         found.withColumn("base", F.concat(*(_starts_of(hits, p, label) for p, label in PHRASES.items())))
-        .withColumn("rarest", rarest)
         .withColumn("placed", placed)
         .select(
             F.col("id").alias(id_column),

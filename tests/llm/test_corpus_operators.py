@@ -255,6 +255,12 @@ def test_licence_phrases_and_statements(table):
     assert [found[n + k].labels for k in range(5)] == ["cc-by,cc-by-nc,reserved", "mit", "", "apache", "cc-by"]
 
 
+def test_each_of_several_licences_is_found(table):
+    bsd, mit = "Redistribution and use in source and binary forms, with or without modification.", "Released under the MIT License."
+    found = {r.doc_id: r.labels for r in licenses.license_statements(table([f"{bsd} {mit}", *[mit] * 5])).collect()}
+    assert found == {0: "bsd,mit", **dict.fromkeys(range(1, 6), "mit")}
+
+
 def test_every_sequence_has_its_slot_and_can_be_read_back(table):
     for total in (1, 2, 3, 50, 1025):
         assert sorted(shards.permute(np.arange(total), total, 5).tolist()) == list(range(total))
