@@ -76,16 +76,23 @@ def _rarest(words: list[tuple[int, str, bool]], texts_with: dict[str, int]) -> i
     return min((n for n, (_, _, key) in enumerate(words) if key), key=lambda n: texts_with.get(words[n][1], 0))
 
 
-def _placed(hits: Column, k: Column, texts_with: dict[str, int]) -> Column:
-    """(label, share) of the templates that agree with the text when the k-th hit is their rarest key word."""
-    here, options = F.get(hits, k), []
+def _around(hits: Column, k: Column) -> Column:
+    """The k-th hit, and all hits that a template over it can reach: no two stand at the same place."""
+    reach = max(words[-1][0] for _, words in _templates())
+    begin = F.greatest(k - reach, F.lit(0))
+    return F.struct(F.get(hits, k).alias("here"), F.slice(hits, begin + 1, k - begin + 1 + reach).alias("near"))
+
+
+def _placed(around: Column, texts_with: dict[str, int]) -> Column:
+    """(label, share) of the templates that agree with the text when the hit is their rarest key word."""
+    here, options = around["here"], []
     for label, words in _templates():
         own = _rarest(words, texts_with)
         place, word, _ = words[own]
         agree, key = F.lit(0), F.lit(True)
-        for n, (other, text, needed) in enumerate(words):
-            there = F.get(hits, k + (n - own)) if n >= own else F.when(k >= own - n, F.get(hits, F.greatest(k + (n - own), F.lit(0))))
-            same = F.coalesce((there["word"] == text) & (there["at"] == here["at"] + (other - place)), F.lit(False))
+        for other, text, needed in words:
+            expected = F.struct((here["at"] + (other - place)).alias("at"), F.lit(text).alias("word"))
+            same = F.array_contains(around["near"], expected)
             agree += same.cast("int")
             if needed:
                 key &= same
@@ -119,8 +126,8 @@ def license_statements(df: DataFrame, id_column: str = "doc_id", text_column: st
     rarest = sorted({words[_rarest(words, texts_with)][1] for _, words in _templates()})
 
     hits = F.col("hits")
-    looked_up = F.filter(F.transform(hits, lambda h, k: F.when(h["word"].isin(rarest), k)), lambda k: k.isNotNull())
-    placed = F.filter(F.flatten(F.transform(looked_up, lambda k: _placed(hits, k, texts_with))), lambda x: x.isNotNull())
+    looked_up = F.filter(F.transform(hits, lambda h, k: F.when(h["word"].isin(rarest), _around(hits, k))), lambda x: x.isNotNull())
+    placed = F.filter(F.flatten(F.transform(looked_up, lambda x: _placed(x, texts_with))), lambda x: x.isNotNull())
     joined = lambda labels: F.array_join(F.array_sort(F.array_distinct(labels)), ",")
     return (
         found.withColumn("base", F.concat(*(_starts_of(hits, p, label) for p, label in PHRASES.items())))

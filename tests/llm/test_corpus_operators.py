@@ -261,6 +261,12 @@ def test_each_of_several_licences_is_found(table):
     assert found == {0: "bsd,mit", **dict.fromkeys(range(1, 6), "mit")}
 
 
+def test_licence_words_count_beside_replaced_ones(table):
+    texts = ["Licensed via the Apache License", "released by the free MIT License", "licensed license under the gnu general public license, second version"]
+    found = [r.labels for r in licenses.license_statements(table(texts)).orderBy("doc_id").collect()]
+    assert found == ["apache", "mit", "gpl"]
+
+
 def test_every_sequence_has_its_slot_and_can_be_read_back(table):
     for total in (1, 2, 3, 50, 1025):
         assert sorted(shards.permute(np.arange(total), total, 5).tolist()) == list(range(total))
