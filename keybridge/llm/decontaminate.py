@@ -3,6 +3,7 @@
 A seed hashes a few words at fixed distances and ignores the words between. The two masks below are
 chosen so that any WINDOW words in a row with up to ALLOWED of them replaced still hold one whole seed.
 Seeds of the benchmark and of the documents are joined; around each hit, the words are then compared.
+Items shorter than WINDOW have masks of their own and are compared as a whole.
 """
 
 from __future__ import annotations
@@ -18,8 +19,10 @@ from keybridge.llm.columns import bit_filter, map_batches, utf8
 WINDOW, ALLOWED = 13, 2
 #: Word positions that a seed looks at.
 MASKS = ((0, 1, 2, 4, 6, 7), (0, 1, 3, 6, 7, 8))
-#: Items with fewer words than WINDOW count as a whole, without replaced words, from this length on.
-SHORTEST = 8
+#: Items with fewer words than WINDOW count as a whole, from this length on, with so many words replaced.
+SHORTEST, SHORT_ALLOWED = 8, 1
+#: Masks for those: any SHORTEST words in a row with one of them replaced still hold one whole seed.
+SHORT_MASKS = ((0, 1, 2, 3, 4), (0, 1, 2, 5, 6))
 #: Bits of the filter that tells which seeds the benchmark may have; of fixed size, whatever the benchmark's.
 FILTER_BITS = 1 << 26
 
@@ -52,8 +55,8 @@ def _surroundings(words: np.ndarray, at: np.ndarray, fill: int) -> np.ndarray:
     return padded[at[:, None] + np.arange(_AROUND)]
 
 
-def _seed_rows(df: DataFrame, id_column: str, text_column: str, masks: tuple, whole: bool, known=None) -> DataFrame:
-    """(id, seed, at, size, around) of the texts' seeds; size: the words that the seed spans. whole: short texts give one seed of all their words.
+def _seed_rows(df: DataFrame, id_column: str, text_column: str, masks: tuple, items: bool, known=None) -> DataFrame:
+    """(id, seed, at, words, around) of the texts' seeds; words: how many the text has. items: short texts have SHORT_MASKS.
 
     known: a shared filter; seeds that it doesn't have are left out.
     """
@@ -63,10 +66,10 @@ def _seed_rows(df: DataFrame, id_column: str, text_column: str, masks: tuple, wh
         rows, seeds, places, sizes, around = [], [], [], [], []
         for row, text in enumerate(batch.column(1)):
             words = word_hashes(text.as_py())
-            short = whole and len(words) < WINDOW
+            short = items and len(words) < WINDOW
             if short and len(words) < SHORTEST:
                 continue
-            for mask in (tuple(range(len(words))),) if short else masks:
+            for mask in SHORT_MASKS if short else masks:
                 found = _seeds(words, mask)
                 at = np.arange(len(found))
                 if bits is not None:
@@ -77,17 +80,16 @@ def _seed_rows(df: DataFrame, id_column: str, text_column: str, masks: tuple, wh
                 seeds.append(found[at])
                 places.append(at)
                 rows.append(np.full(len(at), row))
-                sizes.append(np.full(len(at), mask[-1] + 1))
-                # a whole short item needs no look around: equal seeds are equal texts
-                around += [b""] * len(at) if len(mask) > len(MASKS[0]) else [x.tobytes() for x in _surroundings(words, at, 1 if whole else 0)]
+                sizes.append(np.full(len(at), len(words)))
+                around += [x.tobytes() for x in _surroundings(words, at, 1 if items else 0)]
         join = lambda parts, kind: np.concatenate(parts) if parts else np.empty(0, kind)
         return pa.RecordBatch.from_arrays(
             [batch.column(0).take(pa.array(join(rows, np.int64))), pa.array(join(seeds, np.uint64).view(np.int64)), pa.array(join(places, np.int64)), pa.array(join(sizes, np.int64)), pa.array(around, pa.binary())],
-            ["id", "seed", "at", "size", "around"],
+            ["id", "seed", "at", "words", "around"],
         )
 
     rows = df.select(df[id_column].alias("id"), utf8(text_column).alias("text"))
-    return map_batches(rows, step, f"id {dict(rows.dtypes)['id']}, seed long, at long, size long, around binary")
+    return map_batches(rows, step, f"id {dict(rows.dtypes)['id']}, seed long, at long, words long, around binary")
 
 
 def overlaps(
@@ -100,27 +102,24 @@ def overlaps(
     nothing; an item of fewer than SHORTEST words is never looked for. Repeated items give a row each if
     their ids differ.
     """
-    items = _seed_rows(benchmark, item_column, item_text_column, MASKS, whole=True).checkpoint()
-    lengths = sorted(r["size"] for r in items.where("length(around) = 0").select("size").distinct().collect())  # under WINDOW of them
+    items = _seed_rows(benchmark, item_column, item_text_column, MASKS, items=True).checkpoint()
+    masks = MASKS if items.where(F.col("words") < WINDOW).isEmpty() else MASKS + SHORT_MASKS
     known = docs.sparkSession.sparkContext.broadcast(bit_filter(items, "seed", FILTER_BITS))
-    found = _seed_rows(docs, id_column, text_column, MASKS + tuple(tuple(range(n)) for n in lengths), whole=False, known=known)
+    found = _seed_rows(docs, id_column, text_column, masks, items=False, known=known).drop("words")
     pairs = found.join(
-        items.select("seed", F.col("id").alias("item"), F.col("at").alias("item_at"), F.col("around").alias("item_around")), "seed"
+        items.select("seed", F.col("id").alias("item"), F.col("at").alias("item_at"), F.col("around").alias("item_around"), "words"), "seed"
     )
 
     def verify(batch: pa.RecordBatch) -> pa.RecordBatch:
-        ours, theirs = (batch.column(k).to_pylist() for k in (2, 3))
-        keep = np.array([not x for x in ours])
-        long = np.flatnonzero(~keep)
-        if len(long):
-            a, b = (np.frombuffer(b"".join(side[k] for k in long), dtype=np.uint32).reshape(-1, _AROUND) for side in (ours, theirs))
-            same = np.cumsum(np.pad(a == b, ((0, 0), (1, 0))), axis=1)
-            keep[long] = (same[:, WINDOW:] - same[:, :-WINDOW]).max(axis=1) >= WINDOW - ALLOWED
+        a, b = (np.frombuffer(b"".join(batch.column(k).to_pylist()), dtype=np.uint32).reshape(-1, _AROUND) for k in (2, 3))
+        same, words = np.cumsum(np.pad(a == b, ((0, 0), (1, 0))), axis=1), batch.column(5).to_numpy()
+        long = (same[:, WINDOW:] - same[:, :-WINDOW]).max(axis=1) >= WINDOW - ALLOWED
+        keep = np.where(words < WINDOW, same[:, -1] >= words - SHORT_ALLOWED, long)  # beyond an item nothing is the same
         return batch.select([0, 1, 4]).filter(pa.array(keep))
 
     kinds = dict(pairs.dtypes)
     true = map_batches(
-        pairs.select("id", "item", "around", "item_around", "at"), verify, f"id {kinds['id']}, item {kinds['item']}, at long"
+        pairs.select("id", "item", "around", "item_around", "at", "words"), verify, f"id {kinds['id']}, item {kinds['item']}, at long"
     )
     return (
         true.groupBy("id", "item")

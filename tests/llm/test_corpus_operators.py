@@ -166,6 +166,19 @@ def test_benchmark_quotes_are_found_and_clean_texts_are_not(spark, table):
     assert found == {(1, 1), (2, 1), (4, 2)}
 
 
+def test_short_benchmark_items_are_found_with_any_word_replaced(spark, table):
+    items = [" ".join(f"brief{n}x{k}" for k in range(n)) for n in range(decontaminate.SHORTEST, decontaminate.WINDOW)]
+    texts, expected = [], set()
+    for number, item in enumerate(items):
+        words = item.split()
+        for k in range(len(words)):
+            expected.add((len(texts), number))
+            texts.append(" ".join(["so", *words[:k], "other", *words[k + 1 :], "end"]))
+        texts.append(" ".join(["other", *words[1:-1], "other"]))  # two replaced
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in decontaminate.overlaps(table(texts), benchmark).collect()} == expected
+
+
 def test_quality_is_learned_without_bad_examples(table):
     good = [prose(k, 30 + k % 90).capitalize() + "." for k in range(600)]
     bad = [" ".join(w + "$$$" for w in prose(k, 40).split()) if k % 2 else prose(k, 50).upper() + "!!" for k in range(120)]
