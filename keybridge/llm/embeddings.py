@@ -52,23 +52,9 @@ def _apart(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return (a * a).sum(axis=1)[:, None] + (b * b).sum(axis=1)[None, :] - 2 * (a @ b.T)
 
 
-def near_vectors(df: DataFrame, id_column: str = "vec_id", vector_column: str = "embedding", least_cosine: float = 0.9) -> DataFrame:
-    """(id_column, n_links, component_id, kept) of every vector.
-
-    n_links counts the other vectors with a cosine of at least least_cosine; component_id is the smallest id
-    that links reach, itself included; kept marks the vector that has it. Vectors that are null, empty, zero
-    or hold null, NaN or infinite numbers have no links, and neither have those of a rarer length than the
-    most common one. Equal vectors are compared once, however many there are.
-    """
-    vectors = df.select(F.col(id_column).alias("id"), F.col(vector_column).alias("vector"))
-    finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    usable = F.coalesce((F.size("vector") > 0) & finite & F.exists("vector", lambda x: x != 0), F.lit(False))
-    classes = vectors.where(usable).groupBy("vector").agg(F.min("id").alias("class"), F.count("*").alias("copies")).checkpoint()
-    width = classes.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    if width is None:
-        return df.select(id_column, F.lit(0).cast("long").alias("n_links"), F.col(id_column).alias("component_id"), F.lit(True).alias("kept"))
-    fitting = classes.where(F.size("vector") == width["n"])
-    sample = fitting.orderBy(F.xxhash64("class"), "class").limit(SAMPLE).select("vector").toPandas()["vector"]
+def _links(classes: DataFrame, least_cosine: float) -> DataFrame:
+    """(class, n, other) of vectors of one length: n near vectors of a class, or, where n is 0, a link to another class."""
+    sample = classes.orderBy(F.xxhash64("class"), "class").limit(SAMPLE).select("vector").toPandas()["vector"]
     rotation = Rotation(_unit(sample), least_cosine)
 
     def deal(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -85,7 +71,7 @@ def near_vectors(df: DataFrame, id_column: str = "vec_id", vector_column: str =
         return pa.RecordBatch.from_arrays([*taken.columns, *(pa.array(np.concatenate(x)) for x in (blocks, cells, home))], [*batch.schema.names, "block", "cell", "home"])
 
     kinds = dict(classes.dtypes)
-    dealt = map_batches(fitting, deal, f"vector {kinds['vector']}, class {kinds['class']}, copies long, block int, cell int, home boolean")
+    dealt = map_batches(classes, deal, f"vector {kinds['vector']}, class {kinds['class']}, copies long, block int, cell int, home boolean")
 
     def compare(part: pd.DataFrame) -> pd.DataFrame:
         block, ids, copies = int(part["block"].iloc[0]), part["class"].to_numpy(), part["copies"].to_numpy(np.int64)
@@ -116,12 +102,30 @@ def near_vectors(df: DataFrame, id_column: str = "vec_id", vector_column: str =
             "other": np.concatenate((ids[counted], ids[pairs[:, 1]])),
         })
 
-    found = (
+    return (
         in_tiles(dealt, ["block", "cell"], "class", TILE)
         .groupBy("block", "cell", "near", "far")
         .applyInPandas(compare, f"class {kinds['class']}, n long, other {kinds['class']}")
         .checkpoint()
     )
+
+
+def near_vectors(df: DataFrame, id_column: str = "vec_id", vector_column: str = "embedding", least_cosine: float = 0.9) -> DataFrame:
+    """(id_column, n_links, component_id, kept) of every vector.
+
+    n_links counts the other vectors with a cosine of at least least_cosine; component_id is the smallest id
+    that links reach, itself included; kept marks the vector that has it. Vectors that are null, empty, zero
+    or hold null, NaN or infinite numbers have no links. Only vectors of the same length are compared. Equal
+    vectors are compared once, however many there are.
+    """
+    vectors = df.select(F.col(id_column).alias("id"), F.col(vector_column).alias("vector"))
+    finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    usable = F.coalesce((F.size("vector") > 0) & finite & F.exists("vector", lambda x: x != 0), F.lit(False))
+    classes = vectors.where(usable).groupBy("vector").agg(F.min("id").alias("class"), F.count("*").alias("copies")).checkpoint()
+    kind = dict(classes.dtypes)["class"]
+    found = df.sparkSession.createDataFrame([], f"class {kind}, n long, other {kind}")
+    for r in classes.groupBy(F.size("vector").alias("width")).count().where("count > 1").orderBy("width").collect():
+        found = found.union(_links(classes.where(F.size("vector") == r["width"]), least_cosine))
     linked = found.groupBy("class").agg(F.sum("n").alias("links"))
     reached = components(found.where("n = 0").select("class", "other")).withColumnRenamed("node", "class")
     named = classes.join(linked, "class", "left").join(reached, "class", "left").select(

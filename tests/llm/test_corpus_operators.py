@@ -151,6 +151,14 @@ def test_near_vectors_as_by_brute_force(spark, monkeypatch, tile):
     assert all((found[k].n_links, found[k].component_id) == (0, k) for k in range(len(vectors), len(found)))
 
 
+def test_near_vectors_of_every_length_are_linked(spark):
+    work_dir(spark)
+    vectors = [[1.0, 0.0, 0.0], [1.0, 0.1, 0.0], [0.0, 0.0, 1.0], [1.0, 0.0], [1.0, 0.1], [2.0]]
+    df = spark.createDataFrame(list(enumerate(vectors)), "vec_id long, embedding array<float>")
+    found = {r.vec_id: (r.n_links, r.component_id) for r in embeddings.near_vectors(df).collect()}
+    assert found == {0: (1, 0), 1: (1, 0), 2: (0, 2), 3: (1, 3), 4: (1, 3), 5: (0, 5)}
+
+
 def test_masks_find_every_window_with_two_replaced_words():
     for replaced in combinations(range(decontaminate.WINDOW), decontaminate.ALLOWED):
         assert any(not {at + k for k in mask} & set(replaced) for mask in decontaminate.MASKS for at in range(decontaminate.WINDOW - mask[-1]))
