@@ -33,6 +33,11 @@ def _counted(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np
     return numbers, np.bincount(back, weights=np.concatenate([p[1] for p in parts])).astype(np.int64)
 
 
+def _arrays(df: DataFrame) -> list[np.ndarray]:
+    """The columns of a table of numbers, never held as Python objects."""
+    return [column.to_numpy() for column in df.toArrow().columns]
+
+
 def _lists(parts: list[np.ndarray]) -> pa.ListArray:
     """A column with one list of numbers for each row."""
     offsets = np.concatenate(([0], np.cumsum([len(p) for p in parts]))).astype(np.int32)
@@ -70,8 +75,8 @@ def byte_likelihoods(texts: DataFrame) -> DataFrame:
         map_batches(texts, count, "gram long, uses long, n long").groupBy("gram").agg(F.sum("uses").alias("uses"), F.sum("n").alias("n")), "byte-sequences"
     )
     pair = F.col("gram").bitwiseAND(F.lit(0xFFFF))
-    found = counts.where("n > 0").groupBy(pair.alias("pair")).agg(F.sum("n").alias("n")).orderBy("pair").toPandas()  # 65,536 at most
-    pairs = found["pair"].to_numpy(np.int64), found["n"].to_numpy(np.int64)
+    found = counts.where("n > 0").groupBy(pair.alias("pair")).agg(F.sum("n").alias("n")).orderBy("pair")
+    pairs = _arrays(found)  # 65,536 at most
 
     def work_out(part: pa.Table) -> pa.RecordBatch:
         grams, uses, n = (part.column(k).to_numpy() for k in range(3))
@@ -120,13 +125,13 @@ def score_texts(df: DataFrame, learns: Column, text_column: str = "text") -> Dat
     training = df.where(learns).select(utf8(text_column).alias("text"))
     counts = stored(word_counts(training), "word-counts")
     total, different = (x or 0 for x in counts.agg(F.sum("n"), F.count("*")).first())
-    common = counts.where(F.col("n") >= total / COMMON).orderBy("word").toPandas()
+    words, times = _arrays(counts.where(F.col("n") >= total / COMMON).orderBy("word"))
     scale = np.log10(total + 0.5 * (different + 1))
-    words, logs = common["word"].to_numpy(np.int64), np.log10(common["n"].to_numpy(np.float64) + 0.5) - scale
+    logs = np.log10(times + 0.5) - scale
     likelihoods = byte_likelihoods(df.select(utf8(text_column).alias("text"), F.coalesce(learns, F.lit(False)).alias("learns")))
     least = _least_uses(likelihoods)
-    frequent = likelihoods.where(F.col("uses") >= least).select("gram", "log").orderBy("gram").toPandas()
-    shared = df.sparkSession.sparkContext.broadcast((words, logs, frequent["gram"].to_numpy(np.int64), frequent["log"].to_numpy(np.float64)))
+    frequent = _arrays(likelihoods.where(F.col("uses") >= least).select("gram", "log").orderBy("gram"))
+    shared = df.sparkSession.sparkContext.broadcast((words, logs, *frequent))
 
     def step(texts: list[bytes]) -> list[pa.Array]:
         words, logs, frequent, likelihood = shared.value
