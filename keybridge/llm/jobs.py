@@ -6,11 +6,15 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from keybridge.llm import bpe, decontaminate, embeddings, language_model, languages, licenses, quality, repeats, shards, simhash
+from keybridge.llm import (
+    bpe, decontaminate, embeddings, language_model, languages, licenses, quality, ranked_search, repeats, shards, simhash, token_counts, whitening,
+)
 from keybridge.session import work_dir
 
 #: The quality score from which a document is good.
 GOOD = 0.7
+#: The most tokens that a training sequence takes.
+CONTEXT = 512
 
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -96,3 +100,24 @@ def training_order(spark: SparkSession, sf_dir: str) -> DataFrame:
 def page_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every web page's language."""
     return languages.page_languages(_table(spark, sf_dir, "pages"), _table(spark, sf_dir, "documents"))
+
+
+def document_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's bytes and tokens, and whether it is too long for one training sequence."""
+    counted = token_counts.count_tokens(_table(spark, sf_dir, "documents"), tokenizer_file())
+    return counted.withColumn("over_limit", F.col("n_tokens") > CONTEXT)
+
+
+def benchmark_matches(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return ranked_search.best_documents(_table(spark, sf_dir, "documents"), _table(spark, sf_dir, "benchmark"))
+
+
+def whitened_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every embedding's whitened components, one row for each; a deviation too large for a long is null."""
+    found = whitening.whiten(_table(spark, sf_dir, "embeddings"))
+    parts = found.select("*", F.posexplode(F.arrays_zip("whitened", "explained")).alias("place", "part"))
+    return parts.select(
+        "vec_id", (F.col("place") + 1).alias("component"), "n", F.col("deviation").try_cast("long").alias("deviation"),
+        F.col("part.whitened").alias("whitened"), F.col("part.explained").alias("explained"), "identity_error",
+    )
