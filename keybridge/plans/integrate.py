@@ -19,6 +19,10 @@ from keybridge.operators.keys import translate_keys, unmatched
 from keybridge.plans.food_specs import FACT_COLUMNS, FOOD_NUTRIENT, UNMATCH_REASON
 
 
+#: Why a match is set aside.
+NO_COMPOUND = "nutrient_code is empty"
+
+
 class KeyConflict(CheckFailed):
     pass
 
@@ -58,7 +62,7 @@ def extend_dimension(dim: DataFrame, staged_desc: DataFrame, check: bool = True)
     return dim.unionByName(compound_members(staged_desc))
 
 
-def candidates(staged_vals: DataFrame, bridge: DataFrame) -> DataFrame:
+def matches(staged_vals: DataFrame, bridge: DataFrame) -> DataFrame:
     """Staged values translated to ``fdc_id``: one row per staged row and bridge row pair."""
     return translate_keys(staged_vals, bridge, "food_code", "fdc_id").select(
         F.col("fdc_id"),
@@ -68,6 +72,17 @@ def candidates(staged_vals: DataFrame, bridge: DataFrame) -> DataFrame:
     )
 
 
+def candidates(staged_vals: DataFrame, bridge: DataFrame) -> DataFrame:
+    """The matches that can become fact rows: those with a compound."""
+    return matches(staged_vals, bridge).where(F.col("nutrient_id").isNotNull())
+
+
+def set_aside(staged_vals: DataFrame, bridge: DataFrame) -> DataFrame:
+    """The matches that no fact row can hold, with the reason."""
+    rows = matches(staged_vals, bridge).where(F.col("nutrient_id").isNull())
+    return rows.select("staged_id", "fdc_id", "nutrient_id", "amount", F.lit(NO_COMPOUND).alias("reason"))
+
+
 def fact_offset(fact: DataFrame) -> int:
     """Highest fact id in use, 0 for an empty fact: new ids start above it."""
     return int(fact.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0])
@@ -99,12 +114,6 @@ def quarantine(staged_vals: DataFrame, bridge: DataFrame, reason: str = UNMATCH_
     )
 
 
-def remove_batch(fact: DataFrame, nutrient_codes: DataFrame) -> DataFrame:
-    """The fact without rows of an earlier batch (rows whose nutrient is a batch code)."""
-    codes = nutrient_codes.select(F.col("nutrient_code").alias("nutrient_id")).where(F.col("nutrient_id").isNotNull())
-    return fact.join(codes, "nutrient_id", "left_anti").select(*fact.columns)
-
-
 def delete_where(df: DataFrame, cond: Column) -> DataFrame:
     """Rows not matching ``cond``; rows where ``cond`` is NULL stay."""
     return df.where(~F.coalesce(cond, F.lit(False)))

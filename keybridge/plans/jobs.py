@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keybridge.operators import profile
+from keybridge.operators.checks import CheckFailed
 from keybridge.plans import integrate, loads, quality, recovery, releases, reports, runs, staging
-from keybridge.plans.food_specs import FACT_COLUMNS, LOAD_ORDER, WAREHOUSE_TABLES
+from keybridge.plans.food_specs import LOAD_ORDER, WAREHOUSE_TABLES
 from keybridge.plans.warehouse import Warehouse
 from keybridge.session import new_run_dir
 from keybridge.sources.tables import write_bucketed
@@ -263,10 +264,13 @@ def post_insert_checks(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.post_insert_checks(w.fact, w.fact_all, w.offset, w.food, w.dimension)
 
 
-def conservation_check(spark: SparkSession, source_dir: str) -> DataFrame:
-    """No workbook measurement lost or doubled by the integration."""
+def conservation_check(spark: SparkSession, source_dir: str, audit_before: DataFrame | None = None) -> DataFrame:
+    """No workbook measurement lost or doubled by the integration.
+
+    ``audit_before`` is the audit table as it was before the quarantine, if there was one.
+    """
     w = Warehouse(spark, source_dir)
-    return quality.conservation_check(w.values, w.survey_fndds_food, w.measurements, w.dimension, w.unmatched_rows)
+    return quality.conservation_check(w.values, w.survey_fndds_food, w.measurements, w.dimension, w.unmatched_rows, audit_before)
 
 
 def total_equals_components(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -338,17 +342,17 @@ def quarantine_unmatched_flavonoids(spark: SparkSession, source_dir: str) -> Dat
 
 
 def rerun_flavonoid_integration(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Integrate twice; the second run replaces the first batch. Returns the compound fact rows."""
+    """Integrate twice; the second run replaces the batch of the first. Returns the rows that the second run appended."""
     w = Warehouse(spark, source_dir)
     out = new_run_dir(spark, "rerun")
     dim = runs.extend_dimension_step(w.nutrient, w.tmp_flavdesc, out).rows
     fact_path = _fact_table(w, out)
     runs.integrate_step(fact_path, w.tmp_flavval, w.survey_fndds_food, w.food, dim)
     runs.quarantine_step(w.tmp_flavval, w.survey_fndds_food, out)
-    step = runs.rerun_integration(fact_path, out, w.tmp_flavval, w.survey_fndds_food, w.food, dim, w.compound_codes)
-    fact = runs.read_fact(spark, step.path).select(*FACT_COLUMNS)
-    return fact.join(w.compound_codes.withColumnRenamed("nutrient_code", "nutrient_id"), "nutrient_id", "left_semi") \
-        .select(*FACT_COLUMNS)
+    step = runs.rerun_integration(fact_path, out, w.tmp_flavval, w.survey_fndds_food, w.food, dim)
+    if not step.metrics["same_counts"]:
+        raise CheckFailed("the rerun left another number of fact or audit rows than the first run")
+    return step.rows
 
 
 def _loaded_tables(w: Warehouse) -> dict[str, DataFrame]:

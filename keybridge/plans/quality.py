@@ -8,7 +8,7 @@ rather than collecting keys anywhere.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keybridge.functions import blank_to_null, exact_mean, fold_text, match_key, parse_date, percent
@@ -273,20 +273,31 @@ def staging_cross_checks(values: DataFrame, staged_desc: DataFrame, dictionary:
     return figures(spark, observed)
 
 
+def _by_nutrient(rows: DataFrame, dim: DataFrame) -> Column:
+    """(orphans, unflagged) of fact rows: those whose nutrient the dimension lacks, and those of an ordinary one."""
+    counts = rows.groupBy("nutrient_id").agg(F.count(F.lit(1)).alias("n"))
+    flags = dim.groupBy(F.col("id").alias("nutrient_id")).agg(F.min("is_flavonoid").alias("flag"), F.lit(True).alias("known"))
+    n = F.col("n")
+    return counts.join(flags, "nutrient_id", "left").select(F.struct(
+        F.coalesce(F.sum(F.when(F.col("known").isNull(), n)), F.lit(0)).alias("orphans"),
+        F.coalesce(F.sum(F.when(F.col("flag") == 0, n)), F.lit(0)).alias("unflagged"),
+    )).scalar()
+
+
 def pre_insert_checks(values: DataFrame, bridge: DataFrame, fact: DataFrame, food: DataFrame,
                       dim: DataFrame) -> DataFrame:
     """Dry run of the append: count, overlaps, broken keys, fit, NULLs, duplicates, fan-out."""
     spark = values.sparkSession
     cand = candidates(values, bridge)
-    raw_value = values.select("nutrient_value")
+    value = F.col("nutrient_value")
+    rows = cand.select(F.struct(F.count(F.lit(1)).alias("n"), F.count_if(F.col("amount").isNull()).alias("nulls"))).scalar()
     observed = {
-        "rows_to_insert": count_of(cand),
+        "rows_to_insert": rows["n"],
         "pairs_in_fact": count_of(cand.join(fact.select("fdc_id", "nutrient_id"), ["fdc_id", "nutrient_id"], "left_semi")),
         "missing_food": count_of(cand.join(food.select("fdc_id"), "fdc_id", "left_anti")),
-        "missing_nutrient": count_of(orphans(cand, dim, "nutrient_id", "id")),
-        "value_overflow": count_of(raw_value.where(
-            F.col("nutrient_value").isNotNull() & F.col("nutrient_value").try_cast("decimal(14,4)").isNull())),
-        "null_values": count_of(cand.where(F.col("amount").isNull())),
+        "missing_nutrient": _by_nutrient(cand, dim)["orphans"],
+        "value_overflow": count_of(values.where(value.isNotNull() & value.try_cast("decimal(14,4)").isNull())),
+        "null_values": rows["nulls"],
         "staged_duplicate_pairs": count_of(_pairs_repeated(values, ["food_code", "nutrient_code"])),
         "fanout_codes": count_of(_pairs_repeated(bridge.where(F.col("food_code").isNotNull()), ["food_code"])),
         "fact_rows_before": count_of(fact),
@@ -298,31 +309,44 @@ def pre_insert_checks(values: DataFrame, bridge: DataFrame, fact: DataFrame, foo
 
 def post_insert_checks(fact_before: DataFrame, fact_after: DataFrame, offset: int, food: DataFrame,
                        dim: DataFrame) -> DataFrame:
-    """After the append: row delta, id range, keys, amount summary, orphans, flags, duplicate pairs."""
+    """After the append: row delta, id range, keys, amount summary, orphans, flags, duplicate pairs.
+
+    The new rows are grouped once by food and compound; all figures about them come from these groups.
+    """
     spark = fact_after.sparkSession
+    a, n = F.col("amount"), F.count(F.lit(1))
     new = fact_after.where(F.col("id") > F.lit(offset))
-    a = F.col("amount")
-    n = count_of(new)
-    flags = dim.select(F.col("id").alias("nutrient_id"), "is_flavonoid")
+    pairs = new.groupBy("fdc_id", "nutrient_id").agg(
+        n.alias("n"), F.min("id").alias("low"), F.max("id").alias("high"), F.count(a).alias("amounts"),
+        F.min(a).alias("least"), F.max(a).alias("most"), F.sum(a).alias("total"),
+    )
+    found = pairs.select(F.struct(
+        F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.min("low").alias("min_id"), F.max("high").alias("max_id"),
+        F.count_distinct("fdc_id").alias("foods"), F.count_distinct("nutrient_id").alias("nutrients"),
+        F.coalesce(F.sum(F.col("n") - F.col("amounts")), F.lit(0)).alias("nulls"),
+        F.min("least").alias("least"), F.max("most").alias("most"),
+        exact_mean(F.sum("total"), F.sum("amounts")).alias("mean"), F.count_if(F.col("n") > 1).alias("repeated"),
+    )).scalar()
+    keys = _by_nutrient(new, dim)
     observed = {
         "row_delta": count_of(fact_after) - count_of(fact_before),
-        "min_new_id": new.select(F.min("id")).scalar(),
-        "max_new_id": new.select(F.max("id")).scalar(),
-        "distinct_foods": new.select(F.count_distinct("fdc_id")).scalar(),
-        "distinct_nutrients": new.select(F.count_distinct("nutrient_id")).scalar(),
-        "null_amount": count_of(new.where(a.isNull())),
-        "min_amount": new.select(F.min(a)).scalar(),
-        "max_amount": new.select(F.max(a)).scalar(),
-        "avg_amount": new.select(exact_mean(F.sum(a), F.count(a))).scalar(),
+        "min_new_id": found["min_id"],
+        "max_new_id": found["max_id"],
+        "distinct_foods": found["foods"],
+        "distinct_nutrients": found["nutrients"],
+        "null_amount": found["nulls"],
+        "min_amount": found["least"],
+        "max_amount": found["most"],
+        "avg_amount": found["mean"],
         "orphan_food": count_of(orphans(new, food, "fdc_id", "fdc_id")),
-        "orphan_nutrient": count_of(orphans(new, dim, "nutrient_id", "id")),
-        "unflagged": count_of(new.join(flags.where(F.col("is_flavonoid") == 0), "nutrient_id", "left_semi")),
-        "duplicate_pairs": count_of(_pairs_repeated(new, ["fdc_id", "nutrient_id"])),
+        "orphan_nutrient": keys["orphans"],
+        "unflagged": keys["unflagged"],
+        "duplicate_pairs": found["repeated"],
     }
     expected = {
-        "row_delta": n,
+        "row_delta": found["n"],
         "min_new_id": F.lit(offset) + F.lit(1),
-        "max_new_id": F.lit(offset) + n,
+        "max_new_id": F.lit(offset) + found["n"],
         "orphan_food": 0, "orphan_nutrient": 0, "unflagged": 0, "duplicate_pairs": 0,
     }
     return check_suite(spark, observed, expected, dtype="decimal(38,4)")

@@ -158,24 +158,24 @@ def integrate_step(fact_path: str, values: DataFrame, bridge: DataFrame, food: D
 
     The workbook batch is replaced, never added to, so running the step again
     (a rerun, or a retry after a failure) leaves one batch and no duplicates.
-    New ids start above the highest id of the other batches.
+    New ids start above the highest id of the other batches.  Matches without a
+    compound are written beside the fact table, with the reason.
     """
     spark = values.sparkSession
     base = read_fact(spark, fact_path).where(F.col(BATCH) != FLAVONOID_BATCH).select(*FACT_COLUMNS)
-    before_rows = base.count()
+    before = base.agg(F.count(F.lit(1)).alias("rows"), F.coalesce(F.max("id"), F.lit(0)).alias("offset")).first()
     _report("pre-insert checks", quality.pre_insert_checks(values, bridge, base, food, dim))
-    offset = integrate.fact_offset(base)
-    appended = integrate.integrate_facts(base, values, bridge, offset)
-    write_fact_batch(appended, fact_path, FLAVONOID_BATCH)
+    write_fact_batch(integrate.integrate_facts(base, values, bridge, before.offset), fact_path, FLAVONOID_BATCH)
+    aside = Observation("set_aside")
+    integrate.set_aside(values, bridge).observe(aside, F.count(F.lit(1)).alias("rows")) \
+        .write.mode("overwrite").parquet(f"{fact_path}_set_aside")
     stored = read_fact(spark, fact_path)
-    after = stored.select(*FACT_COLUMNS)
-    before = stored.where(F.col(BATCH) != FLAVONOID_BATCH).select(*FACT_COLUMNS)
-    checks = _report("post-insert checks", quality.post_insert_checks(before, after, offset, food, dim),
-                     POST_INSERT_GATE)
-    new_rows = stored.where(F.col(BATCH) == FLAVONOID_BATCH).select(*FACT_COLUMNS)
-    inserted = after.count() - before_rows
-    log.info("rows inserted into %s: %d", fact_path, inserted)
-    return StepResult("food_nutrient", fact_path, new_rows, {"offset": offset, "inserted": inserted, "checks": checks})
+    checks = _report("post-insert checks",
+                     quality.post_insert_checks(base, stored.select(*FACT_COLUMNS), before.offset, food, dim), POST_INSERT_GATE)
+    inserted = int(next(c.observed for c in checks if c.check == "row_delta"))
+    metrics = {"offset": before.offset, "inserted": inserted, "set_aside": int(aside.get["rows"]), "checks": checks}
+    log.info("rows inserted into %s: %d, set aside: %d", fact_path, inserted, metrics["set_aside"])
+    return StepResult("food_nutrient", fact_path, stored.where(F.col(BATCH) == FLAVONOID_BATCH).select(*FACT_COLUMNS), metrics)
 
 
 def quarantine_step(values: DataFrame, bridge: DataFrame, out_dir: str, rebuild: bool = False) -> StepResult:
@@ -196,29 +196,24 @@ def quarantine_step(values: DataFrame, bridge: DataFrame, out_dir: str, rebuild:
 
 
 def rerun_integration(fact_path: str, out_dir: str, values: DataFrame, bridge: DataFrame, food: DataFrame,
-                      dim: DataFrame, codes: DataFrame) -> StepResult:
-    """Integrate again without duplicates: the earlier batch is removed, then rows are appended anew.
+                      dim: DataFrame) -> StepResult:
+    """Integrate again without duplicates: the earlier workbook batch is replaced, and the audit table rebuilt.
 
-    The earlier batch is the workbook partition, which the new one replaces.
-    Rows of other batches carrying a compound code are removed as well; the
-    loaded export normally has none, which one filtered count confirms, and
-    then only the workbook partition is rewritten.  The audit table is rebuilt.
+    Rows of other batches stay, whatever their nutrient.  ``same_counts`` in the
+    metrics tells whether fact and audit have as many rows as before, as they
+    must when the inputs are the same.
     """
     spark = values.sparkSession
-    code_ids = codes.select(F.col("nutrient_code").alias("nutrient_id"))
-    others = read_fact(spark, fact_path).where(F.col(BATCH) != FLAVONOID_BATCH)
-    coded = others.join(code_ids, "nutrient_id", "left_semi").limit(1).count()
-    if coded:
-        kept_path = f"{out_dir}/food_nutrient_rerun"
-        kept = integrate.remove_batch(others.select(*FACT_COLUMNS, BATCH), codes)
-        kept.write.mode("overwrite").partitionBy(BATCH).parquet(kept_path)
-        fact_path = kept_path
-    workbook = F.col(BATCH) == FLAVONOID_BATCH
-    earlier = read_fact(spark, fact_path).where(workbook).count()
+
+    def counts() -> tuple[int, int]:
+        return read_fact(spark, fact_path).count(), read_table(spark, f"{out_dir}/unmatched_flavonoid", UNMATCHED_DDL).count()
+
+    earlier = counts()
     step = integrate_step(fact_path, values, bridge, food, dim)
-    step.metrics["earlier"] = earlier
-    log.info("workbook rows: %d before the rerun, %d after it", earlier, step.metrics["inserted"])
     quarantine_step(values, bridge, out_dir, rebuild=True)
+    later = counts()
+    step.metrics["same_counts"] = earlier == later
+    log.info("fact and audit rows: %s before the rerun, %s after it", earlier, later)
     return step
 
 
@@ -412,8 +407,7 @@ def run_pipeline(spark: SparkSession, source_dir: str, run_dir: str | None = Non
         integrate_step(fact_path, staged("tmp_flavval"), loaded("survey_fndds_food"), loaded("food"), dim)
 
     def publish() -> None:
-        progress.once("quarantine", lambda: quarantine_step(
-            staged("tmp_flavval"), loaded("survey_fndds_food"), tables, rebuild=True))
+        progress.once("quarantine", lambda: quarantine_step(staged("tmp_flavval"), loaded("survey_fndds_food"), tables, rebuild=True))
         final = run_tables(spark, run_dir)
         _report("conservation", quality.conservation_check(
             final["tmp_flavval"], final["survey_fndds_food"], final["food_nutrient"], final["nutrient"],

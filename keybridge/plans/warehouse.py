@@ -117,10 +117,6 @@ class Warehouse:
         return integrate.unmatched(self.values, self.survey_fndds_food, "food_code").withColumn(
             "unmatch_reason", F.lit(UNMATCH_REASON))
 
-    @cached_property
-    def compound_codes(self) -> DataFrame:
-        return self.tmp_flavdesc.select("nutrient_code").where(F.col("nutrient_code").isNotNull())
-
     def table(self, name: str) -> DataFrame:
         """A warehouse table by name, in its final state (extended dimension, integrated fact)."""
         if name == "nutrient":
@@ -318,6 +314,7 @@ dim AS (
 appended AS (
   SELECT b.fdc_id, v.nutrient_code AS nutrient_id, CAST(v.nutrient_value AS DECIMAL(14,4)) AS amount
   FROM vals v JOIN bridge_l b ON v.food_code = b.food_code
+  WHERE v.nutrient_code IS NOT NULL
 ),
 fact_all AS (
   SELECT fdc_id, nutrient_id, amount FROM fact_l

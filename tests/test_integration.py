@@ -116,8 +116,33 @@ def test_published_run_gives_the_same_reports(spark, data_dir):
 
 def test_rerun_matches_a_single_run_with_null_codes(spark, data_dir):
     src = f"{data_dir}/odd"
-    codes = Warehouse(spark, src).compound_codes.withColumnRenamed("nutrient_code", "nutrient_id")
-    once = jobs.integrate_flavonoid_facts(spark, src).join(codes, "nutrient_id", "left_semi")
+    once = jobs.integrate_flavonoid_facts(spark, src)
     twice = jobs.rerun_flavonoid_integration(spark, src)
-    assert once.count() == twice.count() > 0
-    assert sorted(once.select(twice.columns).collect()) == sorted(twice.collect())
+    assert once.count() == twice.count() == 2709
+    assert sorted(once.collect()) == sorted(twice.collect())
+    assert once.where("nutrient_id IS NULL").count() == 0
+
+
+def test_matches_without_a_compound_are_set_aside_and_loaded_rows_stay(spark, data_dir, tmp):
+    w = Warehouse(spark, f"{data_dir}/odd")
+    code = w.tmp_flavdesc.where("nutrient_code IS NOT NULL").first().nutrient_code
+    loaded = w.fact.limit(50).withColumn("nutrient_id", F.lit(code))  # made up: loaded rows under a compound code
+    path = f"{tmp}/food_nutrient"
+    runs.write_fact_batch(loaded, path, runs.LOADED_BATCH)
+    values, bridge = w.tmp_flavval, w.survey_fndds_food
+    first = runs.integrate_step(path, values, bridge, w.food, w.dimension)
+    runs.quarantine_step(values, bridge, tmp)
+    aside = spark.read.parquet(f"{path}_set_aside")
+    assert aside.count() == first.metrics["set_aside"] > 0
+    assert first.metrics["inserted"] + aside.count() == integrate.matches(values, bridge).count()
+    assert {r.reason for r in aside.collect()} == {integrate.NO_COMPOUND}
+    again = runs.rerun_integration(path, tmp, values, bridge, w.food, w.dimension)
+    assert again.metrics["same_counts"] and again.metrics["offset"] == first.metrics["offset"]
+    assert runs.read_fact(spark, path).where(F.col(runs.BATCH) == runs.LOADED_BATCH).count() == 50
+
+
+def test_conservation_fails_if_the_audit_table_was_not_empty(spark, data_dir):
+    src = f"{data_dir}/odd"
+    earlier = Warehouse(spark, src).unmatched_rows.limit(3)
+    checks = {r.check: r for r in jobs.conservation_check(spark, src, earlier).collect()}
+    assert checks["audit_before"].observed == 3 and checks["audit_before"].passed is False
