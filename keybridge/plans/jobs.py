@@ -9,17 +9,22 @@ folder (``spark.checkpoint.dir``), in a new location per run.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keybridge.operators import profile
 from keybridge.operators.checks import CheckFailed
-from keybridge.plans import integrate, loads, quality, recovery, releases, reports, runs, staging
+from keybridge.operators.reconcile import differences
+from keybridge.plans import integrate, labels, loads, quality, recovery, releases, reports, runs, staging, statistics
 from keybridge.plans.food_specs import LOAD_ORDER, WAREHOUSE_TABLES
 from keybridge.plans.warehouse import Warehouse
-from keybridge.session import new_run_dir
+from keybridge.session import new_run_dir, work_dir
 from keybridge.sources.tables import write_bucketed
 
+log = logging.getLogger("keybridge")
+
 
 # ------------------------------------------------------------------ reports
 
@@ -461,3 +466,41 @@ def apply_food_release(spark: SparkSession, source_dir: str, stored: dict[str, D
     w = Warehouse(spark, source_dir)
     release = {"food": w.food, "food_nutrient": w.fact}
     return releases.apply_releases(stored, release, {"food": "fdc_id", "food_nutrient": "id"}, new_run_dir(spark, "release"))[1]
+
+
+# ------------------------------------------------------------------ statistics, similar descriptions, labels, clearing up
+
+def nutrient_stats_by_release(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Nutrient statistics of the integrated fact as they stood after each release of foods."""
+    w = Warehouse(spark, source_dir)
+    return statistics.release_statistics(w.measurements, w.food, new_run_dir(spark, "statistics"))
+
+
+def nutrient_amount_outliers(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:
+    """Amounts of the integrated fact that lie far outside the usual range of their nutrient."""
+    return statistics.amount_outliers(Warehouse(spark, source_dir).fact_all, k)
+
+
+def similar_description_candidates(spark: SparkSession, source_dir: str, least: str = "0.6") -> DataFrame:
+    """Unmatched food codes and foods whose descriptions share most of their words."""
+    w = Warehouse(spark, source_dir)
+    return recovery.similar_description_candidates(w.unmatched_rows, w.tmp_mainfooddesc, w.food, least)
+
+
+def ingredient_index(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every ingredient named on a branded food's label, with the number of foods that name it."""
+    return labels.ingredient_index(Warehouse(spark, source_dir).branded_food)
+
+
+def archive_staged_tables(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run the whole pipeline, then move the staged workbook tables to an archive."""
+    return runs.archive_staged_tables(spark, source_dir)
+
+
+def reconcile_fact(source: DataFrame, stored: DataFrame) -> DataFrame:
+    """Fact ids that differ between a source and the stored fact table; logs rows and differences of each kind."""
+    work_dir(stored.sparkSession)
+    found = differences(source, stored, "id").checkpoint()
+    kinds = {r.difference: r["count"] for r in found.groupBy("difference").count().collect()}
+    log.info("source rows: %d, stored rows: %d, differences: %s", source.count(), stored.count(), kinds)
+    return found

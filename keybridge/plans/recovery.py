@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from keybridge.functions import percent
 from keybridge.operators.ids import assign_ids
+from keybridge.operators.similar import similar_texts
 from keybridge.plans.integrate import as_fact
 
 OUTCOMES = ("one_food", "several_foods", "unknown_number", "no_link")
@@ -61,3 +62,17 @@ def still_unmatched(audit: DataFrame, pairs: DataFrame) -> DataFrame:
     codes = pairs.select(F.col("food_code").alias("_code")).distinct()
     found = (F.col("food_code") == F.col("_code")) & F.col("nutrient_code").isNotNull()
     return audit.join(codes, found, "left_anti")
+
+
+def similar_description_candidates(audit: DataFrame, dictionary: DataFrame, food: DataFrame, least: str = "0.6") -> DataFrame:
+    """Pairs of unmatched code and food whose descriptions share most of their words; nothing is remapped.
+
+    Equal descriptions are compared once, however many codes or foods have them.
+    """
+    codes = dictionary.join(audit.select("food_code"), "food_code", "left_semi").select("food_code", "main_food_description")
+    pairs = similar_texts(codes.select("main_food_description"), food.select("description"), least)
+    return (
+        pairs.withColumnsRenamed({"left": "main_food_description", "right": "description"})
+        .join(codes, "main_food_description").join(food.select("fdc_id", "description"), "description")
+        .select("food_code", "fdc_id", "main_food_description", "description", "shared_words", "similarity")
+    )

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from keybridge.functions import iso_date
-from keybridge.operators.checks import require
+from keybridge.operators.checks import CheckFailed, require
 from keybridge.operators.conform import typed_columns
 from keybridge.plans import integrate, loads, quality, recovery, staging
 from keybridge.plans.warehouse import WAREHOUSE_SQL
@@ -38,7 +38,7 @@ from keybridge.plans.food_specs import (
     UNMATCHED_DDL,
     WAREHOUSE_TABLES,
 )
-from keybridge.session import new_run_dir, path_exists, paths_like, touch, work_dir
+from keybridge.session import new_run_dir, path_exists, paths_like, remove_made, touch, work_dir
 from keybridge.sources.csv import write_csv
 from keybridge.sources.tables import loaded_rows, read_table
 
@@ -439,6 +439,33 @@ def run_history(spark: SparkSession, run_dir: str) -> DataFrame:
     return found
 
 
+def archive_staged_tables(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Integrate, then move the staged workbook tables to an archive; where each table is, and its rows there.
+
+    A staged table is removed only once its archived copy has proved equal.  Every call makes a run of its own, so
+    one that is stopped leaves nothing half moved for the next.
+    """
+    run_dir, archive = new_run_dir(spark, "warehouse"), new_run_dir(spark, "archive")
+    run_pipeline(spark, source_dir, run_dir)
+    tables = run_tables(spark, run_dir)
+    for name, ddl in _STAGED_DDL.items():
+        tables[name].write.parquet(f"{archive}/{name}")
+        copy = read_table(spark, f"{archive}/{name}", ddl)
+        if tables[name].exceptAll(copy).head(1) or copy.exceptAll(tables[name]).head(1):
+            raise CheckFailed(f"the archived copy of {name} differs from the staged table")
+        tables[name] = copy
+    for name in _STAGED_DDL:
+        remove_made(spark, f"{run_dir}/tables/{name}")
+        remove_made(spark, f"{run_dir}/tables/{name}_csv")
+    remove_made(spark, f"{run_dir}/attempts")
+    found = None
+    for name in WAREHOUSE_TABLES:
+        place = "archive" if name in _STAGED_DDL else "warehouse"
+        row = tables[name].agg(F.lit(name).alias("table_name"), F.lit(place).alias("location"), F.count(F.lit(1)).alias("row_cnt"))
+        found = row if found is None else found.unionByName(row)
+    return found
+
+
 # Reference SQL (DuckDB, over the raw tables) for deleting the foods of one data_type
 # with everything that refers to them; the tests compare cascade_delete_step with it.
 CASCADE_DELETE_FOODS_SQL = WAREHOUSE_SQL + """

@@ -28,9 +28,23 @@ def work_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or configured
 
 
+#: The locations that this process has given out.
+_GIVEN: set[str] = set()
+
+
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A fresh location for one run of a job; earlier runs are never touched."""
-    return f"{work_dir(spark).rstrip('/')}/runs/{name}-{uuid.uuid4().hex[:12]}"
+    path = f"{work_dir(spark).rstrip('/')}/runs/{name}-{uuid.uuid4().hex[:12]}"
+    _GIVEN.add(path)
+    return path
+
+
+def remove_made(spark: SparkSession, path: str) -> None:
+    """Delete a table that this process wrote, inside a location from :func:`new_run_dir`; refuse any other path."""
+    if ".." in path or not any(path.startswith(f"{given}/") for given in _GIVEN):
+        raise ValueError(f"{path} was not made in this run")
+    p, fs = _fs_path(spark, path)
+    fs.delete(p, True)
 
 
 def _fs_path(spark: SparkSession, path: str):

@@ -2,8 +2,8 @@
 
 Every field is read as text and typed later by a table spec, so nothing is
 guessed.  Quotes are escaped by doubling.  ``multiline=True`` keeps quoted
-newlines inside their field; such a file is parsed by one task per file, so
-callers repartition afterwards.  Rows with too few or too many fields land in
+newlines inside their field; many tasks share the work on such a file too (see
+:mod:`keybridge.sources.records`).  Rows with too few or too many fields land in
 ``_corrupt_record`` instead of being silently shifted.
 """
 
@@ -14,7 +14,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keybridge.sources.records import read_records
+
 CORRUPT = "_corrupt_record"
+#: How fields are written in all CSV exports.
+FORMAT = {
+    "quote": '"', "escape": '"', "mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT,
+    "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+}
 
 
 class MissingColumns(ValueError):
@@ -22,16 +29,7 @@ class MissingColumns(ValueError):
 
 
 def _reader(spark: SparkSession, multiline: bool):
-    return (
-        spark.read.option("header", True)
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("multiLine", multiline)
-        .option("mode", "PERMISSIVE")
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .option("encoding", "UTF-8")
-    )
+    return spark.read.options(**FORMAT).option("header", True).option("multiLine", multiline).option("encoding", "UTF-8")
 
 
 def read_csv(
@@ -49,21 +47,20 @@ def read_csv(
     raises :class:`MissingColumns` when one is absent.  An empty field is NULL
     and a quoted empty field is the empty string; both mean "no value" later.
     """
+    if bind not in ("name", "position"):
+        raise ValueError(f"unknown binding {bind!r}")
+    names = list(columns)
+    reader = _reader(spark, multiline)
     if bind == "name":
-        header = _reader(spark, multiline).csv(path).columns
-        missing = [c for c in columns if c not in header]
-        if missing:
+        names = _reader(spark, multiline).csv(path).columns
+        if missing := [c for c in columns if c not in names]:
             raise MissingColumns(f"{path}: header lacks {missing}")
-        ddl = ", ".join(f"`{c}` string" for c in [*header, *([CORRUPT] if keep_corrupt else [])])
-        reader = _reader(spark, multiline).option("enforceSchema", False).option("columnNameOfCorruptRecord", CORRUPT)
-        return reader.schema(ddl).csv(path).select(*columns, *([CORRUPT] if keep_corrupt else []))
-    if bind != "position":
-        raise ValueError(f"unknown binding {bind!r}")
-    ddl = ", ".join(f"`{c}` string" for c in columns)
-    if keep_corrupt:
-        ddl += f", `{CORRUPT}` string"
-    reader = _reader(spark, multiline).option("columnNameOfCorruptRecord", CORRUPT)
-    return reader.schema(ddl).csv(path)
+        reader = reader.option("enforceSchema", False)
+    corrupt = [CORRUPT] if keep_corrupt else []
+    ddl = ", ".join(f"`{c}` string" for c in [*names, *corrupt])
+    records = read_records(spark, path, one_header=bind == "name") if multiline else None
+    rows = reader.schema(ddl).csv(path) if records is None else records.select(F.from_csv("record", ddl, FORMAT).alias("row")).select("row.*")
+    return rows.select(*columns, *corrupt)
 
 
 def write_csv(df: DataFrame, path: str, quote_all: bool = True) -> None:
@@ -93,8 +90,8 @@ def audit_csv(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFra
     """Physical lines against records of a CSV export, in one row.
 
     ``records`` are parsed with quoted newlines kept; ``physical_lines`` are
-    LF-terminated lines including one header per file.  ``passed`` holds when
-    no record spans more than one line.
+    LF-terminated lines including the header, which counts once however many
+    files repeat it.  ``passed`` holds when no record spans more than one line.
     """
     lines = spark.read.option("lineSep", "\n").text(path)
     line_stats = lines.agg(
@@ -110,14 +107,14 @@ def audit_csv(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFra
         F.count_if(joined.rlike("[\r\n]")).alias("records_with_newline"),
         F.count_if(joined.rlike("[^\\x00-\\x7F]")).alias("records_with_non_ascii"),
     )
-    ls = line_stats.select(
-        F.col("physical_lines").alias("pl"), F.col("lines_with_cr").alias("cr"), F.col("files").alias("f")
-    )
+    found = line_stats.select(F.struct(
+        (F.col("physical_lines") - F.col("files") + 1).alias("lines"), F.col("lines_with_cr").alias("with_cr")
+    )).scalar()
     return rec_stats.select(
         F.col("records").cast("bigint").alias("records"),
-        ls.select("pl").scalar().cast("bigint").alias("physical_lines"),
+        found["lines"].cast("bigint").alias("physical_lines"),
         F.col("records_with_newline").cast("bigint").alias("records_with_newline"),
         F.col("records_with_non_ascii").cast("bigint").alias("records_with_non_ascii"),
-        ls.select("cr").scalar().cast("bigint").alias("lines_with_cr"),
-        (ls.select("pl").scalar() == F.col("records") + ls.select("f").scalar()).alias("passed"),
+        found["with_cr"].cast("bigint").alias("lines_with_cr"),
+        (found["lines"] == F.col("records") + 1).alias("passed"),
     )

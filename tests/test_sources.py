@@ -1,3 +1,4 @@
+import csv
 import datetime as dt
 import os
 import zipfile
@@ -6,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from keybridge.plans import loads, runs
-from keybridge.sources import MissingColumns, audit_csv, read_csv, write_csv
+from keybridge.sources import MissingColumns, audit_csv, read_csv, records, write_csv
 from keybridge.sources.workbook import read_sheets
 
 # Awkward text made up for the test: commas, doubled quotes, a trailing backslash,
@@ -45,6 +46,46 @@ def test_csv_bind_by_name(spark, tmp):
         read_csv(spark, f"{tmp}/x", ["k", "a", "missing"], bind="name")
 
 
+def _texts(n):
+    """Made-up fields with line breaks of every kind, quotes and long runs of both."""
+    parts = ["plain", 'with "quotes"', "two\nlines", "cr\ronly", "both\r\nkinds", ",", "", '"', "\n\n\n", 'end"\n"']
+    return [(k, parts[k % 10] * (1 + k % 7), parts[k * 7 % 10] + "é" * (k % 90)) for k in range(n)]
+
+
+@pytest.mark.parametrize("ending", ["\n", "\r\n"])
+def test_many_tasks_read_one_file_with_line_breaks_in_fields(spark, tmp, ending):
+    rows = _texts(1500)
+    os.makedirs(f"{tmp}/big")
+    with open(f"{tmp}/big/one.csv", "w", newline="", encoding="utf-8") as f:
+        writer = csv.writer(f, lineterminator=ending)
+        writer.writerows([("k", "a", "b"), *rows])
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "3000")
+        df = read_csv(spark, f"{tmp}/big", ["k", "a", "b"], multiline=True)
+        assert df.rdd.getNumPartitions() > 20
+        assert _values(df) == sorted((str(k), a or None, b or None) for k, a, b in rows)
+        by_name = read_csv(spark, f"{tmp}/big", ["b", "k"], bind="name", multiline=True)
+        assert {r.k: r.b or "" for r in by_name.collect()} == {str(k): b for k, _, b in rows}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+@pytest.mark.parametrize("lines, pieced", [(2_000, True), (500_000, False)])
+def test_fields_longer_than_several_splits(spark, tmp, lines, pieced):
+    long = "\n".join(f"line {k}" for k in range(lines))
+    os.makedirs(f"{tmp}/long")
+    with open(f"{tmp}/long/one.csv", "w", newline="") as f:
+        csv.writer(f, lineterminator="\n").writerows([("k", "a"), (1, "x"), (2, long), (3, "y")])
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", str(len(long) // 4))
+        assert (records.read_records(spark, f"{tmp}/long") is not None) == pieced  # pieces have a limit; beyond it, files are read whole
+        assert _values(read_csv(spark, f"{tmp}/long", ["k", "a"], multiline=True)) == [("1", "x"), ("2", long), ("3", "y")]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
 def test_csv_audit_counts_embedded_newlines(spark, tmp):
     df = spark.createDataFrame(AWKWARD, "k string, a string, b string").coalesce(1)
     write_csv(df, f"{tmp}/x", quote_all=False)
