@@ -21,7 +21,11 @@ BLOCKS = 4
 #: Vectors that the rotation is fitted to.
 SAMPLE = 4096
 #: Most rows that are compared in one task.
-TILE = 1 << 14
+TILE = 1 << 15
+#: More than single precision can be wrong by in a squared distance of unit vectors.
+NEARLY = 1e-5
+#: Pairs that are verified at a time.
+PAIRS = 1 << 15
 #: Coordinates are whole multiples of 1 / GRID: sums of their products are then exact in any order.
 GRID = float(1 << 20)
 
@@ -48,8 +52,15 @@ def _unit(vectors: list | np.ndarray) -> np.ndarray:
 
 
 def _apart(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Squared distances between the rows of a and of b; exact for coordinates on the grid."""
-    return (a * a).sum(axis=1)[:, None] + (b * b).sum(axis=1)[None, :] - 2 * (a @ b.T)
+    """The squared distance of each row of a from the same row of b; exact for coordinates on the grid."""
+    return np.square(a - b).sum(axis=1)
+
+
+def _factors(turned: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Two matrices whose product holds all squared distances between the rows, nearly exact."""
+    x = (turned / GRID).astype(np.float32)
+    size, one = np.square(x).sum(axis=1, keepdims=True), np.ones((len(x), 1), np.float32)
+    return np.hstack((x, size, one)), np.hstack((-2 * x, one, size))
 
 
 def _links(classes: DataFrame, least_cosine: float) -> DataFrame:
@@ -80,19 +91,34 @@ def _links(classes: DataFrame, least_cosine: float) -> DataFrame:
         turned = [rotation.block(unit, k) for k in range(block + 1)]
         groups, links = Groups(len(ids)), np.zeros(len(ids), dtype=np.int64)
         members, seekers = np.flatnonzero(member), np.flatnonzero(seeker)
+        left, right = _factors(turned[block])
+        right, limit = np.ascontiguousarray(right[members].T), np.float32(rotation.shares[block] / GRID**2 + NEARLY)
+
+        def verified(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            """Those pairs that are near as a whole, and that this block is the first to find."""
+            for k in range(block + 1):
+                inside = _apart(turned[k][a], turned[k][b]) <= rotation.shares[k]
+                keep = inside if k == block else ~inside
+                a, b = a[keep], b[keep]
+            keep = np.einsum("ij,ij->i", unit[a], unit[b]) >= least_cosine
+            return a[keep], b[keep]
+
         for at in range(0, len(seekers), 256):
             rows = seekers[at : at + 256]
-            near = _apart(turned[block][rows], turned[block][members]) <= rotation.shares[block]
-            near &= ~home[rows][:, None] | (ids[rows][:, None] < ids[members][None, :])  # two at home meet twice
-            rows_hit, members_hit = np.flatnonzero(near.any(axis=1)), np.flatnonzero(near.any(axis=0))
-            if not len(rows_hit):
+            a, b = np.nonzero(left[rows] @ right <= limit)
+            a, b = rows[a], members[b]
+            keep = ~home[a] | (ids[a] < ids[b])  # two at home meet twice
+            a, b = a[keep], b[keep]
+            parts = [verified(a[k : k + PAIRS], b[k : k + PAIRS]) for k in range(0, len(a), PAIRS)]
+            a, b = (np.concatenate([np.empty(0, np.int64), *x]) for x in (zip(*parts, strict=True) if parts else ((), ())))
+            if not len(a):
                 continue
-            rows, others, near = rows[rows_hit], members[members_hit], near[np.ix_(rows_hit, members_hit)]
-            for k in range(block):  # a pair belongs to the first block that finds it
-                near &= _apart(turned[k][rows], turned[k][others]) > rotation.shares[k]
-            near &= unit[rows] @ unit[others].T >= least_cosine
-            links[rows] += near @ copies[others]
-            links[others] += copies[rows] @ near
+            np.add.at(links, a, copies[b])
+            np.add.at(links, b, copies[a])
+            rows, of_row = np.unique(a, return_inverse=True)
+            others, of_other = np.unique(b, return_inverse=True)
+            near = np.zeros((len(rows), len(others)), dtype=bool)
+            near[of_row, of_other] = True
             groups.connect(rows, others, near)
         counted = np.flatnonzero(links)
         pairs = np.array(groups.links, dtype=np.int64).reshape(-1, 2)
