@@ -21,13 +21,15 @@ from pyspark.sql import DataFrame, functions as F
 
 from keybridge.llm.bpe import WORDS
 from keybridge.llm.columns import stored, utf8
+from keybridge.llm.token_counts import chunks
 from keybridge.session import new_run_dir
 
 #: Tokens in a sequence, bytes in a token, and sequences in a shard.
 LENGTH, WIDTH, SHARD = 2048, 2, 4096
 ROUNDS = 6
 
-_ENCODINGS: dict[str, tuple[tiktoken.Encoding, int]] = {}
+#: Pieces of text whose tokens a worker remembers; it starts afresh beyond that.
+REMEMBERED = 1 << 17
 
 
 def _mix(x: np.ndarray, key: int) -> np.ndarray:
@@ -50,17 +52,41 @@ def permute(numbers: np.ndarray, total: int, key: int) -> np.ndarray:
     return out.astype(np.int64)
 
 
-def _encoding(ranks: str) -> tuple[tiktoken.Encoding, int]:
-    """The encoding of a rank file's text, and the id that ends a text; built once in each worker."""
-    if ranks not in _ENCODINGS:
+class _Pieces(dict[str, bytes]):
+    """The packed tokens of pieces of text, encoded when they first come up. `end` is the token that ends a text."""
+
+    def __init__(self, ranks: str) -> None:
         table = {base64.b64decode(token): int(rank) for token, rank in map(str.split, ranks.splitlines())}
-        _ENCODINGS[ranks] = tiktoken.Encoding("ranks", pat_str=WORDS, mergeable_ranks=table, special_tokens={}), len(table)
-    return _ENCODINGS[ranks]
+        self.encoding = tiktoken.Encoding("ranks", pat_str=WORDS, mergeable_ranks=table, special_tokens={})
+        self.end = len(table)
+
+    def __missing__(self, piece: str) -> bytes:
+        tokens = np.array(self.encoding.encode_ordinary(piece), dtype="<u2").tobytes()
+        if len(piece) < 64:
+            if len(self) >= REMEMBERED:
+                self.clear()
+            self[piece] = tokens
+        return tokens
+
+    def tokens(self, text: bytes) -> Iterator[bytes]:
+        """The packed tokens of a text, piece by piece, without the one that ends it."""
+        for pieces in chunks(text.decode("utf-8", "replace"), None):
+            yield from map(self.__getitem__, pieces)
+
+
+_LOADED: dict[str, _Pieces] = {}
+
+
+def _pieces(ranks: str) -> _Pieces:
+    """The pieces for a rank file's text; built once in each worker."""
+    if ranks not in _LOADED:
+        _LOADED[ranks] = _Pieces(ranks)
+    return _LOADED[ranks]
 
 
 def _tokens(ranks: str, text: bytes) -> np.ndarray:
-    encoding, end = _encoding(ranks)
-    return np.array([*encoding.encode_ordinary(text.decode("utf-8", "replace")), end], dtype="<u2")
+    known = _pieces(ranks)
+    return np.frombuffer(b"".join((*known.tokens(text), np.array(known.end, "<u2").tobytes())), "<u2")
 
 
 def write_shards(
@@ -82,7 +108,7 @@ def write_shards(
         tokens, part = 0, None
         for batch in batches:
             for text in batch.column(1).to_pylist():
-                tokens += len(_tokens(shared.value, text))
+                tokens += sum(map(len, _pieces(shared.value).tokens(text))) // WIDTH + 1
             part = batch.column(2)[0].as_py() if batch.num_rows else part
         if part is not None:
             yield pa.RecordBatch.from_pydict({"part": pa.array([part], pa.int32()), "n": pa.array([-(-tokens // length)], pa.int64())})
@@ -121,7 +147,7 @@ def write_shards(
                     done += n
                 rest, owner = tokens[n * length :], owners[n]
         if len(rest):
-            end = _encoding(shared.value)[1]
+            end = _pieces(shared.value).end
             yield out(np.concatenate((rest, np.full(length - len(rest), end, "<u2"))), [owner], len(rest))
             done += 1
         if part is not None and done != sizes[part]:
@@ -157,6 +183,6 @@ def write_shards(
         close()
 
     shards = max(1, -(-total // per_shard))
-    ordered = sequences.repartition(shards, F.floor(F.col("slot") / per_shard)).sortWithinPartitions("slot")
+    ordered = sequences.repartitionById(shards, F.floor(F.col("slot") / per_shard).cast("int")).sortWithinPartitions("slot")
     written = ordered.mapInArrow(write, f"slot long, path string, position long, n_tokens long, id {kind}")
     return stored(written, "token-slots").withColumnRenamed("id", f"first_{id_column}")

@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, functions as F
@@ -23,15 +24,15 @@ from keybridge.llm.bpe import WORDS
 from keybridge.llm.columns import texts_of
 
 #: Bytes of texts, and texts, that one block lists together. A single larger text stands alone.
-BLOCK_BYTES, BLOCK_TEXTS = 1 << 25, 1 << 16
+BLOCK_BYTES, BLOCK_TEXTS = 1 << 23, 1 << 16
 #: Characters of a text that are cut into words at a time.
 SLICE = 1 << 20
 #: Word lists of this many bytes are dealt by block too, so that a very common word doesn't fill one task.
 LONG_LIST = 1 << 12
 #: (document, occurrences) pairs that are added up before they are sent back.
-PENDING = 1 << 21
+PENDING = 1 << 19
 
-_ENTRY = np.dtype([("text", "<u2"), ("times", "<u2")])
+_ENTRY = np.dtype([("text", "<u2"), ("times", "u1")])
 _TOTAL = np.dtype([("text", "<u2"), ("tokens", "<u4")])
 _WORDS = regex.compile(WORDS)
 _CHUNKS = re.compile(" ?[^ ]+")
@@ -45,14 +46,14 @@ def _numbering() -> defaultdict[str, int]:
     return numbers
 
 
-def _chunks(text: str, added: regex.Pattern | None) -> Iterator[list[str]]:
+def chunks(text: str, added: regex.Pattern | None) -> Iterator[list[str]]:
     """The text cut at places where a word ends for certain: mostly at single spaces."""
     if added is not None and added.search(text):
         for part in added.split(text):
             if added.fullmatch(part):
                 yield [part]
             elif part:
-                yield from _chunks(part, None)
+                yield from chunks(part, None)
         return
     at = 0
     while at < len(text):
@@ -65,16 +66,14 @@ def _chunks(text: str, added: regex.Pattern | None) -> Iterator[list[str]]:
 
 def _word_lists(texts: list[bytes], added: regex.Pattern | None) -> tuple[list[str], np.ndarray, np.ndarray]:
     """(different words, where each one's entries end, entries): which texts hold a word, and how often."""
-    numbers, found, sizes = _numbering(), [], []
+    numbers, found, counts = _numbering(), [np.empty(0, np.int32)], [np.empty(0, np.int64)]
     for text in texts:
-        size = 0
-        for chunks in _chunks(text.decode("utf-8", "replace"), added):
-            found.append(np.fromiter(map(numbers.__getitem__, chunks), np.int32, len(chunks)))
-            size += len(chunks)
-        sizes.append(size)
-    owner = np.repeat(np.arange(len(texts), dtype=np.int64), sizes)
-    pairs, times = np.unique(owner * max(1, len(numbers)) + np.concatenate([np.empty(0, np.int32), *found]), return_counts=True)
-    owner, chunk = np.divmod(pairs, max(1, len(numbers)))
+        parts = [np.fromiter(map(numbers.__getitem__, part), np.int32, len(part)) for part in chunks(text.decode("utf-8", "replace"), added)]
+        one, many = np.unique(np.concatenate([found[0], *parts]), return_counts=True)
+        found.append(one)
+        counts.append(many)
+    owner = np.repeat(np.arange(len(texts), dtype=np.int64), list(map(len, found[1:])))
+    chunk, times = np.concatenate(found), np.concatenate(counts)
 
     # from chunks to the words that they hold
     words, held, ends = _numbering(), [], np.zeros(len(numbers) + 1, np.int64)
@@ -88,11 +87,11 @@ def _word_lists(texts: list[bytes], added: regex.Pattern | None) -> tuple[list[s
     pairs, inverse = np.unique(word * BLOCK_TEXTS + np.repeat(owner, sizes), return_inverse=True)
     times = np.bincount(inverse, np.repeat(times, sizes), len(pairs)).astype(np.int64)
 
-    split = times // 0xFFFF + 1  # an entry holds 65535 occurrences; more take several entries
+    split = times // 255 + 1  # an entry holds 255 occurrences; more take several entries
     entries = np.empty(split.sum(), _ENTRY)
     entries["text"] = np.repeat(pairs % BLOCK_TEXTS, split)
-    entries["times"] = 0xFFFF
-    entries["times"][np.cumsum(split) - 1] = times % 0xFFFF
+    entries["times"] = 255
+    entries["times"][np.cumsum(split) - 1] = times % 255
     last = np.searchsorted(np.repeat(pairs // BLOCK_TEXTS, split), np.arange(len(words)), side="right")
     return list(words), last, entries
 
@@ -103,6 +102,17 @@ def _binary(ends: np.ndarray, data: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(ends), [None, pa.py_buffer(offsets), pa.py_buffer(data.tobytes())])
 
 
+def _rows(words: list[str | None], blocks: np.ndarray, data: pa.Array) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(words, pa.string()), pa.array(blocks, pa.int64()), data], ["word", "block", "data"])
+
+
+def _packed(batch: pa.RecordBatch) -> bytes:
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, batch.schema) as stream:
+        stream.write_batch(batch)
+    return sink.getvalue().to_pybytes()
+
+
 def count_tokens(df: DataFrame, tokenizer_file: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """(id_column, n_bytes, n_tokens) of every whole text, one row for each row of df.
 
@@ -121,25 +131,16 @@ def count_tokens(df: DataFrame, tokenizer_file: str, id_column: str = "doc_id",
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block = TaskContext.get().partitionId() << 32
         for batch in batches:
-            texts, ids = texts_of(batch, 1), batch.column(0)
-            size = np.array([len(t) for t in texts], np.int64)
+            ids, size = batch.column(0), pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy().astype(np.int64)
             at = 0
-            while at < len(texts):
+            while at < batch.num_rows:
                 fitting = int(np.searchsorted(np.cumsum(size[at:]), BLOCK_BYTES, side="right"))
                 end = at + min(max(1, fitting), BLOCK_TEXTS)
-                words, ends, entries = _word_lists(texts[at:end], added)
-                n = len(words) + 1
-                head = pa.array([0, end - at], pa.int32())  # the block's first row holds its documents
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array([None, *words], pa.string()),
-                        pa.array(np.full(n, block)),
-                        _binary(np.concatenate(([0], ends)), entries),
-                        pa.concat_arrays([pa.ListArray.from_arrays(head, ids[at:end]), pa.nulls(n - 1, pa.list_(ids.type))]),
-                        pa.concat_arrays([pa.ListArray.from_arrays(head, pa.array(size[at:end])), pa.nulls(n - 1, pa.list_(pa.int64()))]),
-                    ],
-                    ["word", "block", "entries", "ids", "sizes"],
-                )
+                # The block's first row has no word: it holds the block's documents.
+                documents = pa.RecordBatch.from_arrays([ids[at:end], pa.array(size[at:end])], ["id", "n_bytes"])
+                yield _rows([None], np.array([block]), pa.array([_packed(documents)], pa.binary()))
+                words, ends, entries = _word_lists(texts_of(batch.slice(at, end - at), 1), added)
+                yield _rows(words, np.full(len(words), block), _binary(ends, entries))
                 block, at = block + 1, end
 
     def weighed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -154,18 +155,12 @@ def count_tokens(df: DataFrame, tokenizer_file: str, id_column: str = "doc_id",
             out = np.empty(len(pairs), _TOTAL)
             out["text"], out["tokens"] = pairs % BLOCK_TEXTS, np.bincount(inverse, tokens, len(pairs))
             ends = np.searchsorted(pairs // BLOCK_TEXTS, np.arange(len(blocks)), side="right")
-            return pa.RecordBatch.from_arrays(
-                [pa.array(blocks), _binary(ends, out), pa.nulls(len(blocks), ids_type), pa.nulls(len(blocks), pa.list_(pa.int64()))],
-                ["block", "totals", "ids", "sizes"],
-            )
+            return _rows([""] * len(blocks), blocks, _binary(ends, out))
 
         for batch in batches:
-            ids_type = batch.schema.field("ids").type
-            heads = batch.filter(batch.column(0).is_null())
+            heads, lists = batch.filter(batch.column(0).is_null()), batch.filter(batch.column(0).is_valid())
             if heads.num_rows:
-                empty = pa.array([b""] * heads.num_rows, pa.binary())
-                yield pa.RecordBatch.from_arrays([heads.column(1), empty, heads.column(3), heads.column(4)], ["block", "totals", "ids", "sizes"])
-            lists = batch.filter(batch.column(0).is_valid())
+                yield heads
             if not lists.num_rows:
                 continue
             words = lists.column(0).dictionary_encode()
@@ -185,14 +180,14 @@ def count_tokens(df: DataFrame, tokenizer_file: str, id_column: str = "doc_id",
             yield totals()
 
     def summed(block: pa.Table) -> pa.Table:
-        head = block.filter(block["ids"].is_valid())
-        ids, sizes = head["ids"].combine_chunks().flatten(), head["sizes"].combine_chunks().flatten()
-        totals = np.frombuffer(b"".join(block["totals"].to_pylist()), _TOTAL)
-        tokens = np.bincount(totals["text"], totals["tokens"], len(ids)).astype(np.int64)
-        return pa.table({id_column: ids, "n_bytes": sizes, "n_tokens": pa.array(tokens)})
-
-    documents = f"ids array<{kind}>, sizes array<long>"
-    lists = rows.mapInArrow(listed, f"word string, block long, entries binary, {documents}")
-    apart = F.when(F.col("word").isNull() | (F.octet_length("entries") > LONG_LIST), F.col("block"))
-    totals = lists.repartition("word", apart).sortWithinPartitions("word").mapInArrow(weighed, f"block long, totals binary, {documents}")
+        head, totals = block.filter(block["word"].is_null()), block.filter(block["word"].is_valid())
+        documents = pa.ipc.open_stream(head["data"][0].as_buffer()).read_all()
+        sums = np.frombuffer(b"".join(totals["data"].to_pylist()), _TOTAL)
+        tokens = np.bincount(sums["text"], sums["tokens"], documents.num_rows).astype(np.int64)
+        return pa.table([documents["id"], documents["n_bytes"], tokens], [id_column, "n_bytes", "n_tokens"])
+
+    row = "word string, block long, data binary"
+    lists = rows.mapInArrow(listed, row)
+    apart = F.when(F.col("word").isNull() | (F.octet_length("data") > LONG_LIST), F.col("block"))
+    totals = lists.repartition("word", apart).sortWithinPartitions("word").mapInArrow(weighed, row)
     return totals.groupBy("block").applyInArrow(summed, f"`{id_column}` {kind}, n_bytes long, n_tokens long")

@@ -295,7 +295,8 @@ def test_every_sequence_has_its_slot_and_can_be_read_back(table):
     texts = [*odd_texts(), *(prose(k, 100) for k in range(30))]
     found = shards.write_shards(table(texts).coalesce(1), ranks, length=64, per_shard=10).collect()
     assert sorted(r.slot for r in found) == list(range(len(found)))
-    encoding, end = shards._encoding(open(ranks).read())
+    known = shards._pieces(open(ranks).read())
+    encoding, end = known.encoding, known.end
     slots = shards.permute(np.arange(len(found)), len(found), 1).tolist()
     by_slot = {r.slot: r for r in found}
     stream = []

@@ -59,7 +59,7 @@ def test_texts_are_cut_where_words_end(monkeypatch):
     whole = prose(3, 400) + "  \n " + prose(4, 400) + " "
     expected = Counter(token_counts._WORDS.findall(whole))
     monkeypatch.setattr(token_counts, "SLICE", 50)
-    parts = [c for chunks in token_counts._chunks(whole, None) for c in chunks]
+    parts = [c for part in token_counts.chunks(whole, None) for c in part]
     assert "".join(parts) == whole
     assert Counter(w for p in parts for w in token_counts._WORDS.findall(p)) == expected
 
