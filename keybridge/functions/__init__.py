@@ -7,14 +7,11 @@ from keybridge.functions.cleaning import (
     cell_date,
     cell_number,
     cell_text,
-    default_if_blank,
     exact_mean,
-    fits,
     fold_text,
     format_regex,
     iso_date,
     lenient_date,
-    lenient_decimal,
     match_key,
     parse_date,
     percent,
@@ -28,14 +25,11 @@ __all__ = [
     "cell_date",
     "cell_number",
     "cell_text",
-    "default_if_blank",
     "exact_mean",
-    "fits",
     "fold_text",
     "format_regex",
     "iso_date",
     "lenient_date",
-    "lenient_decimal",
     "match_key",
     "parse_date",
     "percent",

@@ -28,11 +28,6 @@ def blank_to_null(c: ColumnOrName) -> Column:
     return F.nullif(_col(c), F.lit(""))
 
 
-def default_if_blank(c: ColumnOrName, default: object) -> Column:
-    """The value, or ``default`` where it is NULL or the empty string."""
-    return F.coalesce(blank_to_null(c), F.lit(default))
-
-
 # Python's str.strip() also removes the information separators U+001C-U+001F,
 # which Java's Unicode white-space class does not contain.
 _EDGE_SPACE = r"(?U)^[\s\x{1C}-\x{1F}]+|[\s\x{1C}-\x{1F}]+$"
@@ -48,11 +43,6 @@ def match_key(c: ColumnOrName) -> Column:
     return F.lower(F.trim(_col(c)))
 
 
-def fits(c: ColumnOrName, width: int) -> Column:
-    """True when the text has at most ``width`` characters (code points)."""
-    return F.char_length(_col(c)) <= F.lit(width)
-
-
 def _fold(text: str | None) -> str | None:
     if text is None:
         return None
@@ -70,9 +60,11 @@ def fold_text(c: ColumnOrName, rtrim: bool = True) -> Column:
 
     Lower-cases, decomposes canonically and drops combining marks; with
     ``rtrim`` trailing spaces (U+0020) are removed too, as a padded collation
-    compares.  Leading spaces still matter.
+    compares.  Leading spaces still matter.  Only texts with letters beyond
+    ASCII are folded in Python.
     """
-    folded = _fold_udf(_col(c))
+    text = _col(c)
+    folded = F.coalesce(_fold_udf(F.when(text.rlike(r"[^\x00-\x7F]"), text)), F.lower(text))
     return F.regexp_replace(folded, " +$", "") if rtrim else folded
 
 
@@ -119,11 +111,6 @@ def iso_date(c: ColumnOrName) -> Column:
 NUMERIC_TEXT = r"^-?[0-9]+(\.[0-9]+)?\z"
 
 
-def lenient_decimal(c: ColumnOrName, precision: int, scale: int) -> Column:
-    """Decimal text rounded half up to (precision, scale); anything else is NULL."""
-    return blank_to_null(c).try_cast(f"decimal({precision},{scale})")
-
-
 def percent(part: ColumnOrName, whole: ColumnOrName, scale: int, precision: int = 10) -> Column:
     """``part * 100 / whole`` in exact decimal arithmetic, rounded half up; NULL if whole is 0."""
     p = _col(part).cast("decimal(20,0)") * F.lit(100)

@@ -16,11 +16,8 @@ from keybridge.operators.keys import (
 from keybridge.operators.profile import (
     approx_column_profile,
     column_profile,
-    count_by_flag,
-    distinct_count,
     distribution,
     duplicate_keys,
-    grouped_stats,
     max_key,
     null_profile,
     summarize,
@@ -35,13 +32,10 @@ __all__ = [
     "check_suite",
     "column_profile",
     "conform",
-    "count_by_flag",
     "count_of",
-    "distinct_count",
     "distribution",
     "duplicate_keys",
     "figures",
-    "grouped_stats",
     "match_text",
     "max_key",
     "missing_keys",

@@ -31,11 +31,6 @@ def null_profile(df: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     )
 
 
-def distinct_count(df: DataFrame, col: Column | str) -> Column:
-    """Exact count of distinct non-NULL values, as a scalar subquery."""
-    return df.select(F.count_distinct(col)).scalar()
-
-
 def summarize(df: DataFrame, col: str, scale: int = 4) -> DataFrame:
     """Rows, NULLs, zeros, min, max and exact mean of a decimal measure, in one row."""
     c = F.col(col)
@@ -57,26 +52,6 @@ def summarize(df: DataFrame, col: str, scale: int = 4) -> DataFrame:
     )
 
 
-def grouped_stats(df: DataFrame, by: Sequence[str], col: str, scale: int = 4) -> DataFrame:
-    """Per group: rows, NULLs, exact mean, min and max of a decimal measure."""
-    c = F.col(col)
-    return df.groupBy(*by).agg(
-        F.count(F.lit(1)).alias("row_cnt"),
-        F.count_if(c.isNull()).alias("null_cnt"),
-        exact_mean(F.sum(c), F.count(c), scale).alias("avg_amount"),
-        F.min(c).alias("min_amount"),
-        F.max(c).alias("max_amount"),
-    )
-
-
-def count_by_flag(df: DataFrame, by: Sequence[str], flags: Mapping[str, Column]) -> DataFrame:
-    """Per group, the number of rows meeting each named condition, plus all rows."""
-    return df.groupBy(*by).agg(
-        *[F.count_if(cond).alias(name) for name, cond in flags.items()],
-        F.count(F.lit(1)).alias("total_rows"),
-    )
-
-
 def duplicate_keys(df: DataFrame, keys: Sequence[str], count_col: str = "row_cnt") -> DataFrame:
     """Keys that occur on more than one row, with their row count."""
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(count_col)).where(F.col(count_col) > 1)

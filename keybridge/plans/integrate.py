@@ -165,12 +165,3 @@ def cascade_update(
     for name, df in children.items():
         out[name] = remap_key(df, key_map, key)
     return out
-
-
-def top_up(partial: DataFrame, source: DataFrame, key: str, junk: Sequence[object] = ()) -> DataFrame:
-    """Repair a partial load: add source rows whose key it lacks, then drop junk keys."""
-    missing = source.join(partial.select(key), key, "left_anti")
-    repaired = partial.unionByName(missing.select(*partial.columns))
-    if junk:
-        repaired = delete_where(repaired, F.col(key).isin(list(junk)))
-    return repaired

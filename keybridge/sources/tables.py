@@ -87,20 +87,3 @@ def write_conformed(
     if source_rows is not None:
         metrics["source_rows"] = int(source_rows.get["source_rows"])
     return LoadResult(spec.name, path, rows, rejects, metrics)
-
-
-def write_jdbc(df: DataFrame, url: str, table: str, properties: dict, batch_size: int = 20_000) -> int:
-    """Replace the rows of a database table with ``df``, inserting in batches; return the stored count.
-
-    The target is emptied first (truncated, keeping its definition), rows are
-    sent by the executors in batches of ``batch_size``, and the count is read
-    back from the database.
-    """
-    (
-        df.write.mode("overwrite")
-        .option("truncate", True)
-        .option("batchsize", batch_size)
-        .jdbc(url, table, properties=properties)
-    )
-    stored = df.sparkSession.read.jdbc(url, f"(SELECT COUNT(*) AS n FROM {table}) counted", properties=properties)
-    return int(stored.first()[0])

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from keybridge.operators.conform import CORRUPT, REASONS, SOURCE
+from keybridge.operators.conform import CORRUPT, REASONS, SOURCE, conform
 from keybridge.plans.food_specs import EXPORTS
 from keybridge.plans.loads import REPEATING_EXPORTS, conform_export
 
@@ -35,8 +35,7 @@ MEMORY_PROVIDER = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStat
 
 
 def _batch_writer(name: str, table_path: str):
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        tagged = conform_export(name, batch).tagged
+    def write_batch(tagged: DataFrame, batch_id: int) -> None:
         out = tagged.withColumn(STATUS, F.when(F.col(REASONS) == "", "loaded").otherwise("rejected"))
         out.write.mode("overwrite").partitionBy(STATUS).parquet(f"{table_path}/{BATCH}={batch_id}")
         log.info("committed batch %d of %s", batch_id, name)
@@ -79,8 +78,13 @@ def ingest_files(
             # Seen rows can outgrow executor memory; unless the session chose a store,
             # keep them in RocksDB on local disk, checkpointed with the query.
             spark.conf.set(STATE_PROVIDER, ROCKSDB_PROVIDER)
-        source = source.dropDuplicates()
-    writer = source.writeStream.foreachBatch(_batch_writer(name, table_path)).option("checkpointLocation", checkpoint_dir)
+        tagged = conform(source, spec).tagged
+        # The state holds the ids of valid rows; every rejected row stays, so it has a key of its own.
+        key = F.when(F.col(REASONS) == "", F.col(spec.names[0]).cast("string")).otherwise(F.expr("uuid()"))
+        tagged = tagged.withColumn("_key", key).dropDuplicates(["_key"]).drop("_key")
+    else:
+        tagged = conform_export(name, source).tagged
+    writer = tagged.writeStream.foreachBatch(_batch_writer(name, table_path)).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
