@@ -9,8 +9,9 @@ from keybridge.session import new_run_dir
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the quality classifier accepts."""
-    return quality.score(docs, jobs.quality_model(spark, docs, sf_dir)).where(F.col("score") >= jobs.GOOD).select(*docs.columns)
+    """Documents that the quality classifier accepts; all of them if there are too few labels to learn from."""
+    model = jobs.quality_model(spark, docs, sf_dir)
+    return docs if model is None else quality.score(docs, model).where(F.col("score") >= jobs.GOOD).select(*docs.columns)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,8 +43,7 @@ def without_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def token_corpus(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's token ids, packed as 32-bit integers, and the text that they decode to."""
-    encoded = bpe.encode(docs, jobs.tokenizer_file()).drop("text")
-    return bpe.decode(encoded, jobs.tokenizer_file()).withColumn("text", F.col("decoded").cast("string")).drop("decoded")
+    return bpe.encode_and_decode(docs, jobs.tokenizer_file()).withColumn("text", F.col("decoded").cast("string")).drop("decoded")
 
 
 STAGES = [
