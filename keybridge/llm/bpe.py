@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import json
 import struct
+from collections.abc import Callable
 
 import ahocorasick
 import numpy as np
@@ -24,7 +25,7 @@ from keybridge.llm.columns import add_columns
 #: How byte-level vocabularies split a text into words before merging.
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Short words whose encoding a worker remembers; it starts afresh beyond that.
-REMEMBERED = 1 << 18
+REMEMBERED = 1 << 17
 
 
 def _byte_letters() -> dict[str, int]:
@@ -201,12 +202,8 @@ def _load(text: str) -> Vocabulary:
     return _LOADED[key]
 
 
-def encode(df: DataFrame, tokenizer_file: str, text_column: str = "text") -> DataFrame:
-    """df with (n_tokens, ids) of every whole text; ids are packed as little-endian unsigned 32-bit integers.
-
-    Each row gives one row; a null or empty text has no tokens. All other columns stay. The tokenizer
-    file is read here and sent to the executors (a vocabulary of fixed size, not data).
-    """
+def _encoder(df: DataFrame, tokenizer_file: str) -> Callable[[list[bytes]], list[pa.Array]]:
+    """Turns texts into their numbers of tokens and packed ids."""
     shared = df.sparkSession.sparkContext.broadcast(open(tokenizer_file, encoding="utf-8").read())
 
     def step(texts: list[bytes]) -> list[pa.Array]:
@@ -214,7 +211,22 @@ def encode(df: DataFrame, tokenizer_file: str, text_column: str = "text") -> Dat
         ids = [vocabulary.encode(t.decode("utf-8", "replace")) for t in texts]
         return [pa.array([len(x) // 4 for x in ids], pa.int64()), pa.array(ids, pa.binary())]
 
-    return add_columns(df, text_column, step, T.StructType().add("n_tokens", "long").add("ids", "binary"))
+    return step
+
+
+def _decoder(df: DataFrame, tokenizer_file: str) -> Callable[[list[bytes]], list[pa.Array]]:
+    """Turns packed ids into texts."""
+    shared = df.sparkSession.sparkContext.broadcast(OffsetTable(open(tokenizer_file, encoding="utf-8").read()))
+    return lambda ids: [pa.array(map(shared.value.decode, ids), pa.binary())]
+
+
+def encode(df: DataFrame, tokenizer_file: str, text_column: str = "text") -> DataFrame:
+    """df with (n_tokens, ids) of every whole text; ids are packed as little-endian unsigned 32-bit integers.
+
+    Each row gives one row; a null or empty text has no tokens. All other columns stay. The tokenizer
+    file is read here and sent to the executors (a vocabulary of fixed size, not data).
+    """
+    return add_columns(df, text_column, _encoder(df, tokenizer_file), T.StructType().add("n_tokens", "long").add("ids", "binary"))
 
 
 def decode(df: DataFrame, tokenizer_file: str, ids_column: str = "ids", output: str = "decoded") -> DataFrame:
@@ -222,9 +234,15 @@ def decode(df: DataFrame, tokenizer_file: str, ids_column: str = "ids", output:
 
     Special tokens are written out. All other columns stay.
     """
-    shared = df.sparkSession.sparkContext.broadcast(OffsetTable(open(tokenizer_file, encoding="utf-8").read()))
+    return add_columns(df, ids_column, _decoder(df, tokenizer_file), T.StructType().add(output, "binary"))
+
 
-    def step(ids: list[bytes]) -> list[pa.Array]:
-        return [pa.array(map(shared.value.decode, ids), pa.binary())]
+def encode_and_decode(df: DataFrame, tokenizer_file: str, text_column: str = "text") -> DataFrame:
+    """df with (n_tokens, ids, decoded) of every whole text, as encode and decode give them, in one step for each batch."""
+    encoder, decoder = _encoder(df, tokenizer_file), _decoder(df, tokenizer_file)
+
+    def step(texts: list[bytes]) -> list[pa.Array]:
+        counts, ids = encoder(texts)
+        return [counts, ids, *decoder(ids.to_pylist())]
 
-    return add_columns(df, ids_column, step, T.StructType().add(output, "binary"))
+    return add_columns(df, text_column, step, T.StructType().add("n_tokens", "long").add("ids", "binary").add("decoded", "binary"))

@@ -34,8 +34,7 @@ def tokenizer_file() -> str:
 
 def encoded_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's number of tokens, with digests of its token ids and of the text decoded from them."""
-    encoded = bpe.encode(_table(spark, sf_dir, "documents").select("doc_id", "text"), tokenizer_file()).drop("text")
-    return bpe.decode(encoded, tokenizer_file()).select(
+    return bpe.encode_and_decode(_table(spark, sf_dir, "documents").select("doc_id", "text"), tokenizer_file()).select(
         "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
     )
 
