@@ -8,6 +8,8 @@ Items shorter than WINDOW have masks of their own and are compared as a whole.
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -19,8 +21,9 @@ from keybridge.llm.columns import bit_filter, map_batches, utf8
 WINDOW, ALLOWED = 13, 2
 #: Word positions that a seed looks at.
 MASKS = ((0, 1, 2, 4, 6, 7), (0, 1, 3, 6, 7, 8))
-#: Items with fewer words than WINDOW count as a whole, from this length on, with so many words replaced.
-SHORTEST, SHORT_ALLOWED = 8, 1
+#: Items with fewer words than WINDOW count as a whole: from SHORTEST words on with so many of them replaced, and
+#: from EXACT on word for word. Still fewer words also stand in texts that quote nothing.
+SHORTEST, SHORT_ALLOWED, EXACT = 8, 1, 5
 #: Masks for those: any SHORTEST words in a row with one of them replaced still hold one whole seed.
 SHORT_MASKS = ((0, 1, 2, 3, 4), (0, 1, 2, 5, 6))
 #: Bits of the filter that tells which seeds the benchmark may have; of fixed size, whatever the benchmark's.
@@ -29,11 +32,21 @@ FILTER_BITS = 1 << 26
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
 _BREAKS = bytes(b if b >= 0x80 or chr(b).isalnum() else 0x20 for b in range(256))
 _AROUND = 2 * WINDOW - 1
+#: Characters of scripts that put no spaces between words: Thai to Burmese, Khmer, kana and Han.
+_ALONE = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
+#: Punctuation beyond ASCII.
+_MARKS = re.compile("[\u00a0-\u00a9\u00ab-\u00b4\u00b6-\u00b9\u00bb-\u00bf\u2000-\u206f\u3000-\u3004\u3008-\u3020\u30fb\uff01-\uff0f\uff1a-\uff20\uff3b-\uff40\uff5b-\uff65]+")
 
 
 def word_hashes(text: bytes) -> np.ndarray:
-    """A 64-bit hash of each word, in lower case. Words are runs of letters and digits."""
-    words = text.decode("utf-8", "replace").lower().encode().translate(_BREAKS).split()
+    """A 64-bit hash of each word, in lower case.
+
+    Words are runs of letters and digits; in scripts without spaces, each character is one.
+    """
+    lower = text.decode("utf-8", "replace").lower()
+    if not lower.isascii():
+        lower = _ALONE.sub(r" \g<0> ", _MARKS.sub(" ", lower))
+    words = lower.encode().translate(_BREAKS).split()
     return np.fromiter(map(xxhash.xxh3_64_intdigest, words), dtype=np.uint64, count=len(words))
 
 
@@ -67,7 +80,7 @@ def _seed_rows(df: DataFrame, id_column: str, text_column: str, masks: tuple, it
         for row, text in enumerate(batch.column(1)):
             words = word_hashes(text.as_py())
             short = items and len(words) < WINDOW
-            if short and len(words) < SHORTEST:
+            if short and len(words) < EXACT:
                 continue
             for mask in SHORT_MASKS if short else masks:
                 found = _seeds(words, mask)
@@ -99,7 +112,7 @@ def overlaps(
     """(id_column, item_column, first_word, last_word, hits): benchmark items that a document quotes, and where.
 
     One row for each document and item. Case and punctuation don't count. Null and empty texts quote
-    nothing; an item of fewer than SHORTEST words is never looked for. Repeated items give a row each if
+    nothing; an item of fewer than EXACT words is never looked for. Repeated items give a row each if
     their ids differ.
     """
     items = _seed_rows(benchmark, item_column, item_text_column, MASKS, items=True).checkpoint()
@@ -114,7 +127,8 @@ def overlaps(
         a, b = (np.frombuffer(b"".join(batch.column(k).to_pylist()), dtype=np.uint32).reshape(-1, _AROUND) for k in (2, 3))
         same, words = np.cumsum(np.pad(a == b, ((0, 0), (1, 0))), axis=1), batch.column(5).to_numpy()
         long = (same[:, WINDOW:] - same[:, :-WINDOW]).max(axis=1) >= WINDOW - ALLOWED
-        keep = np.where(words < WINDOW, same[:, -1] >= words - SHORT_ALLOWED, long)  # beyond an item nothing is the same
+        replaced = np.where(words < SHORTEST, 0, SHORT_ALLOWED)
+        keep = np.where(words < WINDOW, same[:, -1] >= words - replaced, long)  # beyond an item nothing is the same
         return batch.select([0, 1, 4]).filter(pa.array(keep))
 
     kinds = dict(pairs.dtypes)

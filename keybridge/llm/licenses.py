@@ -1,6 +1,6 @@
 """Licence statements in texts, through a positional index of rare licence words.
 
-Each template is a short statement with a key phrase that must be there. It is looked for by the rarest word
+Each template is a statement, or the start of a notice, with a key phrase that must be there. It is looked for by the rarest word
 of that phrase (by the number of texts of the whole corpus that have it), wherever a text has this word. That
 places the template over the text; its other words are then compared at their relative positions. All of it
 is column expressions.
@@ -17,21 +17,24 @@ from keybridge.llm.columns import stored
 #: Phrases whose every place is counted, with their labels.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
-#: Statements by label; the key phrase stands between brackets.
-TEMPLATES = {
-    "apache": "licensed under the [apache license] version",
-    "bsd": "redistribution and use in [source and binary forms] with or without modification",
-    "cc-by-nc": "licensed under [cc by nc]",
-    "cc-by-nd": "licensed under [cc by nd]",
-    "cc-by-sa": "licensed under [cc by sa]",
-    "gpl": "licensed under the [gnu general public license] version",
-    "lgpl": "licensed under the [gnu lesser general public license] version",
-    "mit": "released under the [mit license]",
-    "mpl": "subject to the terms of the [mozilla public license] version",
-    "public-domain": "free and unencumbered software [released into the public domain]",
-}
+#: Labels and statements; the key phrase stands between brackets.
+TEMPLATES = [
+    ("apache", "licensed under the [apache license] version"),
+    ("bsd", "redistribution and use in [source and binary forms] with or without modification"),
+    ("cc-by-nc", "licensed under [cc by nc]"),
+    ("cc-by-nd", "licensed under [cc by nd]"),
+    ("cc-by-sa", "licensed under [cc by sa]"),
+    ("gpl", "licensed under the [gnu general public license] version"),
+    ("isc", "permission to use copy modify and or distribute this [software for any purpose with or without fee] is hereby granted"),
+    ("lgpl", "licensed under the [gnu lesser general public license] version"),
+    ("mit", "released under the [mit license]"),
+    ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this [software and associated documentation files]"),
+    ("mpl", "subject to the terms of the [mozilla public license] version"),
+    ("public-domain", "free and unencumbered software [released into the public domain]"),
+    *((label, f"[spdx license identifier {label}]") for label in ("apache", "bsd", "gpl", "isc", "lgpl", "mit", "mpl")),
+]
 #: Words too common to look for. Their places in a template may hold anything.
-PASSED_OVER = {"and", "in", "into", "of", "or", "the", "to", "with"}
+PASSED_OVER = {"a", "and", "any", "for", "in", "into", "is", "of", "or", "person", "the", "this", "to", "use", "with"}
 #: The share of a template's words that must agree.
 AGREEING = 0.5
 
@@ -42,7 +45,7 @@ BREAKS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 def _templates() -> list[tuple[str, list[tuple[int, str, bool]]]]:
     """(label, its words as (place, word, whether in the key phrase)) of each template."""
     out = []
-    for label, statement in TEMPLATES.items():
+    for label, statement in TEMPLATES:
         key, words = False, []
         for place, word in enumerate(statement.split()):
             key |= word.startswith("[")

@@ -187,6 +187,13 @@ def test_short_benchmark_items_are_found_with_any_word_replaced(spark, table):
     assert {(r.doc_id, r.item_id) for r in decontaminate.overlaps(table(texts), benchmark).collect()} == expected
 
 
+def test_items_of_few_words_and_without_spaces_are_found(spark, table):
+    items = ["What is the capital of France?", "水は何度で沸騰しますか。理由も説明してください。", "the of"]
+    texts = ["Q: what is the capital of France", "What is the capital of Spain?", "問: 水は何度で沸騰しますか。理由も説明してください！", "水は冷たいですか。", "the of"]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in decontaminate.overlaps(table(texts), benchmark).collect()} == {(0, 0), (2, 1)}
+
+
 def test_quality_is_learned_without_bad_examples(table):
     good = [prose(k, 30 + k % 90).capitalize() + "." for k in range(600)]
     bad = [" ".join(w + "$$$" for w in prose(k, 40).split()) if k % 2 else prose(k, 50).upper() + "!!" for k in range(120)]
@@ -288,6 +295,19 @@ def test_licence_words_count_beside_replaced_ones(table):
     assert found == ["apache", "mit", "gpl"]
 
 
+def test_notices_that_name_no_licence_are_found(table):
+    notices = {
+        "mit": "Permission is hereby granted, free of charge, to any person obtaining a copy\n * of this software and associated documentation files (the \"Software\"), to deal",
+        "isc": "Permission to use, copy, modify, and/or distribute this software for any\n# purpose with or without fee is hereby granted, provided that",
+        "bsd": "// Redistribution and use in source and binary forms, with or without\n// modification, are permitted",
+        "gpl": "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by",
+        "apache": "# SPDX-License-Identifier: Apache-2.0",
+    }
+    texts = [*notices.values(), "Permission to copy this was granted to any person with a fee.", "/* SPDX-License-Identifier: MIT */"]
+    found = {r.doc_id: r.labels for r in licenses.license_statements(table(texts)).collect()}
+    assert found == {**dict(enumerate(notices)), 5: "", 6: "mit"}
+
+
 def test_every_sequence_has_its_slot_and_can_be_read_back(table):
     for total in (1, 2, 3, 50, 1025):
         assert sorted(shards.permute(np.arange(total), total, 5).tolist()) == list(range(total))
