@@ -5,11 +5,11 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F, types as T
 
 from keybridge.session import new_run_dir
+
 #: Bytes of rows that one step of a Python task works on. A single larger row stands alone.
 PIECE = 1 << 22
 
@@ -70,11 +70,11 @@ def bit_filter(df: DataFrame, column: str, bits: int) -> bytes:
     words = words.groupBy("word").agg(F.bit_or(F.expr("shiftleft(1L, bit)")).alias("bits"))
     length = min(bits // 64, 1 << 12)
 
-    def pack(part: pd.DataFrame) -> pd.DataFrame:
-        piece = np.zeros(length, dtype="<i8")
-        piece[part["word"].to_numpy(np.int64) % length] = part["bits"].to_numpy(np.int64)
-        return pd.DataFrame({"piece": [part["word"].iloc[0] // length], "bits": [piece.tobytes()]})
+    def pack(part: pa.Table) -> pa.Table:
+        piece, word = np.zeros(length, dtype="<i8"), part["word"].to_numpy()
+        piece[word % length] = part["bits"].to_numpy()
+        return pa.table({"piece": [int(word[0]) // length], "bits": [piece.tobytes()]})
 
-    pieces = words.groupBy(F.floor(F.col("word") / length)).applyInPandas(pack, "piece long, bits binary").collect()
+    pieces = words.groupBy(F.floor(F.col("word") / length)).applyInArrow(pack, "piece long, bits binary").collect()
     found = {r["piece"]: bytes(r["bits"]) for r in pieces}
     return b"".join(found.get(k, bytes(8 * length)) for k in range(bits // 64 // length))

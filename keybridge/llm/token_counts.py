@@ -8,9 +8,12 @@ its tokens are counted once, and only numbers travel back to the documents.
 from __future__ import annotations
 
 import json
+import os
 import re
+from array import array
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -41,9 +44,7 @@ _BORDER = re.compile(r"(?<=\S) (?=\S)")
 
 def _numbering() -> defaultdict[str, int]:
     """Gives each new key the next number."""
-    numbers: defaultdict[str, int] = defaultdict()
-    numbers.default_factory = numbers.__len__
-    return numbers
+    return defaultdict(count().__next__)
 
 
 def chunks(text: str, added: regex.Pattern | None) -> Iterator[list[str]]:
@@ -72,20 +73,24 @@ def _word_lists(texts: list[bytes], added: regex.Pattern | None) -> tuple[list[s
         one, many = np.unique(np.concatenate([found[0], *parts]), return_counts=True)
         found.append(one)
         counts.append(many)
-    owner = np.repeat(np.arange(len(texts), dtype=np.int64), list(map(len, found[1:])))
+    owner = np.repeat(np.arange(len(texts), dtype=np.int32), list(map(len, found[1:])))
     chunk, times = np.concatenate(found), np.concatenate(counts)
 
     # from chunks to the words that they hold
-    words, held, ends = _numbering(), [], np.zeros(len(numbers) + 1, np.int64)
+    words, held, ends = _numbering(), array("i"), np.zeros(len(numbers) + 1, np.int32)
     for k, part in enumerate(numbers):
         inside = [part] if added is not None and added.fullmatch(part) else _WORDS.findall(part)
         held.extend(map(words.__getitem__, inside))
         ends[k + 1] = len(held)
+    del numbers, found, counts  # the rest needs their memory
     sizes = ends[chunk + 1] - ends[chunk]
-    place = np.arange(sizes.sum()) + np.repeat(ends[chunk] - (np.cumsum(sizes) - sizes), sizes)
-    word = np.array(held, np.int64)[place]
-    pairs, inverse = np.unique(word * BLOCK_TEXTS + np.repeat(owner, sizes), return_inverse=True)
-    times = np.bincount(inverse, np.repeat(times, sizes), len(pairs)).astype(np.int64)
+    place = np.arange(sizes.sum(), dtype=np.int32) + np.repeat(ends[chunk] - (np.cumsum(sizes, dtype=np.int32) - sizes), sizes)
+    pairs = np.frombuffer(held, np.int32)[place].astype(np.int64) * BLOCK_TEXTS + np.repeat(owner, sizes)
+    del place
+    order = np.argsort(pairs)
+    pairs = pairs[order]
+    first = np.flatnonzero(np.diff(pairs, prepend=-1))
+    pairs, times = pairs[first], np.add.reduceat(np.repeat(times, sizes)[order], first)
 
     split = times // 255 + 1  # an entry holds 255 occurrences; more take several entries
     entries = np.empty(split.sum(), _ENTRY)
@@ -144,6 +149,7 @@ def count_tokens(df: DataFrame, tokenizer_file: str, id_column: str = "doc_id",
                 block, at = block + 1, end
 
     def weighed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core, and each thread would keep memory for good
         model = Tokenizer.from_str(shared.value)
         last: dict[str, int] = {}
         waiting, pending = [], 0
@@ -179,15 +185,25 @@ def count_tokens(df: DataFrame, tokenizer_file: str, id_column: str = "doc_id",
         if waiting:
             yield totals()
 
-    def summed(block: pa.Table) -> pa.Table:
-        head, totals = block.filter(block["word"].is_null()), block.filter(block["word"].is_valid())
-        documents = pa.ipc.open_stream(head["data"][0].as_buffer()).read_all()
-        sums = np.frombuffer(b"".join(totals["data"].to_pylist()), _TOTAL)
-        tokens = np.bincount(sums["text"], sums["tokens"], documents.num_rows).astype(np.int64)
-        return pa.table([documents["id"], documents["n_bytes"], tokens], [id_column, "n_bytes", "n_tokens"])
+    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Blocks come one after the other, each with its documents first.
+        documents, tokens = None, np.empty(0, np.int64)
+        counted = lambda: pa.RecordBatch.from_arrays([*documents.columns, pa.array(tokens)], [id_column, "n_bytes", "n_tokens"])
+        for batch in batches:
+            for word, data in zip(batch.column(0), batch.column(2), strict=True):
+                if word.is_valid:
+                    sums = np.frombuffer(data.as_buffer(), _TOTAL)
+                    tokens += np.bincount(sums["text"], sums["tokens"], len(tokens)).astype(np.int64)
+                    continue
+                if documents is not None:
+                    yield counted()
+                documents = pa.ipc.open_stream(data.as_buffer()).read_next_batch()
+                tokens = np.zeros(documents.num_rows, np.int64)
+        if documents is not None:
+            yield counted()
 
     row = "word string, block long, data binary"
     lists = rows.mapInArrow(listed, row)
     apart = F.when(F.col("word").isNull() | (F.octet_length("data") > LONG_LIST), F.col("block"))
     totals = lists.repartition("word", apart).sortWithinPartitions("word").mapInArrow(weighed, row)
-    return totals.groupBy("block").applyInArrow(summed, f"`{id_column}` {kind}, n_bytes long, n_tokens long")
+    return totals.repartition("block").sortWithinPartitions("block", "word").mapInArrow(summed, f"`{id_column}` {kind}, n_bytes long, n_tokens long")
