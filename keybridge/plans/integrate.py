@@ -12,7 +12,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keybridge.session import new_run_dir
+from keybridge.session import new_run_dir, work_dir
 from keybridge.operators.checks import CheckFailed
 from keybridge.operators.ids import assign_ids
 from keybridge.operators.keys import translate_keys, unmatched
@@ -132,6 +132,41 @@ def cascade_delete(
     return kept_parent, kept
 
 
+def cascade_delete_through(
+    tables: Mapping[str, DataFrame], keys: Mapping[str, str], references: Sequence[tuple[str, str, str]], start: str, cond: Column
+) -> dict[str, DataFrame]:
+    """Delete the rows of table ``start`` matching ``cond`` and all rows that refer to deleted ones, however indirectly.
+
+    ``keys`` names the key column of each table that others refer to; ``references`` lists (child table, its column,
+    parent table).  References may form chains of any length and circles.  Rows whose reference is NULL or in no
+    parent row are kept.  Returns every table with the rows it keeps.
+
+    Each round follows only the keys deleted in the round before, so there are as many rounds as the longest chain.
+    """
+    work_dir(tables[start].sparkSession)
+    first = tables[start].where(F.coalesce(cond, F.lit(False))).select(F.col(keys[start]).alias("_kb_gone"))
+    latest = {start: first.where("_kb_gone IS NOT NULL").distinct().checkpoint()}
+    gone = dict(latest)
+    while latest:
+        found: dict[str, DataFrame] = {}
+        for child, column, parent in references:
+            if parent in latest and child in keys:
+                rows = tables[child].join(latest[parent], F.col(column) == F.col("_kb_gone"), "left_semi")
+                rows = rows.select(F.col(keys[child]).alias("_kb_gone")).where("_kb_gone IS NOT NULL")
+                found[child] = found[child].union(rows) if child in found else rows
+        latest = {}
+        for name, rows in found.items():
+            fresh = (rows.join(gone[name], "_kb_gone", "left_anti") if name in gone else rows).distinct().checkpoint()
+            if fresh.head(1):
+                latest[name] = fresh
+                gone[name] = gone[name].union(fresh) if name in gone else fresh
+    kept = {name: delete_where(df, cond) if name == start else df for name, df in tables.items()}
+    for child, column, parent in references:
+        if parent in gone:
+            kept[child] = kept[child].join(gone[parent], F.col(column) == F.col("_kb_gone"), "left_anti")
+    return kept
+
+
 def remap_key(df: DataFrame, key_map: DataFrame, key: str) -> DataFrame:
     """Replace ``key`` by its new value where the map has one; other rows unchanged.
 
