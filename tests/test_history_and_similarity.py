@@ -11,6 +11,7 @@ from fractions import Fraction
 import pytest
 from pyspark.sql import functions as F
 
+from keybridge.operators import similar
 from keybridge.operators.reconcile import differences
 from keybridge.operators.similar import similar_texts
 from keybridge.plans import crosswalk, jobs, labels, statistics
@@ -164,6 +165,25 @@ def test_similar_texts_equal_brute_force(spark, least):
     assert len(found) == len(expected) and {tuple(r) for r in found} == expected
 
 
+def test_few_texts_are_compared_that_are_not_similar(spark):
+    """Texts of few common words: nearly all share some word, but few share most."""
+    rng = random.Random(3)
+    texts = {" ".join(rng.sample([f"w{i}" for i in range(40)], 5)) for _ in range(3000)}
+    df = spark.createDataFrame([(t,) for t in texts], "t string").repartition(4)
+    keyed = similar._keyed(similar._word_sets(df), spark.createDataFrame([], "word string, n bigint"), Fraction("0.6"), "left")
+    compared = keyed.groupBy("key").count().agg(F.sum(F.col("count") * F.col("count"))).first()[0]
+    assert compared < len(texts) ** 2 / 20
+
+
+def test_long_texts_are_found_by_smaller_groups_of_words(spark):
+    long = [f"w{i}" for i in range(60)]
+    left = [" ".join(long[:n]) for n in (9, 14, 25, 60)]
+    right = [" ".join(long[k:n]) for n in (9, 14, 25, 40, 60) for k in (0, 2, 5, 15)]
+    near = {(a, b) for a in left for b in right if 10 * len({*a.split()} & {*b.split()}) >= 6 * len({*a.split()} | {*b.split()})}
+    found = similar_texts(*(spark.createDataFrame([(t,) for t in x], "t string") for x in (left, right))).collect()
+    assert len(found) == len(near) and {(r.left, r.right) for r in found} == {(a, b) for a, b in near if b}
+
+
 def test_similar_descriptions_name_every_code_and_food(odd, spark, data_dir):
     pairs = jobs.similar_description_candidates(spark, f"{data_dir}/odd")
     assert pairs.count() == pairs.select("food_code", "fdc_id").distinct().count() > 0
