@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from keybridge.operators import top_k_per_group
-from keybridge.plans import reports
+from keybridge.plans import loads, reports
 from keybridge.plans.warehouse import Warehouse
 
 
@@ -17,6 +17,13 @@ def test_per_food_listing_has_no_single_partition_step(spark, data_dir):
     assert "SinglePartition" not in text
 
 
+def test_fact_copies_are_looked_for_after_the_shuffle_only(spark, data_dir):
+    whole = loads.conform_export("food_nutrient", loads.read_export(spark, f"{data_dir}/sf0.001", "food_nutrient")).rows
+    for rows in (Warehouse(spark, f"{data_dir}/sf0.001").fact, whole):
+        after, before = plan(rows).split("Exchange")
+        assert "HashAggregate" in after and "HashAggregate" not in before
+
+
 def test_top_k_per_group_limits_before_the_shuffle(spark):
     df = spark.range(0, 1000).select((F.col("id") % 3).alias("g"), F.col("id").alias("v"))
     text = top_k_per_group(df, ["g"], [F.desc("v")], 5)._jdf.queryExecution().sparkPlan().toString()
