@@ -15,21 +15,23 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from pyarrow import fs
 from pyspark.sql import DataFrame, functions as F
 
 from keybridge.llm.bpe import WORDS
 from keybridge.llm.columns import stored, utf8
-from keybridge.llm.token_counts import chunks
 from keybridge.session import new_run_dir
 
 #: Tokens in a sequence, bytes in a token, and sequences in a shard.
 LENGTH, WIDTH, SHARD = 2048, 2, 4096
 ROUNDS = 6
 
-#: Pieces of text whose tokens a worker remembers; it starts afresh beyond that.
-REMEMBERED = 1 << 17
+#: Bytes of texts that are encoded together. A single larger text stands alone.
+BLOCK = 1 << 24
+#: A space that may not start a word: one before other white space, or at the end.
+_UNCLEAR = r" [\s\v\x{85}\p{Z}]| $"
 
 
 def _mix(x: np.ndarray, key: int) -> np.ndarray:
@@ -52,41 +54,75 @@ def permute(numbers: np.ndarray, total: int, key: int) -> np.ndarray:
     return out.astype(np.int64)
 
 
-class _Pieces(dict[str, bytes]):
-    """The packed tokens of pieces of text, encoded when they first come up. `end` is the token that ends a text."""
+class _Pieces:
+    """Encodes whole texts with the vocabulary of a rank file's text. `end` is the token that ends a text.
+
+    A space before a character that isn't white space always starts a word. So texts are cut at their spaces,
+    and each different piece is encoded once for all texts that come together.
+    """
 
     def __init__(self, ranks: str) -> None:
         table = {base64.b64decode(token): int(rank) for token, rank in map(str.split, ranks.splitlines())}
         self.encoding = tiktoken.Encoding("ranks", pat_str=WORDS, mergeable_ranks=table, special_tokens={})
         self.end = len(table)
-
-    def __missing__(self, piece: str) -> bytes:
-        tokens = np.array(self.encoding.encode_ordinary(piece), dtype="<u2").tobytes()
-        if len(piece) < 64:
-            if len(self) >= REMEMBERED:
-                self.clear()
-            self[piece] = tokens
-        return tokens
-
-    def tokens(self, text: bytes) -> Iterator[bytes]:
-        """The packed tokens of a text, piece by piece, without the one that ends it."""
-        for pieces in chunks(text.decode("utf-8", "replace"), None):
-            yield from map(self.__getitem__, pieces)
+        self.bytes = np.zeros(max(table.values(), default=0) + 1, np.int64)
+        self.bytes[list(table.values())] = list(map(len, table))
+
+    def _cut(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """(tokens of all different pieces, where each piece's tokens end, pieces of the texts one after the other, where each text begins)."""
+        encode, n = self.encoding.encode_ordinary, len(texts)
+        decoded = pa.array([t.decode("utf-8", "replace") for t in texts], pa.string())
+        unclear = pc.match_substring_regex(decoded, _UNCLEAR)  # these stay whole
+        parts = pc.split_pattern(pc.if_else(unclear, "", decoded), " ")
+        offsets = parts.offsets.to_numpy().astype(np.int64)
+        firsts = pc.if_else(unclear, decoded, parts.values.take(pa.array(offsets[:-1])))
+        others = np.ones(len(parts.values), dtype=bool)
+        others[offsets[:-1]] = False
+        coded = parts.values.filter(pa.array(others)).dictionary_encode()
+
+        joined = pc.binary_join(pa.ListArray.from_arrays([0, len(coded.dictionary)], coded.dictionary), " ")[0].as_py()
+        different = np.array(encode(" " + joined) if len(coded.dictionary) else [], dtype="<u2")
+        borders = np.cumsum(pc.binary_length(coded.dictionary).to_numpy() + 1)
+        ends = np.searchsorted(np.cumsum(self.bytes[different]), borders, side="right")
+        own = [np.array(encode(t), dtype="<u2") for t in firsts.to_pylist()]
+        pool = np.concatenate((different, *own, np.array([self.end], "<u2")))
+        ends = np.concatenate((ends, len(different) + np.cumsum([*map(len, own), 1])))
+
+        begins = offsets[:-1] + np.arange(n)  # each text has its end token as one more piece
+        pieces = np.full(len(parts.values) + n, len(ends) - 1, np.int32)
+        pieces[begins] = len(coded.dictionary) + np.arange(n)
+        pieces[np.flatnonzero(others) + np.repeat(np.arange(n), np.diff(offsets) - 1)] = coded.indices.to_numpy()
+        return pool, ends.astype(np.int32), pieces, begins
+
+    def count(self, texts: list[bytes]) -> int:
+        """How many tokens all texts have together, with those that end them."""
+        _, ends, pieces, _ = self._cut(texts)
+        return int(np.diff(ends, prepend=0)[pieces].sum())
+
+    def tokens(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """(the texts' tokens one after the other, each text closed by the end token; where each text begins)."""
+        pool, ends, pieces, begins = self._cut(texts)
+        sizes = np.diff(ends, prepend=0)[pieces]
+        after = np.cumsum(sizes, dtype=np.int32)
+        return pool[np.arange(after[-1], dtype=np.int32) + np.repeat(ends[pieces] - after, sizes)], (after - sizes)[begins]
 
 
 _LOADED: dict[str, _Pieces] = {}
 
 
 def _pieces(ranks: str) -> _Pieces:
-    """The pieces for a rank file's text; built once in each worker."""
+    """The encoder for a rank file's text; built once in each worker."""
     if ranks not in _LOADED:
         _LOADED[ranks] = _Pieces(ranks)
     return _LOADED[ranks]
 
 
-def _tokens(ranks: str, text: bytes) -> np.ndarray:
-    known = _pieces(ranks)
-    return np.frombuffer(b"".join((*known.tokens(text), np.array(known.end, "<u2").tobytes())), "<u2")
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches in slices of about BLOCK bytes. None is empty."""
+    for batch in batches:
+        rows = max(1, batch.num_rows * BLOCK // max(batch.nbytes, BLOCK))
+        for at in range(0, batch.num_rows, rows):
+            yield batch.slice(at, rows)
 
 
 def write_shards(
@@ -106,10 +142,9 @@ def write_shards(
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens, part = 0, None
-        for batch in batches:
-            for text in batch.column(1).to_pylist():
-                tokens += sum(map(len, _pieces(shared.value).tokens(text))) // WIDTH + 1
-            part = batch.column(2)[0].as_py() if batch.num_rows else part
+        for batch in _slices(batches):
+            tokens += _pieces(shared.value).count(batch.column(1).to_pylist())
+            part = batch.column(2)[0].as_py()
         if part is not None:
             yield pa.RecordBatch.from_pydict({"part": pa.array([part], pa.int32()), "n": pa.array([-(-tokens // length)], pa.int64())})
 
@@ -132,20 +167,18 @@ def write_shards(
                 ["slot", "n_tokens", "id", "tokens"],
             )
 
-        for batch in batches:
+        for batch in _slices(batches):
             schema_id, part = batch.schema.field(0).type, batch.column(2)[0].as_py()
-            ids, texts = batch.column(0).to_pylist(), batch.column(1).to_pylist()
-            for at in range(0, len(texts), 512):
-                found = [_tokens(shared.value, t) for t in texts[at : at + 512]]
-                begins = len(rest) + np.cumsum([0, *map(len, found[:-1])])
-                tokens = np.concatenate((rest, *found))
-                n = len(tokens) // length
-                owned = np.searchsorted(begins, np.arange(n + 1) * length, side="right") - 1
-                owners = [ids[at + k] if k >= 0 else owner for k in owned]
-                if n:
-                    yield out(tokens[: n * length], owners[:n], length)
-                    done += n
-                rest, owner = tokens[n * length :], owners[n]
+            ids = batch.column(0).to_pylist()
+            found, begins = _pieces(shared.value).tokens(batch.column(1).to_pylist())
+            begins, tokens = begins + len(rest), np.concatenate((rest, found))
+            n = len(tokens) // length
+            owned = np.searchsorted(begins, np.arange(n + 1) * length, side="right") - 1
+            owners = [ids[k] if k >= 0 else owner for k in owned]
+            if n:
+                yield out(tokens[: n * length], owners[:n], length)
+                done += n
+            rest, owner = tokens[n * length :].copy(), owners[n]
         if len(rest):
             end = _pieces(shared.value).end
             yield out(np.concatenate((rest, np.full(length - len(rest), end, "<u2"))), [owner], len(rest))

@@ -328,6 +328,23 @@ def test_every_sequence_has_its_slot_and_can_be_read_back(table):
     assert stream == [t for text in texts for t in (*encoding.encode_ordinary(text or ""), end)]
 
 
+def test_a_repeated_piece_is_encoded_once(monkeypatch):
+    known = shards._pieces(open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")).read())
+    encode = known.encoding.encode_ordinary
+    rng = random.Random(4)
+    parts = [" ", " ", " ", "\n", "\u00a0", "\u2028", "word", "'s", "12", "\u00e9", "...", "\0"]
+    texts = ["", *("".join(rng.choices(parts, k=rng.randrange(9))) for _ in range(2000))]  # made up for the test
+    plain = [[*encode(t), known.end] for t in texts]
+    tokens, begins = known.tokens([t.encode() for t in texts])
+    assert tokens.tolist() == sum(plain, []) and begins.tolist() == np.cumsum([0, *map(len, plain[:-1])]).tolist()
+    assert known.count([t.encode() for t in texts]) == len(tokens)
+    seen = []
+    monkeypatch.setattr(known, "encoding", type("Counting", (), {"encode_ordinary": lambda _, text: seen.append(len(text)) or encode(text)})())
+    text = prose(3, 300)
+    assert known.count([text.encode()] * 50) == 50 * (len(encode(text)) + 1)
+    assert sum(seen) < 2 * len(text)
+
+
 def test_page_language_uses_all_evidence(spark):
     work_dir(spark)
     docs = spark.createDataFrame([("en", "the thing with the other of them"), ("fr", "les choses que nous avons pour elle"), (None, "x")], "lang string, text string")
