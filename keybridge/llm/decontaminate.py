@@ -132,8 +132,9 @@ def overlaps(
         return batch.select([0, 1, 4]).filter(pa.array(keep))
 
     kinds = dict(pairs.dtypes)
+    # The few hits are dealt anew: a task that finds seeds and compares words too would need two Python processes.
     true = map_batches(
-        pairs.select("id", "item", "around", "item_around", "at", "words"), verify, f"id {kinds['id']}, item {kinds['item']}, at long"
+        pairs.select("id", "item", "around", "item_around", "at", "words").repartition("id", "item", "at"), verify, f"id {kinds['id']}, item {kinds['item']}, at long"
     )
     return (
         true.groupBy("id", "item")

@@ -83,7 +83,10 @@ def _strings_of(length: int):
 
 
 def repeated_passages(df: DataFrame, text_column: str = "text", length: int = 200, crowd: int = CROWD) -> tuple[DataFrame, DataFrame]:
-    """(texts, spans): df's rows, stored with a key, and the repeated byte ranges (key, begin, end) of each."""
+    """(texts, spans): df's rows, stored with a key, and the repeated byte ranges of each.
+
+    spans has a row (key, spans) for each segment of a text with such ranges; a range is (begin, end).
+    """
     others = [df[c] for c in df.columns if c != text_column]
     rows = df.select(F.struct(F.lit(0).alias("_"), *others).alias("row"), df[text_column].alias("text"))
 
@@ -145,9 +148,10 @@ def repeated_passages(df: DataFrame, text_column: str = "text", length: int = 20
     counted = strings.join(common, "string").select("anchor", "segment", "first", F.col("first").alias("last"))
 
     whole = different.where("times > 1").select("anchor", "segment", F.lit(0).alias("first"), (F.col("at.starts") - 1).alias("last"))
-    repeated = runs.union(counted).union(whole)
-    spans = cuts.join(repeated, ["anchor", "segment"]).select(
-        "key", (F.col("start") + F.col("first")).alias("begin"), (F.col("start") + F.col("last") + length).alias("end")
+    # One row for each different segment, so that a text gets one row for each of its own, however many ranges they have.
+    repeated = runs.union(counted).union(whole).groupBy("anchor", "segment").agg(F.collect_set(F.struct("first", "last")).alias("runs"))
+    spans = cuts.join(stored(repeated, "repeated-segments"), ["anchor", "segment"]).select(
+        "key", F.transform("runs", lambda r: F.struct((F.col("start") + r["first"]).alias("begin"), (F.col("start") + r["last"] + length).alias("end"))).alias("spans")
     )
     return texts, spans
 
@@ -161,7 +165,7 @@ def without_repeats(df: DataFrame, text_column: str = "text", length: int = 200,
     """
     df = df.drop(*_ADDED)
     texts, spans = repeated_passages(df, text_column, length, crowd)
-    found = spans.groupBy("key").agg(F.collect_set(F.struct("begin", "end")).alias("_spans"))
+    found = spans.groupBy("key").agg(F.flatten(F.collect_list("spans")).alias("_spans"))
     dirty = texts.where("suspect").join(found, "key", "left")
     clean = texts.where("not suspect").withColumn("_spans", F.lit(None).cast(found.schema["_spans"].dataType))
     both = dirty.select("row", "text", "_spans").union(clean.select("row", "text", "_spans"))

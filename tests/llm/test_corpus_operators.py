@@ -345,6 +345,21 @@ def test_a_repeated_piece_is_encoded_once(monkeypatch):
     assert sum(seen) < 2 * len(text)
 
 
+def test_benchmark_hits_are_compared_in_tasks_of_their_own(spark, table):
+    work_dir(spark)
+    items = spark.createDataFrame([(1, prose(1, 40))], "item_id long, text string")
+    plan = decontaminate.overlaps(table([prose(1, 40)]), items)._jdf.queryExecution().executedPlan().toString()
+    _, between, _ = plan.split("MapInArrow", 2)
+    assert "Exchange hashpartitioning(id" in between
+
+
+def test_a_text_has_one_row_for_each_segment_with_repeats(table):
+    texts = [f"{k:04d}" * 20 + prose(5, 60) + f"{k:04d}" * 20 for k in range(12)]
+    stored, spans = repeats.repeated_passages(table(texts), length=100, crowd=2)
+    segments = sum(len(repeats._segments(t.encode(), 100)[0]) for t in texts)
+    assert 0 < spans.count() <= segments and stored.count() == len(texts)
+
+
 def test_page_language_uses_all_evidence(spark):
     work_dir(spark)
     docs = spark.createDataFrame([("en", "the thing with the other of them"), ("fr", "les choses que nous avons pour elle"), (None, "x")], "lang string, text string")
