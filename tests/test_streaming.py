@@ -32,3 +32,13 @@ def test_stream_restart_and_repeated_ids(spark, tmp):
     # A third start with nothing new changes nothing.
     ingest_files(spark, "food_nutrient", f"{inbox}/*", table, ckpt).awaitTermination()
     assert ingested_rows(spark, "food_nutrient", table).count() == 11
+
+
+def test_each_new_id_is_looked_up_once(spark, tmp):
+    schema = ", ".join(f"`{c}` string" for c in COLS)
+    write_csv(spark.createDataFrame(_rows(range(1, 6)), schema).coalesce(1), f"{tmp}/inbox/a0", quote_all=False)
+    query = ingest_files(spark, "food_nutrient", f"{tmp}/inbox/*", f"{tmp}/table", f"{tmp}/ckpt")
+    query.awaitTermination()
+    (state,) = query.lastProgress["stateOperators"]
+    assert state["numRowsUpdated"] == 5
+    assert state["numRowsTotal"] == 0  # not counted, as that takes another look-up of each id
